@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from viewpulse.plans import catalog, checks, metrics, records
+from viewpulse.plans import catalog, checks, jobs, metrics, records
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -87,4 +87,15 @@ JOBS = {
     "record_plan_changes": records.record_plan_changes,
     "backfill_plan_history": records.backfill_plan_history,
     "apply_upgrades": records.apply_upgrades,
+    # jobs that write to a table store
+    "load_titles": jobs.load_titles,
+    "load_users": jobs.load_users,
+    "load_sessions": jobs.load_sessions,
+    "ingest_events": jobs.ingest_events,
+    "derive_missing_app_opens": jobs.derive_missing_app_opens,
+    "subscription_upgrade_run": jobs.subscription_upgrade_run,
+    "reconcile_subscriptions": jobs.reconcile_subscriptions,
+    "compact_event_log": jobs.compact_event_log,
+    "write_clustered_tables": jobs.write_clustered_tables,
+    "export_dashboard_reports": jobs.export_dashboard_reports,
 }

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from viewpulse.operators import quality
 from viewpulse.operators.relational import (by_frequency, content_profile, distribution,
                                             preview, row_count, union_all)
-from viewpulse.session import new_run_dir
 from viewpulse.sources.schemas import CORE_TABLES, PRIMARY_KEYS, SCHEMAS
+from viewpulse.sources.store import TableStore
 from viewpulse.sources.tables import distinct_events, load_table
 
 
@@ -82,17 +82,16 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def data_quality_audit(spark: SparkSession, root: str, out: str | None = None,
+def data_quality_audit(spark: SparkSession, root: str, store: TableStore | None = None,
                        strict: bool = False) -> DataFrame:
-    """Run every check over the five tables, write the report as Parquet under
-    ``out`` (a fresh run folder by default) and return it as read back.
+    """Run every check over the five tables, write the report as a new snapshot
+    of ``quality_report`` and return it as read back.
 
     In strict mode the job fails after writing when any count is above zero.
     """
-    out = out or new_run_dir(spark, "data_quality_audit")
+    store = store if store is not None else TableStore.fresh(spark, "data_quality_audit")
     report = quality_report(_core(spark, root))
-    path = f"{out}/quality_report"
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    path = store.replace("quality_report", report.coalesce(1))
     written = spark.read.parquet(path)
     if strict:
         bad = written.where(F.col("violations") > 0).limit(1).collect()

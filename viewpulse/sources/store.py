@@ -1,0 +1,125 @@
+"""A folder of tables kept as immutable Parquet segments.
+
+Plain Parquet has no transactions, and Spark cannot overwrite a folder it is
+reading. So each table is a folder of segments, each one complete Spark write:
+
+    {root}/{table}/{seq:08d}-{kind}-{id}/part-*.parquet  (+ _SUCCESS)
+
+``kind`` is ``base`` (a whole new snapshot) or ``append`` (rows added). A reader
+takes the newest complete base and every complete append after it. A segment
+counts only once Spark's commit has written its ``_SUCCESS`` marker, so a job
+that dies mid-write leaves the table as it was, and a rerun that filters out
+rows already present adds each row exactly once. Replacing a table never
+deletes the old snapshot; it just stops being current.
+
+The store assumes one writer per table at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from viewpulse.session import new_run_dir
+
+
+@dataclass(frozen=True)
+class Segment:
+    seq: int
+    kind: str
+    path: str
+
+
+class TableStore:
+    """Tables under ``root``, each a list of committed Parquet segments."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, job: str) -> TableStore:
+        """A new, empty store in a unique run folder under the shared folder."""
+        return cls(spark, new_run_dir(spark, job))
+
+    # -- file system -------------------------------------------------------
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs, p
+
+    def _exists(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return bool(fs.exists(p))
+
+    def _children(self, path: str) -> list[str]:
+        fs, p = self._fs_path(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+    # -- segments ----------------------------------------------------------
+    def table_dir(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def segments(self, name: str) -> list[Segment]:
+        """Committed segments of ``name`` in write order."""
+        out = []
+        for child in self._children(self.table_dir(name)):
+            parts = child.split("-")
+            if len(parts) != 3 or not parts[0].isdigit() or parts[1] not in ("base", "append"):
+                continue
+            path = f"{self.table_dir(name)}/{child}"
+            if self._exists(f"{path}/_SUCCESS"):
+                out.append(Segment(int(parts[0]), parts[1], path))
+        return sorted(out, key=lambda s: s.seq)
+
+    def current_paths(self, name: str) -> list[str]:
+        segs = self.segments(name)
+        bases = [i for i, s in enumerate(segs) if s.kind == "base"]
+        start = bases[-1] if bases else 0
+        return [s.path for s in segs[start:]]
+
+    def exists(self, name: str) -> bool:
+        return bool(self.current_paths(name))
+
+    def _next_path(self, name: str, kind: str) -> str:
+        seqs = [int(c.split("-")[0]) for c in self._children(self.table_dir(name))
+                if c.split("-")[0].isdigit()]
+        seq = max(seqs, default=0) + 1
+        return f"{self.table_dir(name)}/{seq:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+
+    # -- reads and writes --------------------------------------------------
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The current rows of ``name``."""
+        paths = self.current_paths(name)
+        if not paths:
+            raise FileNotFoundError(f"table {name!r} has no committed snapshot in {self.root}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def _write(self, df: DataFrame, path: str, partition_by=None) -> str:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
+    def replace(self, name: str, df: DataFrame, partition_by=None) -> str:
+        """Write ``df`` as the new snapshot of ``name``; returns the segment path."""
+        return self._write(df, self._next_path(name, "base"), partition_by)
+
+    def append(self, name: str, df: DataFrame, partition_by=None) -> str:
+        """Add the rows of ``df`` to ``name``; returns the segment path."""
+        kind = "append" if self.exists(name) else "base"
+        return self._write(df, self._next_path(name, kind), partition_by)
+
+    def ensure(self, name: str, make) -> None:
+        """Create ``name`` from ``make()`` when the store does not have it yet."""
+        if not self.exists(name):
+            self.replace(name, make())
