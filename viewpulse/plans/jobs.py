@@ -169,7 +169,7 @@ def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions
     checked = checkpointed(validate_events(fresh, users, sessions, titles))
     bad = checked.where(F.col("rule").isNotNull())
     if bad.limit(1).count():
-        append_log(store, bad, "user_events_quarantine")
+        append_log(store, bad, "user_events_quarantine", extra=("rule",))
     good = checked.where(F.col("rule").isNull()).drop("rule")
     n = good.count()
     if n:

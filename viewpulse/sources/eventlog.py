@@ -21,17 +21,19 @@ STORED_COLUMNS = [f.name for f in USER_EVENTS.fields]
 STORED_SCHEMA = T.StructType(USER_EVENTS.fields + [T.StructField("event_date", T.DateType())])
 
 
-def laid_out(df: DataFrame) -> DataFrame:
-    """Rows in stored layout: the ten columns plus ``event_date``, range-clustered."""
+def laid_out(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows in stored layout: the ten columns, any ``extra`` ones and
+    ``event_date``, range-clustered."""
     cols = [F.col(c) if c in df.columns else F.lit(None).cast(USER_EVENTS[c].dataType).alias(c)
             for c in STORED_COLUMNS]
-    out = df.select(*cols).withColumn("event_date", F.to_date("event_time"))
+    out = df.select(*cols, *extra).withColumn("event_date", F.to_date("event_time"))
     return (out.repartitionByRange("event_date", "session_id", "event_time")
             .sortWithinPartitions("event_date", "session_id", "event_time"))
 
 
-def append_log(store: TableStore, df: DataFrame, table: str = LOG_TABLE) -> str:
-    return store.append(table, laid_out(df), partition_by=["event_date"])
+def append_log(store: TableStore, df: DataFrame, table: str = LOG_TABLE,
+               extra: tuple[str, ...] = ()) -> str:
+    return store.append(table, laid_out(df, extra), partition_by=["event_date"])
 
 
 def replace_log(store: TableStore, df: DataFrame, table: str = LOG_TABLE) -> str:

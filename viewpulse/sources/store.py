@@ -101,7 +101,13 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        # Each segment is its own partitioned folder, so segments are read one
+        # by one and unioned rather than passed as one path list.
+        frames = [reader.parquet(p) for p in paths]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f, allowMissingColumns=True)
+        return out
 
     def _write(self, df: DataFrame, path: str, partition_by=None) -> str:
         writer = df.write.mode("errorifexists")
