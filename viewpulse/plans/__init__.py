@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from viewpulse.plans import catalog, checks, jobs, metrics, records
+from viewpulse.plans import approx, catalog, checks, jobs, metrics, models, records
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -98,4 +98,10 @@ JOBS = {
     "compact_event_log": jobs.compact_event_log,
     "write_clustered_tables": jobs.write_clustered_tables,
     "export_dashboard_reports": jobs.export_dashboard_reports,
+    # approximate reports and models
+    "approx_daily_active_users": approx.approx_daily_active_users,
+    "approx_watch_time_quantiles": approx.approx_watch_time_quantiles,
+    "approx_top_titles": approx.approx_top_titles,
+    "upgrade_propensity": models.upgrade_propensity,
+    "title_recommendations": models.title_recommendations,
 }
