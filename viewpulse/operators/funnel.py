@@ -9,7 +9,11 @@ The plan is a chain of joins and minimum aggregates keyed by the session:
 each step's events are shuffled once, joined to the previous step's one row
 per session, and reduced with a partial ``min``. A session with a huge number
 of events is split by adaptive skew-join handling instead of being collected
-into one task, and no per-session array is ever built.
+into one task, and no per-session array is ever built. The counts of all
+steps share the chain's shuffles: adaptive execution reuses identical
+exchanges, so each step's events are shuffled once per query. For long custom
+funnels, ``materialize=True`` stages each step's small per-session table in
+the shared folder instead.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.functions.columns import safe_ratio
+from viewpulse.session import checkpointed
 
 # The viewing funnel: (step name, event types that reach it).
 VIEWING_STEPS = [
@@ -40,8 +45,12 @@ def _check_steps(steps: Sequence[tuple[str, Sequence[str]]]) -> None:
         seen |= set(types)
 
 
-def step_reach(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id") -> list[DataFrame]:
-    """For each step, the keys reaching it with that step's time ``t``."""
+def step_reach(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id",
+               materialize: bool = False) -> list[DataFrame]:
+    """For each step, the keys reaching it with that step's time ``t``.
+
+    With ``materialize`` each step's table is checkpointed as it is built.
+    """
     _check_steps(steps)
     slim = events.select(key, "event_type", "event_time")
     reach: list[DataFrame] = []
@@ -54,7 +63,7 @@ def step_reach(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id")
             cur = (step_events.join(prev, key)
                    .where(F.col("event_time") >= F.col("t_prev"))
                    .groupBy(key).agg(F.min("event_time").alias("t")))
-        reach.append(cur)
+        reach.append(checkpointed(cur) if materialize else cur)
     return reach
 
 

@@ -57,11 +57,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/viewpulse-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def checkpointed(df, eager: bool = True):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpointed(df):
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where a plan must be evaluated exactly once (sampled range bounds,
-    frozen candidate sets) and must survive executor loss.
+    frozen candidate sets, a step other steps build on) and must survive the
+    loss of any executor. One write job; the read-back plan has no lineage to
+    the inputs, so nothing upstream is ever recomputed.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/viewpulse-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
