@@ -42,8 +42,8 @@ def plays_with_context(spark: SparkSession, root: str) -> DataFrame:
 def events_for_plan(spark: SparkSession, root: str, event_type: str = "play_complete",
                     plan: str = "Free") -> DataFrame:
     """Events of one type by users currently on one plan."""
-    e = distinct_events(_t(spark, root, "user_events").select(
-        "event_id", "user_id", "session_id", "event_time", "event_type"))
+    e = distinct_events(lifecycle.events_of_type(_t(spark, root, "user_events"), event_type)
+                        .select("event_id", "user_id", "session_id", "event_time", "event_type"))
     return lifecycle.events_for_plan(e, _t(spark, root, "users"), event_type, plan).select(
         "event_id", "user_id", "session_id", "event_time")
 
