@@ -23,41 +23,60 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _rule_rows(df: DataFrame, table: str, counts: dict[str, object]) -> DataFrame:
-    """One aggregate pass over ``df`` giving one (table, rule, violations) row per entry."""
-    wide = df.agg(*[F.coalesce(expr, F.lit(0)).cast("long").alias(f"c{i}")
-                    for i, expr in enumerate(counts.values())])
-    pairs = []
-    for i, rule in enumerate(counts):
-        pairs += [F.lit(rule), F.col(f"c{i}")]
-    return wide.select(F.lit(table).alias("table_name"),
-                       F.inline(F.array(*[F.struct(pairs[j].alias("rule"),
-                                                     pairs[j + 1].alias("violations"))
-                                          for j in range(0, len(pairs), 2)])))
+def _not_null_rules() -> list[tuple[str, str, str, object]]:
+    return [("check_not_null", t, c, F.count_if(F.col(c).isNull()))
+            for t, cols in NOT_NULL.items() for c in cols]
+
+
+def _width_rules() -> list[tuple[str, str, str, object]]:
+    return [("check_types", t, c, F.count_if(F.length(F.col(c)) > width))
+            for t, c, width in WIDTHS]
+
+
+def _domain_rules() -> list[tuple[str, str, str, object]]:
+    return [("check_domains", t, c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values)))
+            for t, c, values in DOMAINS]
+
+
+def row_rule_counts(tables: dict[str, DataFrame], rules) -> DataFrame:
+    """(check_name, table_name, rule, violations) for row-level rules, computed
+    with a single aggregate pass over each table however many rules it has."""
+    by_table: dict[str, list] = {}
+    for check, t, rule, expr in rules:
+        by_table.setdefault(t, []).append((check, rule, expr))
+    frames = []
+    for t, items in by_table.items():
+        wide = tables[t].agg(*[F.coalesce(e, F.lit(0)).cast("long").alias(f"c{i}")
+                               for i, (_, _, e) in enumerate(items)])
+        frames.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(check).alias("check_name"), F.lit(t).alias("table_name"),
+                     F.lit(rule).alias("rule"), F.col(f"c{i}").alias("violations"))
+            for i, (check, rule, _) in enumerate(items)]))))
+    return _union(frames)
+
+
+def _one_check(tables: dict[str, DataFrame], rules) -> DataFrame:
+    return row_rule_counts(tables, rules).drop("check_name")
 
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """Nulls in each required column; repeated rows counted each time."""
-    return _union([
-        _rule_rows(tables[t], t, {c: F.count_if(F.col(c).isNull()) for c in cols})
-        for t, cols in NOT_NULL.items()])
+    return _one_check(tables, _not_null_rules())
 
 
 def check_types(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null values longer than the declared width, in Unicode code points."""
-    by_table: dict[str, dict[str, object]] = {}
-    for t, c, width in WIDTHS:
-        by_table.setdefault(t, {})[c] = F.count_if(F.length(F.col(c)) > width)
-    return _union([_rule_rows(tables[t], t, rules) for t, rules in by_table.items()])
+    return _one_check(tables, _width_rules())
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-null values outside each column's allowed list, compared exactly."""
-    by_table: dict[str, dict[str, object]] = {}
-    for t, c, values in DOMAINS:
-        by_table.setdefault(t, {})[c] = F.count_if(
-            F.col(c).isNotNull() & ~F.col(c).isin(*values))
-    return _union([_rule_rows(tables[t], t, rules) for t, rules in by_table.items()])
+    return _one_check(tables, _domain_rules())
+
+
+def all_row_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, width and domain counts of every table, one scan per table."""
+    return row_rule_counts(tables, _not_null_rules() + _width_rules() + _domain_rules())
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:

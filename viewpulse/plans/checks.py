@@ -72,10 +72,8 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     audits_e = quality.audit_events(tables["user_events"], tables["plan_history"],
                                     tables["users"])
     return union_all([
-        tagged("check_not_null", quality.check_not_null(tables)),
-        tagged("check_types", quality.check_types(tables)),
+        quality.all_row_rules(tables),
         tagged("check_foreign_keys", quality.check_foreign_keys(tables)),
-        tagged("check_domains", quality.check_domains(tables)),
         tagged("audit_sessions", audits_s.withColumn("table_name", F.lit("sessions"))),
         tagged("audit_events", audits_e.withColumn("table_name", F.lit("user_events"))),
         tagged("check_primary_key", quality.primary_key_summary(tables)),

@@ -153,9 +153,9 @@ def validate_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
 
 
 def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions: DataFrame,
-                 titles: DataFrame) -> int:
+                 titles: DataFrame) -> None:
     """Append the valid, not yet stored events of ``batch`` to the log once each;
-    quarantine invalid ones once each. Returns the number of events appended.
+    quarantine invalid ones once each.
 
     Redelivered copies collapse to one row; ids already in the log or the
     quarantine (on the dates the batch touches) are skipped, so replaying a
@@ -167,14 +167,9 @@ def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions
         if seen is not None:
             fresh = fresh.join(seen, "event_id", "left_anti")
     checked = checkpointed(validate_events(fresh, users, sessions, titles))
-    bad = checked.where(F.col("rule").isNotNull())
-    if bad.limit(1).count():
-        append_log(store, bad, "user_events_quarantine", extra=("rule",))
-    good = checked.where(F.col("rule").isNull()).drop("rule")
-    n = good.count()
-    if n:
-        append_log(store, good)
-    return n
+    append_log(store, checked.where(F.col("rule").isNotNull()), "user_events_quarantine",
+               extra=("rule",))
+    append_log(store, checked.where(F.col("rule").isNull()).drop("rule"))
 
 
 def ingest_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
