@@ -30,6 +30,48 @@ def test_store_replace_and_append(spark, store):
     assert len(store.segments("t")) == 3
 
 
+def test_store_compacts_segments(spark, store):
+    for k in range(5):
+        store.append("t", spark.createDataFrame([(k,)], "k long"))
+    assert len(store.current_paths("t")) == 5
+    assert store.compact("t", max_segments=8) is None
+    store.compact("t", max_segments=3)
+    assert len(store.current_paths("t")) == 1
+    assert sorted(r.k for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_log_segments_read_as_one_scan(spark, store):
+    from viewpulse.sources.eventlog import append_log
+    events = spark.read.parquet(f"{sf_dir(ROOT)}/user_events.parquet").dropDuplicates(["event_id"])
+    a, b = events.randomSplit([0.5, 0.5], seed=7)
+    append_log(store, a)
+    append_log(store, b)
+    log = read_log(store)
+    assert log.count() == events.count()
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_create_tables_and_conformed_append(spark, store):
+    from viewpulse.sources.store import append_rows, create_tables
+    create_tables(store, ["users"])
+    assert store.read("users").count() == 0
+    append_rows(store, "users", spark.createDataFrame([(7, "Free")], "user_id long, current_plan string"))
+    row = store.read("users").first()
+    assert (row.user_id, row.current_plan, row.is_active, row.region) == (7, "Free", True, None)
+
+
+def test_staged_copy_is_removed(spark):
+    from viewpulse.session import staged
+    df = spark.range(5)
+    with staged(df) as frozen:
+        path = frozen.inputFiles()[0].rsplit("/", 1)[0]
+        assert frozen.count() == 5
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    assert not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def test_store_ignores_uncommitted_segment(spark, store):
     store.replace("t", spark.createDataFrame([(1,)], "k long"))
     # A folder without a commit marker, as a job that died mid-write leaves it.

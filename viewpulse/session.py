@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -70,3 +71,23 @@ def checkpointed(df):
     path = f"{shared_dir(spark)}/viewpulse-stage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(df):
+    """Freeze ``df`` for several consumers, then remove the staged copy.
+
+    Inside the block every consumer reads the same written rows, even if the
+    inputs change meanwhile (as when a job updates the table its candidates
+    came from). The staged folder is this call's own and is removed on exit.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/viewpulse-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+

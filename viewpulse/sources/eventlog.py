@@ -40,6 +40,13 @@ def replace_log(store: TableStore, df: DataFrame, table: str = LOG_TABLE) -> str
     return store.replace(table, laid_out(df), partition_by=["event_date"])
 
 
+def compact_log(store: TableStore, table: str = LOG_TABLE, max_segments: int = 32) -> None:
+    """Fold a log with more than ``max_segments`` segments into one snapshot."""
+    store.compact(table, ["event_date"], max_segments,
+                  layout=lambda rows: laid_out(rows, tuple(
+                      c for c in rows.columns if c not in STORED_COLUMNS + ["event_date"])))
+
+
 def read_log(store: TableStore, table: str = LOG_TABLE, with_date: bool = False) -> DataFrame:
     df = store.read(table, STORED_SCHEMA)
     return df if with_date else df.select(*STORED_COLUMNS)

@@ -3,7 +3,7 @@
 Plain Parquet has no transactions, and Spark cannot overwrite a folder it is
 reading. So each table is a folder of segments, each one complete Spark write:
 
-    {root}/{table}/{seq:08d}-{kind}-{id}/part-*.parquet  (+ _SUCCESS)
+    {root}/{table}/segment={seq:08d}-{kind}-{id}/part-*.parquet  (+ _SUCCESS)
 
 ``kind`` is ``base`` (a whole new snapshot) or ``append`` (rows added). A reader
 takes the newest complete base and every complete append after it. A segment
@@ -12,6 +12,11 @@ that dies mid-write leaves the table as it was, and a rerun that filters out
 rows already present adds each row exactly once. Replacing a table never
 deletes the old snapshot; it just stops being current.
 
+The current segments are read as one Parquet scan (``segment`` is a partition
+column of the table folder), and ``compact`` folds them into a new base
+snapshot when appends pile up, so plans stay small however often a stream
+appends.
+
 The store assumes one writer per table at a time.
 """
 
@@ -21,8 +26,12 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewpulse.session import new_run_dir
+from viewpulse.sources.schemas import SCHEMAS
+
+SEGMENT = "segment="
 
 
 @dataclass(frozen=True)
@@ -69,7 +78,9 @@ class TableStore:
         """Committed segments of ``name`` in write order."""
         out = []
         for child in self._children(self.table_dir(name)):
-            parts = child.split("-")
+            if not child.startswith(SEGMENT):
+                continue
+            parts = child[len(SEGMENT):].split("-")
             if len(parts) != 3 or not parts[0].isdigit() or parts[1] not in ("base", "append"):
                 continue
             path = f"{self.table_dir(name)}/{child}"
@@ -87,10 +98,10 @@ class TableStore:
         return bool(self.current_paths(name))
 
     def _next_path(self, name: str, kind: str) -> str:
-        seqs = [int(c.split("-")[0]) for c in self._children(self.table_dir(name))
-                if c.split("-")[0].isdigit()]
+        seqs = [int(c[len(SEGMENT):].split("-")[0]) for c in self._children(self.table_dir(name))
+                if c.startswith(SEGMENT) and c[len(SEGMENT):].split("-")[0].isdigit()]
         seq = max(seqs, default=0) + 1
-        return f"{self.table_dir(name)}/{seq:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        return f"{self.table_dir(name)}/{SEGMENT}{seq:08d}-{kind}-{uuid.uuid4().hex[:8]}"
 
     # -- reads and writes --------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame:
@@ -98,16 +109,10 @@ class TableStore:
         paths = self.current_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name!r} has no committed snapshot in {self.root}")
-        reader = self.spark.read
+        reader = self.spark.read.option("basePath", self.table_dir(name))
         if schema is not None:
             reader = reader.schema(schema)
-        # Each segment is its own partitioned folder, so segments are read one
-        # by one and unioned rather than passed as one path list.
-        frames = [reader.parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        return reader.parquet(*paths).drop("segment")
 
     def _write(self, df: DataFrame, path: str, partition_by=None) -> str:
         writer = df.write.mode("errorifexists")
@@ -125,7 +130,43 @@ class TableStore:
         kind = "append" if self.exists(name) else "base"
         return self._write(df, self._next_path(name, kind), partition_by)
 
+    def compact(self, name: str, partition_by=None, max_segments: int = 0,
+                layout=None) -> str | None:
+        """Fold the current segments of ``name`` into one new base snapshot when
+        there are more than ``max_segments`` of them; ``layout`` may reshape
+        the rows (cluster, add partition columns) before writing."""
+        if len(self.current_paths(name)) <= max(max_segments, 1):
+            return None
+        rows = self.read(name)
+        return self.replace(name, layout(rows) if layout else rows, partition_by)
+
     def ensure(self, name: str, make) -> None:
         """Create ``name`` from ``make()`` when the store does not have it yet."""
         if not self.exists(name):
             self.replace(name, make())
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Shape ``df`` to ``schema`` as an insert with a column list would: columns
+    it lacks become null, except ``is_active``, which defaults to true."""
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name == "is_active":
+            cols.append(F.lit(True).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def create_tables(store: TableStore, names=None) -> None:
+    """Give each named table (default: all declared tables) a new, empty snapshot."""
+    for name in names or SCHEMAS:
+        store.replace(name, store.spark.createDataFrame([], SCHEMAS[name]))
+
+
+def append_rows(store: TableStore, name: str, df: DataFrame) -> str:
+    """Append ``df`` to declared table ``name``, conformed to its schema."""
+    return store.append(name, conform(df, SCHEMAS[name]))
+

@@ -11,6 +11,9 @@ checkpoint neither loses nor repeats rows:
 * plan changes skip upgrade events already recorded;
 * the session funnel keeps per-session step state in Spark's state store and
   applies count changes once per epoch.
+
+Tables that grow by one segment per micro-batch are compacted into a new
+snapshot once they hold more than 32 segments.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from viewpulse.operators.funnel import VIEWING_STEPS
 from viewpulse.operators.numbering import high_water_mark, number_rows
 from viewpulse.plans.jobs import ingest_batch
-from viewpulse.sources.eventlog import append_log, ids_on_dates, read_log
+from viewpulse.sources.eventlog import append_log, compact_log, ids_on_dates, read_log
 from viewpulse.sources.schemas import PLAN_HISTORY, USER_EVENTS
 from viewpulse.sources.store import TableStore
 from viewpulse.sources.tables import load_table
@@ -62,6 +65,8 @@ def run_ingest_stream(spark: SparkSession, landing: str, root: str, store: Table
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         ingest_batch(store, batch, users, sessions, titles)
+        compact_log(store)
+        compact_log(store, "user_events_quarantine")
 
     return _run(event_stream(spark, landing, files_per_batch), handle, store, "ingest",
                 available_now)
@@ -105,6 +110,7 @@ def run_activity_stream(spark: SparkSession, landing: str, store: TableStore,
             batch.unpersist()
             return
         dedup_append(store, batch, KPI_LOG)
+        compact_log(store, KPI_LOG)
         fresh = daily_activity(read_log(store, KPI_LOG, with_date=True)
                                .where(F.col("event_date").isin(days)))
         if store.exists(KPI_TABLE):
@@ -152,6 +158,7 @@ def run_plan_change_stream(spark: SparkSession, landing: str, root: str, store:
             "plan_change_id", "user_id", F.col("event_time").alias("change_time"),
             F.lit("Free").alias("from_plan"), F.lit("Premium").alias("to_plan"),
             F.lit("Engagement Upgrade").alias("change_reason"), "event_id"))
+        store.compact(PLAN_CHANGE_TABLE, max_segments=32)
 
     return _run(event_stream(spark, landing, files_per_batch), handle, store, "plan_changes",
                 available_now)
