@@ -43,6 +43,8 @@ JOBS = {
     "retention_cohorts": metrics.retention_cohorts,
     "late_arrival_report": metrics.late_arrival_report,
     "step_latency": metrics.step_latency,
+    "plan_downgrades": metrics.plan_downgrades,
+    "ad_frequency": metrics.ad_frequency,
     # quality checks and profiles
     "check_not_null": checks.check_not_null,
     "check_types": checks.check_types,

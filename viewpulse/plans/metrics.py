@@ -375,6 +375,39 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
                     safe_ratio("late_events", "events").alias("share_late"))
 
 
+def plan_downgrades(spark: SparkSession, root: str) -> DataFrame:
+    """Per date of change: Premium-to-Free changes in the log and the distinct
+    users they affect (support reversals), to watch churn back to Free."""
+    history = _t(spark, root, "plan_history")
+    down = history.where((F.col("from_plan") == "Premium") & (F.col("to_plan") == "Free"))
+    return down.groupBy(F.to_date("change_time").alias("day")).agg(
+        F.count(F.lit(1)).cast("long").alias("downgrades"),
+        F.count_distinct("user_id").cast("long").alias("users"))
+
+
+def ad_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per session device: Free-plan plays (plan at play time), their ad starts,
+    ads per play, and how many plays showed no ad, one, two, or three or more."""
+    tagged, events = _free_plays(spark, root)
+    sessions = _t(spark, root, "sessions").select("session_id", "device_type")
+    free = (tagged.where(F.col("plan") == "Free")
+            .join(_ad_pairs(events), ["session_id", "content_id"], "left")
+            .join(sessions, "session_id", "left")
+            .withColumn("ads", F.coalesce("ads", F.lit(0))))
+    g = free.groupBy("device_type").agg(
+        F.count(F.lit(1)).alias("free_plays"),
+        F.sum("ads").alias("ad_starts"),
+        F.count_if(F.col("ads") == 0).alias("plays_0_ads"),
+        F.count_if(F.col("ads") == 1).alias("plays_1_ad"),
+        F.count_if(F.col("ads") == 2).alias("plays_2_ads"),
+        F.count_if(F.col("ads") >= 3).alias("plays_3_plus_ads"))
+    return g.select("device_type", F.col("free_plays").cast("long"),
+                    F.col("ad_starts").cast("long"),
+                    safe_ratio("ad_starts", "free_plays").alias("ads_per_play"),
+                    *[F.col(c).cast("long") for c in
+                      ("plays_0_ads", "plays_1_ad", "plays_2_ads", "plays_3_plus_ads")])
+
+
 def step_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds between funnel steps per session, summarised per step pair."""
     return latency_by_pair(_t(spark, root, "user_events"))
@@ -385,5 +418,5 @@ __all__ = [
     "watchlist_intent", "device_engagement", "engagement_kpis", "subscription_growth",
     "device_breakdown", "monetization", "completion_by_genre", "watch_time_by_title",
     "top_titles", "search_terms", "user_engagement_profile", "retention_cohorts",
-    "late_arrival_report", "step_latency", "step_names",
+    "late_arrival_report", "step_latency", "plan_downgrades", "ad_frequency", "step_names",
 ]
