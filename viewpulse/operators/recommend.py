@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.operators.plays import PLAY_START
-from viewpulse.operators.relational import broadcast_if_small
 
 POPULAR = "popular"
 
+# Largest catalog whose ranked lists are broadcast to every executor.
+CATALOG_BROADCAST_MAX = 1_000_000
+
 
 def ranked_titles(events: DataFrame, titles: DataFrame) -> DataFrame:
     """Catalog titles with plays, overall rank and rank within genre."""
@@ -54,8 +56,13 @@ def recommend(events: DataFrame, titles: DataFrame, users: DataFrame, n: int = 1
               top_genres: int = 3) -> DataFrame:
     """Up to ``n`` unwatched titles per account in ``users``: user_id, rank,
     content_id, title, genre and source (``genre`` or ``popular``)."""
-    ranked = broadcast_if_small(ranked_titles(events, titles), 1_000_000)
-    lists = broadcast_if_small(ranked_lists(ranked), 2_000_000)
+    # The ranked lists have one or two rows per catalog title, so one count of
+    # the catalog bounds both broadcasts.
+    small = titles.limit(CATALOG_BROADCAST_MAX + 1).count() <= CATALOG_BROADCAST_MAX
+    ranked = ranked_titles(events, titles)
+    lists = ranked_lists(ranked)
+    if small:
+        ranked, lists = F.broadcast(ranked), F.broadcast(lists)
     watched = (events.where((F.col("event_type") == PLAY_START) & F.col("content_id").isNotNull())
                .select("user_id", "content_id").distinct())
     # The user's genres by number of titles started there, best first.
