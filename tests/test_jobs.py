@@ -205,3 +205,18 @@ def test_metrics_ignore_redelivered_copies(spark):
     assert events.count() > events.select("event_id").distinct().count()
     funnel = [r.sessions for r in metrics.funnel(spark, root).collect()]
     assert funnel == sorted(funnel, reverse=True)
+
+
+def test_clustered_layout(spark, store):
+    root = sf_dir("sf0.01")
+    counts = jobs.write_clustered_tables(spark, root, store)
+    assert counts.where("table_name = 'sessions'").agg(F.sum("row_count")).first()[0] == \
+        spark.read.parquet(f"{root}/sessions.parquet").count()
+    files = (store.read("sessions").groupBy(F.input_file_name().alias("f"))
+             .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi"))
+             .orderBy("lo").collect())
+    assert len(files) > 1
+    for a, b in zip(files, files[1:]):
+        assert a.hi <= b.lo
+    log_dirs = store._children(store.current_paths("user_events")[0])
+    assert len(log_dirs) > 80 and all(d.startswith("event_date=") for d in log_dirs)
