@@ -86,3 +86,22 @@ def test_results_independent_of_shuffle_partitions(spark):
         assert got["3"] == got["17"]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_time_functions_ignore_session_zone(spark):
+    from viewpulse.functions.columns import to_seconds, truncate_seconds, week_start
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone whose clocks skip 02:00-03:00 on 2026-03-08 and repeat 01:00-02:00 on 2026-11-01.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame(
+            [("2026-03-08 02:30:00.5",), ("2026-11-01 01:30:00.4",), ("2026-03-08 23:59:59.9",)],
+            "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+        got = [(str(r.r), str(r.f), str(r.w)) for r in df.select(
+            to_seconds("t").alias("r"), truncate_seconds("t").alias("f"),
+            week_start("t").alias("w")).collect()]
+        assert got == [("2026-03-08 02:30:01", "2026-03-08 02:30:00", "2026-03-02"),
+                       ("2026-11-01 01:30:00", "2026-11-01 01:30:00", "2026-10-26"),
+                       ("2026-03-09 00:00:00", "2026-03-08 23:59:59", "2026-03-02")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

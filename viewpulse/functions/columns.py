@@ -77,15 +77,28 @@ def shift_time(col, unit: str, amount) -> Column:
     return F.timestamp_add(unit, amt, _col(col))
 
 
-def to_seconds(col) -> Column:
-    """Round a timestamp to the nearest whole second, exactly half a second up."""
-    rounded = F.date_trunc("second", _col(col) + F.expr("INTERVAL 500 MILLISECONDS"))
-    return rounded.cast("timestamp_ntz")
+def micros_of(col) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp, with no
+    time zone involved (so no daylight-saving gap can move it)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            _col(col))
 
 
 def truncate_seconds(col) -> Column:
     """Drop fractions of a second."""
-    return F.date_trunc("second", _col(col)).cast("timestamp_ntz")
+    c = _col(col)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros_of(c), F.lit(1_000_000)), c)
+
+
+def to_seconds(col) -> Column:
+    """Round a timestamp to the nearest whole second, exactly half a second up."""
+    return truncate_seconds(F.timestamp_add("MICROSECOND", F.lit(500_000), _col(col)))
+
+
+def week_start(col) -> Column:
+    """The Monday on or before the calendar date of ``col``."""
+    d = F.to_date(_col(col))
+    return F.date_sub(d, F.pmod(F.dayofweek(d) - 2, F.lit(7)))
 
 
 def percent_watched(watch_seconds: str, duration_minutes: str) -> Column:

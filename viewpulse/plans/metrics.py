@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewpulse.functions.columns import safe_ratio
+from viewpulse.functions.columns import safe_ratio, week_start
 from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, step_names, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
 from viewpulse.operators.plays import PLAY_START, play_summary, play_viewers, plays
@@ -336,10 +336,10 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly retention: users by week of first session, and how many of them had
     sessions in each later week (weeks start on Monday)."""
     sessions = _t(spark, root, "sessions")
-    week = F.to_date(F.date_trunc("week", F.col("session_start")))
+    week = week_start("session_start")
     user_weeks = sessions.select("user_id", week.alias("week")).distinct()
     cohorts = user_weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    last_week = sessions.agg(F.to_date(F.date_trunc("week", F.max("session_start")))).first()[0]
+    last_week = sessions.agg(week_start(F.max("session_start"))).first()[0]
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (user_weeks.join(cohorts, "user_id")
               .select("cohort_week",

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from viewpulse.functions.columns import micros_of
 from viewpulse.operators.funnel import VIEWING_STEPS
 from viewpulse.operators.numbering import high_water_mark, number_rows
 from viewpulse.plans.jobs import ingest_batch
@@ -227,7 +228,7 @@ def run_funnel_stream(spark: SparkSession, landing: str, store: TableStore,
     arrive; late and redelivered events end in the same counts as batch."""
     stream = event_stream(spark, landing, files_per_batch)
     steps = (stream.select("session_id", _step_of().alias("step"),
-                           F.unix_micros(F.col("event_time").cast("timestamp")).alias("t"))
+                           micros_of("event_time").alias("t"))
              .where(F.col("step").isNotNull()))
     updates = steps.groupBy("session_id").applyInPandasWithState(
         _advance_session, UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
