@@ -75,7 +75,7 @@ def test_staged_copy_is_removed(spark):
 def test_store_ignores_uncommitted_segment(spark, store):
     store.replace("t", spark.createDataFrame([(1,)], "k long"))
     # A folder without a commit marker, as a job that died mid-write leaves it.
-    partial = store._next_path("t", "append")
+    partial = store.new_segment_path("t", "append")
     spark.createDataFrame([(9,)], "k long").write.parquet(partial)
     fs, p = store._fs_path(f"{partial}/_SUCCESS")
     fs.delete(p, False)

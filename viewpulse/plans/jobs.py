@@ -326,7 +326,7 @@ def export_dashboard_reports(spark: SparkSession, root: str,
     for name, job in DASHBOARD_REPORTS.items():
         report = job(spark, root).coalesce(1)
         pq_path = store.replace(f"{name}_parquet", report)
-        csv_path = store._next_path(f"{name}_csv", "base")
+        csv_path = store.new_segment_path(f"{name}_csv")
         report.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8") \
             .csv(csv_path)
         n_pq = spark.read.parquet(pq_path).count()

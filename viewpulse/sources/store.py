@@ -97,6 +97,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.current_paths(name))
 
+    def new_segment_path(self, name: str, kind: str = "base") -> str:
+        """A path for the next segment of ``name``, for writers other than
+        ``replace``/``append`` (such as CSV exports); it becomes part of the
+        table once the writer's commit leaves ``_SUCCESS`` in it."""
+        return self._next_path(name, kind)
+
     def _next_path(self, name: str, kind: str) -> str:
         seqs = [int(c[len(SEGMENT):].split("-")[0]) for c in self._children(self.table_dir(name))
                 if c.startswith(SEGMENT) and c[len(SEGMENT):].split("-")[0].isdigit()]
