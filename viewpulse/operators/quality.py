@@ -115,47 +115,17 @@ def orphans(child: DataFrame, col: str, parent: DataFrame, parent_key: str) -> D
     return per_value.join(parents, col, "left_anti")
 
 
-def values_per_column(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Rows per non-null value of each of ``cols``, in one pass: grouping sets
-    give one (column, value, rows) row per distinct value of each column."""
-    g = df.groupingSets([[c] for c in cols], *cols).agg(
-        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_gid"))
-    # With n grouping columns, the set grouped by column i has every other bit set.
-    full = (1 << len(cols)) - 1
-    name = None
-    for i, c in enumerate(cols):
-        gid = full ^ (1 << (len(cols) - 1 - i))
-        name = (F.when(F.col("_gid") == gid, F.lit(c)) if name is None
-                else name.when(F.col("_gid") == gid, F.lit(c)))
-    value = F.coalesce(*[F.col(c).cast("long") for c in cols])
-    return g.select(name.alias("column"), value.alias("value"), "rows").where(
-        F.col("value").isNotNull())
-
-
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows (repeats counted) whose non-null reference matches no parent.
 
-    Each child table is scanned once: its reference columns are reduced to
-    distinct (column, value, rows) together, and one anti join meets them with
-    every parent's keys tagged by the column that refers to them.
+    Each reference column is read on its own (Parquet reads only that column)
+    and reduced to (value, rows) before the anti join.
     """
-    spark = next(iter(tables.values())).sparkSession
-    by_child: dict[str, list] = {}
-    for child, col, parent, pkey in FOREIGN_KEYS:
-        by_child.setdefault(child, []).append((col, parent, pkey))
-    frames = []
-    for child, refs in by_child.items():
-        values = values_per_column(tables[child], [c for c, _, _ in refs])
-        parents = _union([tables[parent].select(F.lit(col).alias("column"),
-                                                F.col(pkey).cast("long").alias("value"))
-                          for col, parent, pkey in refs])
-        bad = (values.join(parents, ["column", "value"], "left_anti")
-               .groupBy("column").agg(F.sum("rows").alias("violations")))
-        rules = spark.createDataFrame([(c,) for c, _, _ in refs], "column string")
-        frames.append(rules.join(bad, "column", "left").select(
-            F.lit(child).alias("table_name"), F.col("column").alias("rule"),
-            F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
-    return _union(frames)
+    return _union([
+        orphans(tables[child], col, tables[parent], pkey)
+        .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
+        .select(F.lit(child).alias("table_name"), F.lit(col).alias("rule"), "violations")
+        for child, col, parent, pkey in FOREIGN_KEYS])
 
 
 def audit_sessions(sessions: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
