@@ -45,6 +45,8 @@ JOBS = {
     "step_latency": metrics.step_latency,
     "plan_downgrades": metrics.plan_downgrades,
     "ad_frequency": metrics.ad_frequency,
+    "session_length_bands": metrics.session_length_bands,
+    "search_to_play": metrics.search_to_play,
     # quality checks and profiles
     "check_not_null": checks.check_not_null,
     "check_types": checks.check_types,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewpulse.functions.columns import safe_ratio, week_start
+from viewpulse.functions.columns import band, safe_ratio, week_start
 from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, step_names, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
 from viewpulse.operators.plays import PLAY_START, play_summary, play_viewers, plays
@@ -293,10 +293,8 @@ def search_terms(spark: SparkSession, root: str) -> DataFrame:
     searches = distinct_events(
         events.where(F.col("event_type") == "search")
         .select("event_id", "session_id", "user_id", "search_query"))
-    term = F.lower(F.regexp_replace(
-        F.regexp_replace(F.col("search_query"), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""),
-        r"[\s\p{Z}]+", " "))
-    t = searches.select("event_id", "session_id", "user_id", term.alias("term")).where(
+    t = searches.select("event_id", "session_id", "user_id",
+                        normalized_term().alias("term")).where(
         F.col("term").isNotNull() & (F.length("term") > 0))
     return t.groupBy("term").agg(
         F.count(F.lit(1)).alias("searches"),
@@ -408,6 +406,65 @@ def ad_frequency(spark: SparkSession, root: str) -> DataFrame:
                       ("plays_0_ads", "plays_1_ad", "plays_2_ads", "plays_3_plus_ads")])
 
 
+# Session length bands: inclusive upper bounds in seconds and their labels;
+# sessions still open (no duration) are labelled "open".
+SESSION_BOUNDS = [30, 600, 1800, 3600]
+SESSION_BANDS = ["bounce", "short", "medium", "long", "very_long"]
+
+
+def session_length_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Per session device and length band: sessions, distinct users, plays and
+    events per session, to see how engagement grows with session length."""
+    events = _t(spark, root, "user_events")
+    sessions = _t(spark, root, "sessions").select(
+        "session_id", "user_id", "device_type",
+        F.coalesce(band("session_duration_seconds", SESSION_BOUNDS, SESSION_BANDS),
+                   F.lit("open")).alias("band"))
+    ev_counts = (events.select("session_id", "event_id").distinct()
+                 .groupBy("session_id").agg(F.count(F.lit(1)).alias("events")))
+    j = (sessions.join(ev_counts, "session_id", "left")
+         .join(_session_plays(events).select("session_id", "plays"), "session_id", "left"))
+    g = j.groupBy("device_type", "band").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        F.coalesce(F.sum("plays"), F.lit(0)).alias("plays"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"))
+    return g.select("device_type", "band", F.col("sessions").cast("long"),
+                    F.col("users").cast("long"), F.col("plays").cast("long"),
+                    safe_ratio("events", "sessions").alias("events_per_session"))
+
+
+def normalized_term(col: str = "search_query"):
+    """Search text trimmed, inner white space collapsed to one space, lower-cased."""
+    return F.lower(F.regexp_replace(
+        F.regexp_replace(F.col(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""), r"[\s\p{Z}]+", " "))
+
+
+def search_to_play(spark: SparkSession, root: str) -> DataFrame:
+    """Per normalized search term: searches, and how many were followed in the
+    same session by a content view and by a play start at or after the search."""
+    events = _t(spark, root, "user_events")
+    et = F.col("event_type")
+    searches = distinct_events(
+        events.where(et == "search").select("event_id", "session_id", "event_time",
+                                            "search_query"))
+    later = (events.where(et.isin("content_view", PLAY_START)).groupBy("session_id").agg(
+        F.max(F.when(et == "content_view", F.col("event_time"))).alias("last_view"),
+        F.max(F.when(et == PLAY_START, F.col("event_time"))).alias("last_start")))
+    t = (searches.select("event_id", "session_id", "event_time",
+                         normalized_term().alias("term"))
+         .where(F.col("term").isNotNull() & (F.length("term") > 0))
+         .join(later, "session_id", "left"))
+    g = t.groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if(F.col("last_view") >= F.col("event_time")).alias("with_view"),
+        F.count_if(F.col("last_start") >= F.col("event_time")).alias("with_play"))
+    return g.select("term", F.col("searches").cast("long"),
+                    F.col("with_view").cast("long").alias("searches_with_view"),
+                    F.col("with_play").cast("long").alias("searches_with_play"),
+                    safe_ratio("with_play", "searches").alias("play_rate"))
+
+
 def step_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds between funnel steps per session, summarised per step pair."""
     return latency_by_pair(_t(spark, root, "user_events"))
@@ -418,5 +475,6 @@ __all__ = [
     "watchlist_intent", "device_engagement", "engagement_kpis", "subscription_growth",
     "device_breakdown", "monetization", "completion_by_genre", "watch_time_by_title",
     "top_titles", "search_terms", "user_engagement_profile", "retention_cohorts",
-    "late_arrival_report", "step_latency", "plan_downgrades", "ad_frequency", "step_names",
+    "late_arrival_report", "step_latency", "plan_downgrades", "ad_frequency", "session_length_bands", "search_to_play",
+    "step_names",
 ]
