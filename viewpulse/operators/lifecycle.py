@@ -20,10 +20,6 @@ FREE, PREMIUM = "Free", "Premium"
 ENGAGEMENT_UPGRADE = "Engagement Upgrade"
 RECOVERED = "Recovered From Event Log"
 
-HISTORY_COLUMNS = ["plan_change_id", "user_id", "change_time", "from_plan", "to_plan",
-                   "change_reason"]
-
-
 def events_of_type(events: DataFrame, event_type: str) -> DataFrame:
     return events.where(F.col("event_type") == event_type)
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from viewpulse.operators.plan_state import with_plan_at
 from viewpulse.sources.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, WIDTHS
 
-RULE_SCHEMA = "table_name string, rule string, violations bigint"
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

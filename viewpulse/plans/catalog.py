@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import (band, classify, label, percent_watched, shift_time,
                                          to_seconds, watch_seconds)
-from viewpulse.operators.relational import (broadcast_if_small, lookup_ceiling, running_total,
+from viewpulse.operators.relational import (lookup_ceiling, running_total,
                                             with_content, with_total)
 from viewpulse.operators.sampling import assign_weighted
 from viewpulse.sources.tables import distinct_events, load_table
@@ -155,9 +155,3 @@ def completion_segments(spark: SparkSession, root: str) -> DataFrame:
     """Each play start classified by viewer plan and session device."""
     j = starts_with_segment_inputs(spark, root)
     return j.select("event_id", classify(segment_rules(SEGMENT_RULES)).alias("segment"))
-
-
-__all__ = ["genre_weight_totals", "year_band_lookup", "duration_bands", "catalog_codes",
-           "assign_weighted_variants", "recompute_percent_watched", "recompute_watch_seconds",
-           "session_end_from_duration", "normalize_event_times", "events_with_titles",
-           "completion_segments", "broadcast_if_small"]

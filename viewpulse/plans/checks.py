@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from viewpulse.operators import quality
 from viewpulse.operators.relational import (by_frequency, content_profile, distribution,
                                             preview, row_count, union_all)
-from viewpulse.sources.schemas import CORE_TABLES, PRIMARY_KEYS, SCHEMAS
+from viewpulse.sources.schemas import CORE_TABLES, SCHEMAS
 from viewpulse.sources.store import TableStore
 from viewpulse.sources.tables import distinct_events, load_table
 
@@ -145,9 +145,3 @@ def high_water_marks(spark: SparkSession, root: str) -> DataFrame:
                                        .alias("max_id"))
         .select(F.lit(t).alias("table_name"), F.lit(c).alias("id_column"), "max_id")
         for t, c in parts])
-
-
-__all__ = ["check_not_null", "check_types", "check_primary_key", "check_foreign_keys",
-           "check_domains", "audit_sessions", "audit_events", "data_quality_audit",
-           "row_counts", "titles_profile", "preview_titles", "distribution_counts",
-           "high_water_marks", "quality_report", "QualityViolation", "PRIMARY_KEYS"]

@@ -25,7 +25,7 @@ from viewpulse.plans import metrics
 from viewpulse.session import checkpointed
 from viewpulse.sources.eventlog import (LOG_TABLE, append_log, ids_on_dates, log_rows,
                                         read_log, replace_log)
-from viewpulse.sources.schemas import EVENT_LOG, LOG_COLUMNS, SCHEMAS
+from viewpulse.sources.schemas import EVENT_LOG, SCHEMAS
 from viewpulse.sources.store import TableStore
 from viewpulse.sources.tables import load_table
 
@@ -333,9 +333,3 @@ def export_dashboard_reports(spark: SparkSession, root: str,
         n_csv = spark.read.option("header", True).csv(csv_path).count()
         rows += [(name, "parquet", n_pq), (name, "csv", n_csv)]
     return spark.createDataFrame(rows, "report string, format string, row_count bigint")
-
-
-__all__ = ["load_titles", "load_users", "load_sessions", "ingest_events", "ingest_batch",
-           "derive_missing_app_opens", "subscription_upgrade_run", "reconcile_subscriptions",
-           "compact_event_log", "write_clustered_tables", "export_dashboard_reports",
-           "LOG_COLUMNS"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.functions.columns import band, safe_ratio, week_start
-from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, step_names, steps_reached
+from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
 from viewpulse.operators.plays import PLAY_START, play_summary, play_viewers, plays
 from viewpulse.operators.relational import broadcast_if_small, one_row
@@ -468,13 +468,3 @@ def search_to_play(spark: SparkSession, root: str) -> DataFrame:
 def step_latency(spark: SparkSession, root: str) -> DataFrame:
     """Seconds between funnel steps per session, summarised per step pair."""
     return latency_by_pair(_t(spark, root, "user_events"))
-
-
-__all__ = [
-    "funnel", "funnel_by_device", "completion_rate", "ad_exposure_rate", "upgrade_conversion",
-    "watchlist_intent", "device_engagement", "engagement_kpis", "subscription_growth",
-    "device_breakdown", "monetization", "completion_by_genre", "watch_time_by_title",
-    "top_titles", "search_terms", "user_engagement_profile", "retention_cohorts",
-    "late_arrival_report", "step_latency", "plan_downgrades", "ad_frequency", "session_length_bands", "search_to_play",
-    "step_names",
-]
