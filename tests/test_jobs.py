@@ -208,15 +208,23 @@ def test_metrics_ignore_redelivered_copies(spark):
 
 
 def test_clustered_layout(spark, store):
+    import glob
+
+    import pyarrow.parquet as pq
     root = sf_dir("sf0.01")
     counts = jobs.write_clustered_tables(spark, root, store)
     assert counts.where("table_name = 'sessions'").agg(F.sum("row_count")).first()[0] == \
         spark.read.parquet(f"{root}/sessions.parquet").count()
-    files = (store.read("sessions").groupBy(F.input_file_name().alias("f"))
-             .agg(F.min("user_id").alias("lo"), F.max("user_id").alias("hi"))
-             .orderBy("lo").collect())
-    assert len(files) > 1
-    for a, b in zip(files, files[1:]):
-        assert a.hi <= b.lo
+    folder = store.current_paths("sessions")[0].replace("file:", "")
+    ranges = []
+    for f in sorted(glob.glob(f"{folder}/*.parquet")):
+        t = pq.read_table(f, columns=["user_id", "session_start"]).to_pylist()
+        keys = [(r["user_id"], r["session_start"]) for r in t]
+        assert keys == sorted(keys), f
+        if keys:
+            ranges.append((keys[0][0], keys[-1][0]))
+    ranges.sort()
+    for a, b in zip(ranges, ranges[1:]):
+        assert a[1] <= b[0]
     log_dirs = store._children(store.current_paths("user_events")[0])
     assert len(log_dirs) > 80 and all(d.startswith("event_date=") for d in log_dirs)

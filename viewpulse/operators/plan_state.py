@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from viewpulse.operators.relational import shuffled_on
+
 
 def plan_intervals(history: DataFrame) -> DataFrame:
     """One row per change: ``plan = to_plan`` valid from its time to the next change's."""
@@ -50,7 +52,9 @@ def full_plan_intervals(history: DataFrame, users: DataFrame) -> DataFrame:
 def with_plan_at(df: DataFrame, time_col: str, history: DataFrame, users: DataFrame,
                  out_col: str = "plan") -> DataFrame:
     """Add the user's plan at ``time_col`` to every row of ``df`` (null if unknown)."""
-    iv = full_plan_intervals(history, users).withColumnRenamed("user_id", "_iv_user")
+    # Shuffled explicitly so a user owning a large share of ``df`` can be split.
+    iv = shuffled_on(full_plan_intervals(history, users).withColumnRenamed("user_id", "_iv_user"),
+                     "_iv_user")
     t = F.col(time_col)
     cond = ((F.col("user_id") == F.col("_iv_user"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import hash_bucket
 from viewpulse.operators.plays import plays
+from viewpulse.operators.relational import shuffled_on
 
 UPGRADE = "subscription_upgrade"
 
@@ -40,7 +41,7 @@ def user_features(users: DataFrame, sessions: DataFrame, events: DataFrame) -> D
             .where((F.col("current_plan") == "Free") | F.col("upgraded_at").isNotNull())
             .select("user_id", "upgraded_at"))
     # Only behaviour before the first upgrade describes a user still on Free.
-    ev = (events.join(ups, "user_id", "left")
+    ev = (events.join(shuffled_on(ups, "user_id"), "user_id", "left")
           .where(F.col("upgraded_at").isNull() | (F.col("event_time") < F.col("upgraded_at")))
           .drop("upgraded_at"))
     et = F.col("event_type")

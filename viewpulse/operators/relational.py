@@ -27,6 +27,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def shuffled_on(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition the smaller side of a join on its keys.
+
+    Adaptive execution splits a hot key on the other side only when both join
+    inputs come straight from a shuffle. Tables that end in an aggregate,
+    window or union are already partitioned by the key, so Spark would join
+    them without one and skip the split; this shuffle of the smaller side lets
+    a key holding a large share of the facts be spread over many tasks.
+    """
+    return df.repartition(*keys)
+
+
 def with_content(events: DataFrame, titles: DataFrame) -> DataFrame:
     """Events joined to their title's metadata; events without a known title drop out."""
     return events.where(F.col("content_id").isNotNull()).join(

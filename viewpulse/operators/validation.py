@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import classify
-from viewpulse.operators.relational import broadcast_if_small
+from viewpulse.operators.relational import broadcast_if_small, shuffled_on
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -48,8 +48,7 @@ def flag_missing_parent(df: DataFrame, col: str, parent: DataFrame, parent_key:
     """Add ``flag``: true when non-null ``col`` matches no parent key."""
     keys = (parent.select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull())
             .distinct().withColumn("_found", F.lit(True)))
-    if small:
-        keys = broadcast_if_small(keys)
+    keys = broadcast_if_small(keys) if small else shuffled_on(keys, col)
     return (df.join(keys, col, "left")
             .withColumn(flag, F.col(col).isNotNull() & F.col("_found").isNull())
             .drop("_found"))
