@@ -105,3 +105,20 @@ def test_time_functions_ignore_session_zone(spark):
                        ("2026-03-09 00:00:00", "2026-03-08 23:59:59", "2026-03-02")]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_hot_key_is_salted_without_changing_the_join(spark):
+    from viewpulse.operators.relational import SALTS, hot_keys, salted
+    # One key holds a third of the rows, as a shared demo account might.
+    facts = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 500 + 2).alias("k"),
+        F.col("id").alias("v"))
+    dims = spark.range(1, 600).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    assert hot_keys(facts, "k") == [1]
+    f, d = salted(facts, dims, "k")
+    spread = f.where("k = 1").select("_salt").distinct().count()
+    assert spread > SALTS // 2
+    assert d.where("k = 1").count() == SALTS and d.where("k = 2").count() == 1
+    plain = rows_of_spark(facts.join(dims, "k", "left"))
+    salted_rows = rows_of_spark(f.join(d, ["k", "_salt"], "left").drop("_salt"))
+    assert plain == salted_rows

@@ -9,7 +9,8 @@ All three cases are folded into one table of half-open validity intervals per
 user, so tagging a fact table with the plan is a single equi-join on ``user_id``
 with a range condition. Each instant falls in exactly one interval of a user,
 so every input row matches at most once. A user holding a large share of the
-facts is split by adaptive skew-join handling.
+facts is salted: their facts are spread over many tasks and their few
+intervals repeated to each.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewpulse.operators.relational import shuffled_on
+from viewpulse.operators.relational import salted, shuffled_on
 
 
 def plan_intervals(history: DataFrame) -> DataFrame:
@@ -51,14 +52,18 @@ def full_plan_intervals(history: DataFrame, users: DataFrame) -> DataFrame:
 
 def with_plan_at(df: DataFrame, time_col: str, history: DataFrame, users: DataFrame,
                  out_col: str = "plan") -> DataFrame:
-    """Add the user's plan at ``time_col`` to every row of ``df`` (null if unknown)."""
-    # Shuffled explicitly so a user owning a large share of ``df`` can be split.
-    iv = shuffled_on(full_plan_intervals(history, users).withColumnRenamed("user_id", "_iv_user"),
-                     "_iv_user")
+    """Add the user's plan at ``time_col`` to every row of ``df`` (null if unknown).
+
+    Users holding a large share of ``df`` are salted (see ``salted``), so their
+    rows are joined in many tasks rather than one.
+    """
+    iv = full_plan_intervals(history, users).withColumnRenamed("user_id", "_iv_user")
+    facts, iv = salted(df, iv, "user_id", "_iv_user")
+    iv = shuffled_on(iv.withColumnRenamed("_salt", "_iv_salt"), "_iv_user", "_iv_salt")
     t = F.col(time_col)
-    cond = ((F.col("user_id") == F.col("_iv_user"))
+    cond = ((F.col("user_id") == F.col("_iv_user")) & (F.col("_salt") == F.col("_iv_salt"))
             & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
             & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    return (df.join(iv, cond, "left")
-            .drop("_iv_user", "valid_from", "valid_to")
+    return (facts.join(iv, cond, "left")
+            .drop("_iv_user", "_iv_salt", "_salt", "valid_from", "valid_to")
             .withColumnRenamed("plan", out_col))

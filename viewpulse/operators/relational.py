@@ -27,6 +27,46 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Salting of hot keys: a key is treated as hot when it may hold this share of
+# a join's rows, and its rows are spread over this many salts.
+HOT_SHARE = 0.02
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys that may hold at least ``share`` of the rows of ``df``.
+
+    One pass of ``freqItems`` (a frequent-items sketch): no truly hot key is
+    missed, a few lighter ones may be included, and the list is bounded by
+    ``1 / share`` entries, so it is safe to bring to the driver.
+    """
+    items = df.select(key).freqItems([key], support=share).first()[0]
+    return [k for k in items if k is not None]
+
+
+def salted(facts: DataFrame, dims: DataFrame, key: str, dim_key: str | None = None,
+           share: float = HOT_SHARE, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` column to both sides of a join on ``key``.
+
+    Fact rows of hot keys get a salt from a hash of the whole row (so reruns
+    agree); the other side's rows for hot keys are repeated once per salt, and
+    every other row has salt 0. Joining on the key and ``_salt`` then gives
+    the same rows as joining on the key alone, but a key holding a large
+    share of the facts is spread over ``salts`` tasks instead of one.
+    """
+    dim_key = dim_key or key
+    hot = hot_keys(facts, key, share)
+    if not hot:
+        return facts.withColumn("_salt", F.lit(0)), dims.withColumn("_salt", F.lit(0))
+    is_hot = F.col(key).isin(hot)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts)).cast("int")
+    facts = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0)))
+    dims = dims.withColumn("_salt", F.explode(F.when(
+        F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0)))))
+    return facts, dims
+
+
 def shuffled_on(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition the smaller side of a join on its keys.
 

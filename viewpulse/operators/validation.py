@@ -2,8 +2,9 @@
 
 Rules are column conditions that are true for a bad row; the first one that
 holds names the rejection. Key uniqueness and parent lookups are computed
-with aggregates and joins (never a window over the key), so a key repeated
-in a third of the rows cannot pull them all into one task.
+with aggregates and joins (never a window over the key), and parent lookups
+salt hot keys, so a key repeated in a third of the rows cannot pull them all
+into one task.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import classify
-from viewpulse.operators.relational import broadcast_if_small, shuffled_on
+from viewpulse.operators.relational import broadcast_if_small, salted, shuffled_on
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -48,9 +49,13 @@ def flag_missing_parent(df: DataFrame, col: str, parent: DataFrame, parent_key:
     """Add ``flag``: true when non-null ``col`` matches no parent key."""
     keys = (parent.select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull())
             .distinct().withColumn("_found", F.lit(True)))
-    keys = broadcast_if_small(keys) if small else shuffled_on(keys, col)
-    return (df.join(keys, col, "left")
-            .withColumn(flag, F.col(col).isNotNull() & F.col("_found").isNull())
+    if small:
+        joined = df.join(broadcast_if_small(keys), col, "left")
+    else:
+        # A key owning a large share of ``df`` is salted, so it is checked in many tasks.
+        facts, keys = salted(df, keys, col)
+        joined = facts.join(shuffled_on(keys, col, "_salt"), [col, "_salt"], "left").drop("_salt")
+    return (joined.withColumn(flag, F.col(col).isNotNull() & F.col("_found").isNull())
             .drop("_found"))
 
 
