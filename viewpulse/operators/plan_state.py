@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewpulse.operators.relational import salted, shuffled_on
+from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted, shuffled_on
 
 
 def plan_intervals(history: DataFrame) -> DataFrame:
@@ -51,14 +51,18 @@ def full_plan_intervals(history: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def with_plan_at(df: DataFrame, time_col: str, history: DataFrame, users: DataFrame,
-                 out_col: str = "plan") -> DataFrame:
+                 out_col: str = "plan", hot_from: DataFrame | None = None) -> DataFrame:
     """Add the user's plan at ``time_col`` to every row of ``df`` (null if unknown).
 
     Users holding a large share of ``df`` are salted (see ``salted``), so their
-    rows are joined in many tasks rather than one.
+    rows are joined in many tasks rather than one. ``hot_from`` names the raw
+    rows ``df`` was derived from (with a ``user_id`` column); hot users are
+    then found with one scan of those rows at a lower support, instead of
+    computing ``df`` an extra time.
     """
     iv = full_plan_intervals(history, users).withColumnRenamed("user_id", "_iv_user")
-    facts, iv = salted(df, iv, "user_id", "_iv_user")
+    hot = hot_keys(hot_from, "user_id", HOT_SHARE / 4) if hot_from is not None else None
+    facts, iv = salted(df, iv, "user_id", "_iv_user", hot)
     iv = shuffled_on(iv.withColumnRenamed("_salt", "_iv_salt"), "_iv_user", "_iv_salt")
     t = F.col(time_col)
     cond = ((F.col("user_id") == F.col("_iv_user")) & (F.col("_salt") == F.col("_iv_salt"))

@@ -202,9 +202,9 @@ def audit_events(events: DataFrame, history: DataFrame, users: DataFrame) -> Dat
             F.struct(F.lit("missing_payload").alias("rule"), F.col("m").alias("v")),
             F.struct(F.lit("complete_under_80").alias("rule"), F.col("u").alias("v")))))
 
-    ads = events.where(et == "ad_start").select("event_id", "user_id", "event_time") \
-        .dropDuplicates(["event_id"])
-    ad_rows = (with_plan_at(ads, "event_time", history, users)
+    raw_ads = events.where(et == "ad_start").select("event_id", "user_id", "event_time")
+    ads = raw_ads.dropDuplicates(["event_id"])
+    ad_rows = (with_plan_at(ads, "event_time", history, users, hot_from=raw_ads)
                .agg(F.count_if(F.col("plan") == "Premium").alias("v"))
                .select(F.lit("ad_while_premium").alias("rule"), "v"))
     return (seq.unionByName(local_rows).unionByName(ad_rows)

@@ -45,7 +45,7 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
 
 
 def salted(facts: DataFrame, dims: DataFrame, key: str, dim_key: str | None = None,
-           share: float = HOT_SHARE, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
+           hot: list | None = None, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides of a join on ``key``.
 
     Fact rows of hot keys get a salt from a hash of the whole row (so reruns
@@ -53,9 +53,14 @@ def salted(facts: DataFrame, dims: DataFrame, key: str, dim_key: str | None = No
     every other row has salt 0. Joining on the key and ``_salt`` then gives
     the same rows as joining on the key alone, but a key holding a large
     share of the facts is spread over ``salts`` tasks instead of one.
+
+    ``hot`` lists the keys to salt; by default they are found on ``facts``.
+    When ``facts`` is itself an aggregate, pass keys found on the raw rows it
+    comes from (``hot_keys`` of those rows), so it is not computed twice.
     """
     dim_key = dim_key or key
-    hot = hot_keys(facts, key, share)
+    if hot is None:
+        hot = hot_keys(facts, key)
     if not hot:
         return facts.withColumn("_salt", F.lit(0)), dims.withColumn("_salt", F.lit(0))
     is_hot = F.col(key).isin(hot)

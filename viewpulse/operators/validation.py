@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import classify
-from viewpulse.operators.relational import broadcast_if_small, salted, shuffled_on
+from viewpulse.operators.relational import (HOT_SHARE, broadcast_if_small, hot_keys, salted,
+                                            shuffled_on)
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -45,15 +46,22 @@ def flag_repeated_key(df: DataFrame, key: str, flag: str = "_dup") -> DataFrame:
 
 
 def flag_missing_parent(df: DataFrame, col: str, parent: DataFrame, parent_key: str,
-                        flag: str, small: bool = False) -> DataFrame:
-    """Add ``flag``: true when non-null ``col`` matches no parent key."""
+                        flag: str, small: bool = False,
+                        hot_from: DataFrame | None = None) -> DataFrame:
+    """Add ``flag``: true when non-null ``col`` matches no parent key.
+
+    ``hot_from``, the raw rows ``df`` was derived from, is where hot keys are
+    looked for (one scan), so ``df`` is not computed an extra time.
+    """
     keys = (parent.select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull())
             .distinct().withColumn("_found", F.lit(True)))
     if small:
         joined = df.join(broadcast_if_small(keys), col, "left")
     else:
         # A key owning a large share of ``df`` is salted, so it is checked in many tasks.
-        facts, keys = salted(df, keys, col)
+        hot = (hot_keys(hot_from.select(col), col, HOT_SHARE / 4)
+               if hot_from is not None else None)
+        facts, keys = salted(df, keys, col, hot=hot)
         joined = facts.join(shuffled_on(keys, col, "_salt"), [col, "_salt"], "left").drop("_salt")
     return (joined.withColumn(flag, F.col(col).isNotNull() & F.col("_found").isNull())
             .drop("_found"))

@@ -137,10 +137,15 @@ def load_sessions(spark: SparkSession, root: str, store: TableStore | None = Non
 # -- event ingestion ---------------------------------------------------------
 
 def validate_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
-                    titles: DataFrame) -> DataFrame:
-    """Add ``rule``: not_null, too_long, missing_user, missing_session or missing_title."""
-    flagged = flag_missing_parent(events, "user_id", users, "user_id", "_no_user")
-    flagged = flag_missing_parent(flagged, "session_id", sessions, "session_id", "_no_session")
+                    titles: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """Add ``rule``: not_null, too_long, missing_user, missing_session or missing_title.
+
+    ``raw`` is the batch ``events`` was derived from, scanned for hot keys.
+    """
+    flagged = flag_missing_parent(events, "user_id", users, "user_id", "_no_user",
+                                  hot_from=raw)
+    flagged = flag_missing_parent(flagged, "session_id", sessions, "session_id", "_no_session",
+                                  hot_from=raw)
     flagged = flag_missing_parent(flagged, "content_id", titles, "content_id", "_no_title",
                                   small=True)
     return flagged.withColumn("rule", first_failed([
@@ -166,7 +171,7 @@ def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions
         seen = ids_on_dates(store, fresh, table)
         if seen is not None:
             fresh = fresh.join(seen, "event_id", "left_anti")
-    checked = checkpointed(validate_events(fresh, users, sessions, titles))
+    checked = checkpointed(validate_events(fresh, users, sessions, titles, raw=batch))
     append_log(store, checked.where(F.col("rule").isNotNull()), "user_events_quarantine",
                extra=("rule",))
     append_log(store, checked.where(F.col("rule").isNull()).drop("rule"))

@@ -69,7 +69,8 @@ def _free_plays(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     history = _t(spark, root, "plan_history")
     users = _t(spark, root, "users").select("user_id", "current_plan")
     p = plays(events).select("session_id", "content_id", "user_id", "play_time")
-    return with_plan_at(p, "play_time", history, users), events
+    starts = events.where(F.col("event_type") == PLAY_START).select("user_id")
+    return with_plan_at(p, "play_time", history, users, hot_from=starts), events
 
 
 def _ad_pairs(events: DataFrame) -> DataFrame:

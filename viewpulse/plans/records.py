@@ -100,11 +100,11 @@ def sample_plays_by_rule(spark: SparkSession, root: str, salt: str = "completion
 
 def plan_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each play start with the viewer's plan at the moment of the play."""
-    starts = distinct_events(_t(spark, root, "user_events")
-                             .where(F.col("event_type") == "play_start")
-                             .select("event_id", "user_id", "event_time"))
+    raw = (_t(spark, root, "user_events").where(F.col("event_type") == "play_start")
+           .select("event_id", "user_id", "event_time"))
     users = _t(spark, root, "users").select("user_id", "current_plan")
-    return with_plan_at(starts, "event_time", _t(spark, root, "plan_history"), users).select(
+    return with_plan_at(distinct_events(raw), "event_time", _t(spark, root, "plan_history"),
+                        users, hot_from=raw).select(
         "event_id", "user_id", "event_time", "plan")
 
 
