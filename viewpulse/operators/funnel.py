@@ -7,9 +7,10 @@ has a time.
 
 The plan is a chain of joins and minimum aggregates keyed by the session:
 each step's events are shuffled once, joined to the previous step's one row
-per session, and reduced with a partial ``min``. A session with a huge number
-of events is split by adaptive skew-join handling instead of being collected
-into one task, and no per-session array is ever built. The counts of all
+per session, and reduced with a partial ``min``. Sessions holding a large
+share of the events (found with one frequent-items pass) are salted, so they
+are joined in many tasks instead of one, and no per-session array is ever
+built. The counts of all
 steps share the chain's shuffles: adaptive execution reuses identical
 exchanges, so each step's events are shuffled once per query. For long custom
 funnels, ``materialize=True`` stages each step's small per-session table in
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.functions.columns import safe_ratio
+from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted_join
 from viewpulse.session import checkpointed
 
 # The viewing funnel: (step name, event types that reach it).
@@ -53,6 +55,9 @@ def step_reach(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id",
     """
     _check_steps(steps)
     slim = events.select(key, "event_type", "event_time")
+    all_types = [t for _, types in steps for t in types]
+    hot = hot_keys(slim.where(F.col("event_type").isin(*all_types)).select(key), key,
+                   HOT_SHARE / 4)
     reach: list[DataFrame] = []
     for i, (_, types) in enumerate(steps):
         step_events = slim.where(F.col("event_type").isin(*types)).select(key, "event_time")
@@ -60,7 +65,7 @@ def step_reach(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id",
             cur = step_events.groupBy(key).agg(F.min("event_time").alias("t"))
         else:
             prev = reach[-1].withColumnRenamed("t", "t_prev")
-            cur = (step_events.join(prev, key)
+            cur = (salted_join(step_events, prev, key, hot=hot)
                    .where(F.col("event_time") >= F.col("t_prev"))
                    .groupBy(key).agg(F.min("event_time").alias("t")))
         reach.append(checkpointed(cur) if materialize else cur)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.operators.plan_state import with_plan_at
+from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted_join
 from viewpulse.sources.schemas import DOMAINS, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS, WIDTHS
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -186,7 +187,9 @@ def audit_events(events: DataFrame, history: DataFrame, users: DataFrame) -> Dat
         first = F.col("p_" + "_".join(ps))
         cond = (et == child) & (first.isNull() | (F.col("event_time") < first))
         no_parent = cond if no_parent is None else no_parent | cond
-    seq = (children.join(firsts, "session_id", "left").where(no_parent)
+    hot = hot_keys(events.where(et.isin(*PREDECESSORS)).select("session_id"), "session_id",
+                   HOT_SHARE / 4)
+    seq = (salted_join(children, firsts, "session_id", "left", hot=hot).where(no_parent)
            .agg(F.count_distinct("event_id").alias("v"))
            .select(F.lit("no_predecessor").alias("rule"), "v"))
 

@@ -72,6 +72,18 @@ def salted(facts: DataFrame, dims: DataFrame, key: str, dim_key: str | None = No
     return facts, dims
 
 
+def salted_join(facts: DataFrame, dims: DataFrame, key: str, how: str = "inner",
+                hot: list | None = None) -> DataFrame:
+    """Join ``facts`` to ``dims`` on ``key``, salting hot keys when there are any
+    (see ``salted``); with no hot key it is a plain join."""
+    if hot is None:
+        hot = hot_keys(facts, key)
+    if not hot:
+        return facts.join(dims, key, how)
+    f, d = salted(facts, dims, key, hot=hot)
+    return f.join(shuffled_on(d, key, "_salt"), [key, "_salt"], how).drop("_salt")
+
+
 def shuffled_on(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition the smaller side of a join on its keys.
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import classify, hash_bucket, truncate_seconds
-from viewpulse.operators.relational import broadcast_if_small, running_total
+from viewpulse.operators.relational import (HOT_SHARE, broadcast_if_small, hot_keys,
+                                            running_total, salted_join)
 
 
 def sample_by_key(df: DataFrame, keys: Sequence[str], percent: int, salt: str) -> DataFrame:
@@ -79,7 +80,9 @@ def step_latency(events: DataFrame, pairs=LATENCY_PAIRS) -> DataFrame:
     pair_ids = {i: pc for i, pc in enumerate(pairs)}
     children = events.where(et.isin(*{c for _, c in pairs})).select(
         "session_id", "event_type", t.alias("t"))
-    joined = children.join(firsts, "session_id")
+    hot = hot_keys(events.where(et.isin(*{c for _, c in pairs})).select("session_id"),
+                   "session_id", HOT_SHARE / 4)
+    joined = salted_join(children, firsts, "session_id", hot=hot)
     # Each child event closes the pairs it is the child of, when at or after the parent.
     closes = F.array(*[
         F.when((et == c) & (F.col("t") >= F.col(f"p_{p}")),
