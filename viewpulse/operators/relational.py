@@ -34,14 +34,21 @@ SALTS = 32
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """Keys that may hold at least ``share`` of the rows of ``df``.
+    """Keys holding at least ``share`` of the rows of ``df``.
 
-    One pass of ``freqItems`` (a frequent-items sketch): no truly hot key is
-    missed, a few lighter ones may be included, and the list is bounded by
-    ``1 / share`` entries, so it is safe to bring to the driver.
+    A pass of ``freqItems`` (a frequent-items sketch) proposes candidates and
+    misses no hot key; a second pass counts just those candidates exactly, so
+    lighter keys the sketch let through are dropped. Both passes read only the
+    key column, and at most ``1 / share`` candidates reach the driver.
     """
-    items = df.select(key).freqItems([key], support=share).first()[0]
-    return [k for k in items if k is not None]
+    candidates = [k for k in df.select(key).freqItems([key], support=share).first()[0]
+                  if k is not None]
+    if not candidates:
+        return []
+    counts = (df.select(F.when(F.col(key).isin(candidates), F.col(key)).alias("_k"))
+              .groupBy("_k").agg(F.count(F.lit(1)).alias("n")).collect())
+    total = sum(r["n"] for r in counts)
+    return sorted(r["_k"] for r in counts if r["_k"] is not None and r["n"] >= share * total)
 
 
 def salted(facts: DataFrame, dims: DataFrame, key: str, dim_key: str | None = None,
