@@ -228,3 +228,19 @@ def test_clustered_layout(spark, store):
         assert a[1] <= b[0]
     log_dirs = store._children(store.current_paths("user_events")[0])
     assert len(log_dirs) > 80 and all(d.startswith("event_date=") for d in log_dirs)
+
+
+def test_log_compaction_keeps_rows_and_extra_columns(spark, store):
+    from viewpulse.sources.eventlog import append_log, compact_log
+    events = spark.read.parquet(f"{sf_dir(ROOT)}/user_events.parquet").dropDuplicates(["event_id"])
+    parts = events.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for p in parts:
+        append_log(store, p.withColumn("rule", F.lit("missing_title")), "quarantine_like",
+                   extra=("rule",))
+    assert len(store.current_paths("quarantine_like")) == 3
+    compact_log(store, "quarantine_like", max_segments=2)
+    assert len(store.current_paths("quarantine_like")) == 1
+    after = store.read("quarantine_like")
+    assert after.count() == events.count()
+    assert after.where("rule = 'missing_title'").count() == events.count()
+    assert rows_of_spark(read_log(store, "quarantine_like")) == rows_of_spark(events)
