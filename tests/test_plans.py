@@ -122,3 +122,10 @@ def test_hot_key_is_salted_without_changing_the_join(spark):
     plain = rows_of_spark(facts.join(dims, "k", "left"))
     salted_rows = rows_of_spark(f.join(d, ["k", "_salt"], "left").drop("_salt"))
     assert plain == salted_rows
+
+
+def test_command_line_lists_every_job(capsys):
+    from viewpulse.__main__ import main
+    main(["list"])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
+    assert listed == set(JOBS)
