@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than ASCII white space. Python's
 # bytes.split() cuts at exactly the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
+# Words that a worker keeps results for; beyond that it starts anew.
+MAX_WORDS = 1_500_000
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -55,3 +59,23 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20,
             batch.num_rows * max_bytes / max(1, batch.column(column).nbytes))))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+class _WordHashes(dict):
+    """64-bit hashes of words, each computed once; a full table is cleared."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= MAX_WORDS:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+
+word_hashes = _WordHashes()
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers, so that all bits depend on all bits."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))

@@ -28,44 +28,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import read, slices, texts_of, unused_name
+from viewpulse.llm.common import mix, read, slices, texts_of, unused_name, word_hashes
 from viewpulse.llm.components import linked_groups
 from viewpulse.session import checkpointed
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 SIMILAR = 0.8
-MAX_WORDS = 1_500_000
 # Odd multipliers that spread the words of a shingle over 64 bits.
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_word_hashes = _WordHashes()
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers, so that all bits depend on all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text: the text's index, a 44-bit id, and the count."""
-    hash_of = _word_hashes.__getitem__
+    hash_of = word_hashes.__getitem__
     hashes = [np.fromiter(map(hash_of, words), np.uint64, len(words))
               for words in (t.lower().split() for t in texts)]
     lengths = np.array([len(h) for h in hashes], np.int64)
@@ -79,7 +59,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(texts), dtype=np.uint64), padded)
     last = np.repeat(starts + padded - SHINGLE, padded)
     whole = np.arange(n) <= last
-    key = np.sort((owner[whole] << np.uint64(44)) | (_mix(total[whole]) >> np.uint64(20)))
+    key = np.sort((owner[whole] << np.uint64(44)) | (mix(total[whole]) >> np.uint64(20)))
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.array([], np.int64)
     key, counts = key[first], np.diff(np.append(first, len(key)))
     return (key >> np.uint64(44)).astype(np.int64), key & np.uint64((1 << 44) - 1), counts
@@ -96,13 +76,13 @@ def signatures(owner: np.ndarray, ids: np.ndarray, weights: np.ndarray, n_texts:
     floor = np.where(level > 0, 2.0 ** (level - 1), 0.0)
     width = np.where(level > 0, floor, 1.0)
     doc, weight = owner[which] * registers, weights[which].astype(np.float64)
-    seed = _mix(ids[which] * np.uint64(64) + level.astype(np.uint64))
+    seed = mix(ids[which] * np.uint64(64) + level.astype(np.uint64))
     now, step = np.zeros(len(which)), 0
     while len(seed):
         step += 1
-        draw = _mix(seed + np.uint64(step * 0x9E3779B97F4A7C15 % 2 ** 64))
+        draw = mix(seed + np.uint64(step * 0x9E3779B97F4A7C15 % 2 ** 64))
         now = now - np.log(((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53) / (registers * width)
-        other = _mix(draw)
+        other = mix(draw)
         height = floor + width * ((other >> np.uint64(20)).astype(np.float64) + 0.5) * 2.0 ** -44
         hit = height <= weight
         np.minimum.at(times, doc[hit] + (other[hit] % np.uint64(registers)).astype(np.int64), now[hit])
@@ -118,7 +98,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = signatures(owner, ids, counts, batch.num_rows).view(np.uint64).reshape(-1, BANDS, ROWS)
         keys = np.zeros(bits.shape[:2], np.uint64)
         for row in range(ROWS):
-            keys = _mix(keys * _SPREAD[0] + bits[:, :, row] + np.arange(BANDS, dtype=np.uint64))
+            keys = mix(keys * _SPREAD[0] + bits[:, :, row] + np.arange(BANDS, dtype=np.uint64))
         size = np.bincount(owner, counts, batch.num_rows).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(size),
