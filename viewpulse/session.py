@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -59,16 +60,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/viewpulse-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this program staged, unless its session is over."""
+    context = spark.sparkContext
+    if context._jsc is not None:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpointed(df):
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where a plan must be evaluated exactly once (sampled range bounds,
     frozen candidate sets, a step other steps build on) and must survive the
     loss of any executor. One write job; the read-back plan has no lineage to
-    the inputs, so nothing upstream is ever recomputed.
+    the inputs, so nothing upstream is ever recomputed. Results may depend on
+    the copy for as long as the program runs; it is removed at the end.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/viewpulse-stage/{uuid.uuid4().hex}"
+    atexit.register(_remove_staged, spark, path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -87,7 +98,5 @@ def staged(df):
     try:
         yield spark.read.schema(df.schema).parquet(path)
     finally:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        _remove_staged(spark, path)
 
