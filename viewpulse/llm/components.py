@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewpulse.session import checkpointed
@@ -42,46 +42,57 @@ def components(edges: DataFrame) -> DataFrame:
     repeated edges and loops do no harm.
     """
     a, b = edges.columns
-    state = checkpointed(edges.where(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    state, mark = _marked(edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
     before = None
-    while True:
-        mark = state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == before or not mark[0]:
-            return state.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    while mark["n"] and mark != before:
         before = mark
-        state = checkpointed(_small_star(_large_star(state).distinct()).distinct())
+        state, mark = _marked(_small_star(_large_star(state)))
+    return state.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _marked(edges: DataFrame) -> tuple[DataFrame, dict]:
+    """Distinct edges, written once, and marks that tell whether they have changed."""
+    marks = Observation()
+    written = checkpointed(edges.distinct().observe(
+        marks, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")))
+    return written, marks.get
 
 
 def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
-                  leader_rounds: int = 3) -> DataFrame:
+                  close: Callable[[Column, Column], Column] | None = None, leader_rounds: int = 2) -> DataFrame:
     """Components of the similar pairs among nodes that share a bucket: ``node`` and ``root``.
 
-    ``members`` has bucket and node; ``similar`` returns those of the pairs (a, b)
-    given to it that are similar. In each round every node is compared with
+    ``members`` has bucket, node and ``trait``, a value that ``close`` compares
+    to leave out pairs that can't be similar. ``similar`` returns those of the
+    pairs (a, b) given to it that are. In each round every node is compared with
     one leader of each of its buckets, so a bucket costs as many comparisons as
     it has nodes. Buckets whose nodes are all linked are done. What is still
     apart after the leader rounds is compared pair by pair, so no link between
     groups is missed; pairs within a group are never made.
     """
-    links = roots = None
+    roots = None
     open_ = members.withColumn("root", F.col("node"))
     for round_ in range(leader_rounds + 1):
-        others = open_.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"))
+        others = open_.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("trait").alias("trait_b"))
         if round_ < leader_rounds:
             order = F.struct(F.xxhash64(F.lit(round_), "b"), "b")
-            others = others.groupBy("bucket").agg(F.min_by(F.struct("b", "root_b"), order).alias("l")) \
+            others = others.groupBy("bucket").agg(F.min_by(F.struct("b", "root_b", "trait_b"), order).alias("l")) \
                 .select("bucket", "l.*")
-        pairs = checkpointed(open_.join(others, "bucket").where("root != root_b")
+        apart = F.col("root") != F.col("root_b")
+        if close:
+            apart &= close(F.col("trait"), F.col("trait_b"))
+        pairs = checkpointed(open_.join(others.withColumnRenamed("bucket", "bucket_b"), (F.col("bucket") == F.col("bucket_b")) & apart)
                              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        if pairs.isEmpty():
-            break
-        found = checkpointed(similar(pairs))
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
-        open_ = checkpointed(placed.join(mixed.select("bucket"), "bucket"))
+        if not pairs.isEmpty():
+            links = similar(pairs)
+            roots = components(links if roots is None else links.union(roots.select("node", "root")))
+        if round_ < leader_rounds:
+            placed = open_.drop("root") if roots is None else open_.drop("root").join(roots, "node", "left")
+            root = F.col("node") if roots is None else F.coalesce("root", "node")
+            placed = placed.select("bucket", "node", "trait", root.alias("root"))
+            mixed = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
+            open_ = checkpointed(placed.join(mixed.select("bucket"), "bucket"))
     if roots is None:
         return members.select("node", F.col("node").alias("root")).limit(0)
     return roots

@@ -156,20 +156,15 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     nodes = checkpointed(rows.groupBy("text_key").agg(
         F.min_by(F.struct("node", "size", "bands"), "node").alias("n"), F.min("doc_id").alias("doc_id"))
         .select("text_key", "doc_id", "n.*"))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", F.col("size").alias("trait"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = checkpointed(members.join(shared, "bucket"))
     texts = keyed.select("text_key", "text").join(nodes.select("text_key", "node").join(
         members.select("node").distinct(), "node"), "text_key").groupBy("node").agg(F.first("text").alias("text"))
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        sizes = nodes.select("node", "size")
-        # Sizes that differ more than this can't overlap enough.
-        close = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-                 .where(F.least("size_a", "size_b") >= SIMILAR * F.greatest("size_a", "size_b")))
-        return _overlaps(checkpointed(close.select("a", "b")), texts)
-
-    roots = linked_groups(members.select("bucket", "node"), similar)
+    # Sizes that differ more than this can't overlap enough.
+    roots = linked_groups(members, lambda pairs: _overlaps(pairs, texts),
+                          close=lambda m, n: F.least(m, n) >= SIMILAR * F.greatest(m, n))
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     classes = rooted.join(least, "root").select("text_key", "class_id")
