@@ -5,8 +5,8 @@
 
 **Which documents.** A source gives each document as often as its target holds
 the whole source. The rest is taken from its documents in a repeatable random
-order as long as they fit, and last the largest document that fits what is
-still missing. Documents are never cut.
+order up to the first that doesn't fit, then smaller ones that do. Documents are
+never cut.
 
 **When.** Each source has a weight schedule over training time from 0 to 1:
 sources with large weights start strong and fade, those with small weights
@@ -103,13 +103,21 @@ def mixed(docs: DataFrame) -> DataFrame:
               .withColumn("extra", ((words > 0) & (F.col("offset") + words <= F.col("rest"))).cast("int")))
     placed = checkpointed(placed)
 
-    gaps = placed.groupBy("source").agg((F.first("rest") - F.sum(words * F.col("extra"))).alias("gap"))
-    fits = placed.join(gaps.withColumnRenamed("source", "g"), F.col("g").eqNullSafe(F.col("source"))) \
-        .where((F.col("extra") == 0) & (words > 0) & (words <= F.col("gap")))
-    last = fits.groupBy("source").agg(F.max(F.struct(words, "key", "doc_id"))["key"].alias("last_key"))
+    # What is missing is less than the document that didn't fit. Smaller ones
+    # soon after it fill most of that, and the largest that still fits the rest.
+    gaps = placed.groupBy(F.col("source").alias("g")).agg((F.first("rest") - F.sum(words * F.col("extra"))).alias("gap"))
+    fits = (placed.join(gaps, F.col("g").eqNullSafe(F.col("source"))).where((F.col("extra") == 0) & (words > 0) & (words <= F.col("gap")))
+            .select("g", "gap", "key", words.alias("words"), (F.col("offset") - F.col("rest")).alias("beyond")))
+    so_far = F.sum("words").over(Window.partitionBy("g").orderBy("key"))
+    small = checkpointed(fits.where("2 * words <= gap and beyond <= 8 * gap").withColumn("so_far", so_far).where("so_far <= gap"))
+    filled = small.groupBy(F.col("g").alias("f")).agg(F.sum("words").alias("filled"))
+    last = (fits.join(small.select("key"), "key", "left_anti").join(filled, F.col("f").eqNullSafe(F.col("g")), "left")
+            .where(F.col("words") <= F.col("gap") - F.coalesce("filled", F.lit(0)))
+            .groupBy("g").agg(F.max(F.struct("words", "key"))["key"].alias("key")))
+    added = small.select("key").union(last.select("key")).select("key", F.lit(1).alias("added"))
     share = F.when(F.col("target") > 0, F.col("offset") / F.col("target")).otherwise(0.0)
-    return (placed.join(last.withColumnRenamed("source", "g"), F.col("g").eqNullSafe(F.col("source")), "left")
-            .withColumn("copies", F.col("whole") + F.col("extra") + F.coalesce((F.col("key") == F.col("last_key")).cast("int"), F.lit(0)))
+    return (placed.join(added, "key", "left")
+            .withColumn("copies", F.col("whole") + F.col("extra") + F.coalesce("added", F.lit(0)))
             .withColumn("position", training_time(share, F.col("start"), F.col("end")))
             .select("key", "doc_id", "source", "size", "source_size", "target", "copies", "offset", "position",
                     "start", "end", "n"))

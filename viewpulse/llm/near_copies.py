@@ -138,7 +138,8 @@ def _overlap(ids_a: bytes, counts_a: bytes, ids_b: bytes, counts_b: bytes) -> fl
     at = np.minimum(np.searchsorted(b, a), max(0, len(b) - 1))
     same = b[at] == a if len(b) else np.zeros(len(a), bool)
     shared = int(np.minimum(m[same], n[at[same]]).sum())
-    return shared / max(1, int(m.sum()) + int(n.sum()) - shared)
+    total = int(m.sum()) + int(n.sum()) - shared
+    return shared / total if total else 1.0
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
