@@ -10,6 +10,7 @@ from tests.conftest import rows_of_spark, sf_dir
 from viewpulse.plans import checks, jobs, metrics
 from viewpulse.sources.eventlog import read_log
 from viewpulse.sources.store import TableStore
+from viewpulse.sources.tables import load_table
 
 ROOT = "sf0.001"
 
@@ -244,3 +245,51 @@ def test_log_compaction_keeps_rows_and_extra_columns(spark, store):
     assert after.count() == events.count()
     assert after.where("rule = 'missing_title'").count() == events.count()
     assert rows_of_spark(read_log(store, "quarantine_like")) == rows_of_spark(events)
+
+
+def test_events_without_id_or_time_are_quarantined_once(spark, store):
+    """Made-up events: distinct ones without an id stay apart, and a rerun adds none."""
+    root = sf_dir("sf0.001")
+    users, sessions, titles = (load_table(spark, root, n) for n in ("users", "sessions", "titles"))
+    some = load_table(spark, root, "user_events").where("event_type = 'browse'").dropDuplicates(["event_id"])
+    some = some.orderBy("event_id").limit(30)
+    no_id = some.limit(20).withColumn("event_id", F.lit(None).cast("long"))
+    no_time = some.withColumn("event_time", F.lit(None).cast("timestamp_ntz")).withColumn("event_id", F.col("event_id") + 10 ** 12)
+    batch = no_id.unionByName(no_id).unionByName(no_time).select(some.columns)
+    for _ in range(2):
+        jobs.ingest_batch(store, batch, users, sessions, titles)
+        assert store.read("user_events_quarantine").count() == no_id.distinct().count() + 30
+
+
+@pytest.mark.parametrize("stop_at", ["user_events", "plan_history", "users"])
+def test_stopped_upgrade_run_is_taken_up_again(spark, store, tmp_path, monkeypatch, stop_at):
+    root, clean = sf_dir("sf0.001"), TableStore(spark, str(tmp_path / "clean"))
+    jobs.subscription_upgrade_run(spark, root, clean, percent=50)
+    write = TableStore._write
+
+    def stop_after(self, df, path, partition_by=None):
+        done = write(self, df, path, partition_by)
+        if f"/{stop_at}/" in path and self.names_below("upgrade_runs"):
+            raise RuntimeError("stopped")
+        return done
+
+    monkeypatch.setattr(TableStore, "_write", stop_after)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.subscription_upgrade_run(spark, root, store, percent=50)
+    monkeypatch.undo()
+    jobs.subscription_upgrade_run(spark, root, store, percent=50)
+    for table in ("user_events", "plan_history", "users"):
+        columns = [c for c in clean.read(table).columns if c != "event_date"]
+        ours, theirs = (s.read(table).select(columns) for s in (store, clean))
+        assert ours.exceptAll(theirs).isEmpty() and theirs.exceptAll(ours).isEmpty()
+
+
+def test_lifecycle_writes_are_stored_once(spark, store):
+    root = sf_dir("sf0.01")
+    assert jobs.backfill_plan_history(spark, root, store).count() > 0
+    stored = store.read("plan_history").count()
+    assert jobs.backfill_plan_history(spark, root, store).count() == 0
+    assert store.read("plan_history").count() == stored
+    first = jobs.apply_upgrades(spark, root, store).collect()
+    assert sorted(first) == sorted(jobs.apply_upgrades(spark, root, store).collect())
+    assert store.read("users").where("current_plan = 'Premium'").count() == sum(r["current_plan"] == "Premium" for r in first)

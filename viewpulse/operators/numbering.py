@@ -46,11 +46,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], out_col: str =
                     ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
     if not counts:
         return ranged.drop("_pid", "_rid").withColumn(out_col, F.lit(None).cast("long"))
-    offsets, total = [], start
+    # An array of constants, so finding a row's offset takes one step at any length.
+    offsets, total = [0] * (counts[-1][0] + 1), start
     for pid, cnt in counts:
-        offsets += [F.lit(pid), F.lit(total)]
+        offsets[pid] = total
         total += cnt
-    base = F.element_at(F.create_map(*offsets), F.col("_pid"))
+    base = F.get(F.lit(offsets), F.col("_pid"))
     seq = base + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS))
     return ranged.withColumn(out_col, seq.cast("long")).drop("_pid", "_rid")
 

@@ -89,8 +89,8 @@ JOBS = {
     "upgrade_candidates": records.upgrade_candidates,
     "upgrade_events": records.upgrade_events,
     "record_plan_changes": records.record_plan_changes,
-    "backfill_plan_history": records.backfill_plan_history,
-    "apply_upgrades": records.apply_upgrades,
+    "backfill_plan_history": jobs.backfill_plan_history,
+    "apply_upgrades": jobs.apply_upgrades,
     # jobs that write to a table store
     "load_titles": jobs.load_titles,
     "load_users": jobs.load_users,

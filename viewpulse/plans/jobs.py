@@ -23,8 +23,8 @@ from viewpulse.operators.validation import (any_null, first_failed, flag_missing
                                             flag_repeated_key, too_long)
 from viewpulse.plans import metrics
 from viewpulse.session import checkpointed
-from viewpulse.sources.eventlog import (LOG_TABLE, append_log, ids_on_dates, log_rows,
-                                        read_log, replace_log)
+from viewpulse.sources.eventlog import (LOG_TABLE, append_log, event_key, keys_on_dates,
+                                        log_rows, read_log, replace_log)
 from viewpulse.sources.schemas import EVENT_LOG, SCHEMAS
 from viewpulse.sources.store import TableStore
 from viewpulse.sources.tables import load_table
@@ -162,16 +162,17 @@ def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions
     """Append the valid, not yet stored events of ``batch`` to the log once each;
     quarantine invalid ones once each.
 
-    Redelivered copies collapse to one row; ids already in the log or the
+    Redelivered copies collapse to one row; events already in the log or the
     quarantine (on the dates the batch touches) are skipped, so replaying a
-    batch after a stop adds nothing.
+    batch after a stop adds nothing. Events without an id are told apart by
+    what they hold.
     """
-    fresh = batch.dropDuplicates(["event_id"])
+    fresh = batch.withColumn("event_key", event_key(batch)).dropDuplicates(["event_key"])
     for table in (LOG_TABLE, "user_events_quarantine"):
-        seen = ids_on_dates(store, fresh, table)
+        seen = keys_on_dates(store, batch, table)
         if seen is not None:
-            fresh = fresh.join(seen, "event_id", "left_anti")
-    checked = checkpointed(validate_events(fresh, users, sessions, titles, raw=batch))
+            fresh = fresh.join(seen, "event_key", "left_anti")
+    checked = checkpointed(validate_events(fresh.drop("event_key"), users, sessions, titles, raw=batch))
     append_log(store, checked.where(F.col("rule").isNotNull()), "user_events_quarantine",
                extra=("rule",))
     append_log(store, checked.where(F.col("rule").isNull()).drop("rule"))
@@ -214,12 +215,15 @@ def subscription_upgrade_run(spark: SparkSession, root: str, store: TableStore |
     and Premium plans.
 
     Candidates, with their event and change ids, are frozen in a staged table
-    before any write, so a restart with the same ``run_id`` re-uses them; each
-    append skips rows already written and the users snapshot is idempotent.
+    before any write. A run that was stopped is taken up again by the next call
+    on the same store, which re-uses them; each append skips rows already
+    written and the users snapshot is idempotent.
     Returns the upgrade events of the run.
     """
     store = _store(spark, store, "subscription_upgrade_run")
-    run_id = run_id or uuid.uuid4().hex[:12]
+    unfinished = [r for r in store.names_below("upgrade_runs")
+                  if store.exists(f"upgrade_runs/{r}") and not store.exists(f"upgrade_runs_done/{r}")]
+    run_id = run_id or min(unfinished, default=uuid.uuid4().hex[:12])
     _import(store, spark, root, "users", "plan_history", LOG_TABLE)
     stage_name = f"upgrade_runs/{run_id}"
     if not store.exists(stage_name):
@@ -253,9 +257,32 @@ def subscription_upgrade_run(spark: SparkSession, root: str, store: TableStore |
 
     store.replace("users", lifecycle.apply_upgrades(_table(store, "users"),
                                                     stage.select("user_id")))
+    store.replace(f"upgrade_runs_done/{run_id}", stage.agg(F.count("*").alias("upgrades")))
     return events
 
 
+def backfill_plan_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Append changes recovered from upgrade events of users with no history, and
+    return them; a second run on the same store finds nothing to add."""
+    store = _store(spark, store, "backfill_plan_history")
+    _import(store, spark, root, "plan_history")
+    new = checkpointed(lifecycle.backfill_plan_history(load_table(spark, root, LOG_TABLE),
+                                                       _table(store, "plan_history")))
+    if not new.isEmpty():
+        store.append("plan_history", new)
+    return new
+
+
+def apply_upgrades(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Write the users table with current plan Premium where an upgrade event
+    exists, and return it; a second run changes nothing."""
+    store = _store(spark, store, "apply_upgrades")
+    _import(store, spark, root, "users")
+    upgraders = lifecycle.upgraded_users(load_table(spark, root, LOG_TABLE))
+    store.replace("users", lifecycle.apply_upgrades(_table(store, "users"), upgraders))
+    return _table(store, "users")
+
+
 def reconcile_subscriptions(spark: SparkSession, root: str,
                             store: TableStore | None = None) -> DataFrame:
     """Rebuild subscription state from the log: append backfilled plan changes
@@ -329,10 +356,9 @@ def export_dashboard_reports(spark: SparkSession, root: str,
     store = _store(spark, store, "export_dashboard_reports")
     rows = []
     for name, job in DASHBOARD_REPORTS.items():
-        report = job(spark, root).coalesce(1)
-        pq_path = store.replace(f"{name}_parquet", report)
+        pq_path = store.replace(f"{name}_parquet", job(spark, root).coalesce(1))
         csv_path = store.new_segment_path(f"{name}_csv")
-        report.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8") \
+        spark.read.parquet(pq_path).coalesce(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8") \
             .csv(csv_path)
         n_pq = spark.read.parquet(pq_path).count()
         n_csv = spark.read.option("header", True).csv(csv_path).count()

@@ -438,7 +438,8 @@ def session_length_bands(spark: SparkSession, root: str) -> DataFrame:
 def normalized_term(col: str = "search_query"):
     """Search text trimmed, inner white space collapsed to one space, lower-cased."""
     return F.lower(F.regexp_replace(
-        F.regexp_replace(F.col(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""), r"[\s\p{Z}]+", " "))
+        F.regexp_replace(F.col(col), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""),
+        r"\p{IsWhite_Space}+", " "))
 
 
 def search_to_play(spark: SparkSession, root: str) -> DataFrame:

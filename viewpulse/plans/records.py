@@ -133,18 +133,6 @@ def record_plan_changes(spark: SparkSession, root: str) -> DataFrame:
                                          _t(spark, root, "plan_history"))
 
 
-def backfill_plan_history(spark: SparkSession, root: str) -> DataFrame:
-    """Changes recovered from upgrade events of users with no history."""
-    return lifecycle.backfill_plan_history(_t(spark, root, "user_events"),
-                                           _t(spark, root, "plan_history"))
-
-
-def apply_upgrades(spark: SparkSession, root: str) -> DataFrame:
-    """Users with current plan set to Premium where an upgrade event exists."""
-    return lifecycle.apply_upgrades(
-        _t(spark, root, "users"), lifecycle.upgraded_users(_t(spark, root, "user_events")))
-
-
 def missing_app_opens(spark: SparkSession, root: str) -> DataFrame:
     """The app_open event each session lacks (new rows only, not written)."""
     return lifecycle.missing_app_opens(_t(spark, root, "sessions"),

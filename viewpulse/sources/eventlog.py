@@ -9,7 +9,7 @@ one contiguous, sorted slice and no single day has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,18 +57,25 @@ def log_rows(df: DataFrame) -> DataFrame:
     return df.select(*LOG_COLUMNS)
 
 
-def ids_on_dates(store: TableStore, batch: DataFrame, table: str = LOG_TABLE) -> DataFrame | None:
-    """Event ids already stored on the event dates ``batch`` touches.
+def event_key(df: DataFrame) -> Column:
+    """What identifies an event: its id, or what the row holds where the id is null."""
+    row = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in STORED_COLUMNS))
+    return F.coalesce(F.col("event_id").cast("string"), F.concat(F.lit("row "), row.cast("string")))
+
+
+def keys_on_dates(store: TableStore, batch: DataFrame, table: str = LOG_TABLE) -> DataFrame | None:
+    """Keys of the events already stored on the event dates ``batch`` touches.
 
     Copies of an event share its event_time, so a repeat can only sit in the
-    same date partition; the distinct dates of a batch are few, and filtering
-    on them prunes every other partition from the scan.
+    same date partition (the null one for events without a time); the distinct
+    dates of a batch are few, and filtering on them prunes every other
+    partition from the scan.
     """
     if not store.exists(table):
         return None
-    dates = [r[0] for r in batch.select(F.to_date("event_time").alias("d")).distinct().collect()
-             if r[0] is not None]
-    if not dates:
-        return None
-    return read_log(store, table, with_date=True).where(
-        F.col("event_date").isin(dates)).select("event_id")
+    dates = [r[0] for r in batch.select(F.to_date("event_time").alias("d")).distinct().collect()]
+    day = F.col("event_date")
+    on_dates = day.isin([d for d in dates if d is not None])
+    stored = read_log(store, table, with_date=True)
+    stored = stored.where(on_dates | day.isNull() if None in dates else on_dates)
+    return stored.select(event_key(stored).alias("event_key"))

@@ -74,6 +74,10 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def names_below(self, name: str) -> list[str]:
+        """Names of the tables kept below ``name``."""
+        return self._children(self.table_dir(name))
+
     def segments(self, name: str) -> list[Segment]:
         """Committed segments of ``name`` in write order."""
         out = []

@@ -29,7 +29,7 @@ from viewpulse.functions.columns import micros_of
 from viewpulse.operators.funnel import VIEWING_STEPS
 from viewpulse.operators.numbering import high_water_mark, number_rows
 from viewpulse.plans.jobs import ingest_batch
-from viewpulse.sources.eventlog import append_log, compact_log, ids_on_dates, read_log
+from viewpulse.sources.eventlog import append_log, compact_log, event_key, keys_on_dates, read_log
 from viewpulse.sources.schemas import PLAN_HISTORY, USER_EVENTS
 from viewpulse.sources.store import TableStore
 from viewpulse.sources.tables import load_table
@@ -91,12 +91,12 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 
 def dedup_append(store: TableStore, batch: DataFrame, table: str) -> None:
-    """Append the batch's events whose id the table does not hold yet."""
-    fresh = batch.dropDuplicates(["event_id"])
-    seen = ids_on_dates(store, fresh, table)
+    """Append the batch's events that the table does not hold yet."""
+    fresh = batch.withColumn("event_key", event_key(batch)).dropDuplicates(["event_key"])
+    seen = keys_on_dates(store, batch, table)
     if seen is not None:
-        fresh = fresh.join(seen, "event_id", "left_anti")
-    append_log(store, fresh, table)
+        fresh = fresh.join(seen, "event_key", "left_anti")
+    append_log(store, fresh.drop("event_key"), table)
 
 
 def run_activity_stream(spark: SparkSession, landing: str, store: TableStore,
