@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.session import checkpointed
@@ -42,21 +42,22 @@ def components(edges: DataFrame) -> DataFrame:
     repeated edges and loops do no harm.
     """
     a, b = edges.columns
-    state, mark = _marked(edges.where(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
-    before = None
-    while mark["n"] and mark != before:
-        before = mark
-        state, mark = _marked(_small_star(_large_star(state)))
+    state = checkpointed(edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    while _unfinished(state):
+        state = checkpointed(_small_star(_large_star(state)).distinct())
     return state.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _marked(edges: DataFrame) -> tuple[DataFrame, dict]:
-    """Distinct edges, written once, and marks that tell whether they have changed."""
-    marks = Observation()
-    written = checkpointed(edges.distinct().observe(
-        marks, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")))
-    return written, marks.get
+def _unfinished(edges: DataFrame) -> int:
+    """Nodes tied to several smaller ones, or to one that is tied to a smaller one itself.
+
+    Without any, the edges are stars around each component's smallest node.
+    """
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("tied"), F.lit(0).alias("centre")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("tied").alias("tied"), F.max("centre").alias("centre")) \
+        .where("tied + centre > 1 and tied > 0").count()
 
 
 def linked_groups(members: DataFrame, similar: Callable[[DataFrame], DataFrame],
