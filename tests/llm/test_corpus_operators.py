@@ -146,6 +146,38 @@ def test_repeated_lines_go_but_one(spark):
     assert got == sorted([(1, f"{a}\n{b}"), (2, f"short line\n{c}"), (3, "short line"), (4, ""), (4, ""), (5, None), (6, "")], key=str)
 
 
+def kept_lines(spark, rows: list[tuple]) -> list[str]:
+    """The lines left of ``rows`` (doc_id, text)."""
+    left = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return [line for r in left for line in r["text"].split("\n") if line]
+
+
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(row[-1] + 1, before[j] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_lines_with_changed_words_are_found(spark):
+    """Lines of 8 to 50 words with up to 15% of their words replaced, against plain edit distances."""
+    draw, pairs = random.Random(11), []
+    for k in range(240):
+        words = draw.choices(VOCABULARY, k=8 + k % 43)
+        other = list(words)
+        for i in draw.sample(range(len(words)), draw.randint(1, max(1, len(words) * 15 // 100))):
+            other[i] = draw.choice(VOCABULARY)
+        pairs.append((" ".join(words), " ".join(other)))
+    similar = [distance(a, b) <= 0.15 * max(len(a), len(b)) for a, b in pairs]
+    left = set(kept_lines(spark, [(2 * k + j, line) for k, pair in enumerate(pairs) for j, line in enumerate(pair)]))
+    found = [b not in left for a, b in pairs if a != b]
+    similar = [s for s, (a, b) in zip(similar, pairs) if a != b]
+    assert not any(f and not s for f, s in zip(found, similar))
+    assert sum(found) >= 0.98 * sum(similar) > 100, f"{sum(found)} of {sum(similar)}"
+
+
 def test_near_copies_match_brute_force(docs, texts):
     bags = {}
     for i, text, *_ in texts:
