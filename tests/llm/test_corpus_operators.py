@@ -288,6 +288,14 @@ def test_licence_notices(spark):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Apache-2.0"], 6: []}
 
 
+def test_frequent_licence_notices(spark):
+    notice = "Licensed under CC BY 4.0."
+    model = licences.train([p.encode() for _ in range(300) for p in (sentence(20), notice)])
+    rows = [(1, f"{sentence(20)}\n{notice}"), (2, sentence(50))]
+    got = {r["doc_id"]: r["licences"] for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert got == {1: ["CC-BY"], 2: []}
+
+
 def test_empty_tables(spark, tmp_path):
     none = empty(spark)
     none.write.parquet(str(tmp_path / "d"))

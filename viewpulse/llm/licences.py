@@ -2,9 +2,10 @@
 
 A paragraph (a line) is described by its word n-grams of one to three words. A
 logistic regression over the families, and a class for all other text, is
-trained on pieces of the templates below and on paragraphs of the corpus. Only
-n-grams from the templates with a word that is rare in the corpus have weights,
-so paragraphs without such words are other text at once. A prediction stands
+trained on pieces of the templates below and on paragraphs of the corpus that
+match no template. Only n-grams from the templates with more than function words
+have weights, so paragraphs without such words are other text at once. How often
+a notice occurs in the corpus has no influence on that. A prediction stands
 if it is surer than nearly all corpus paragraphs kept for calibration, and if
 the paragraph shares enough three-word runs with a template of the family;
 else the paragraph is ``unknown``. At most ``MAX_BACKGROUND`` corpus documents,
@@ -15,7 +16,6 @@ Null and empty texts have no notices. Each row is scanned by itself.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,6 +69,10 @@ TEMPLATES = {
         "To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 
+#: Words of the templates that say nothing about licences.
+FUNCTION_WORDS = frozenset(
+    b"all and any are as at by can do for from has in is it may not of or that the this to under who with without you".split())
+
 # ASCII capitals to small letters, other ASCII signs than digits to spaces.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or 48 <= c <= 57 or c > 127 else 10 if c == 10 else 32
                for c in range(256))
@@ -82,9 +86,18 @@ def ngrams(words: list[bytes], lengths: tuple[int, ...] = (1, 2, 3)) -> set[byte
     return {b" ".join(words[i:i + n]) for n in lengths for i in range(len(words) - n + 1)}
 
 
+TEMPLATE_RUNS = {f: [ngrams(words_of(t.encode()), (3,)) for t in texts] for f, texts in TEMPLATES.items()}
+
+
+def template_overlap(words: list[bytes], *families: str) -> float:
+    """The largest share of three-word runs in common with a template of the families."""
+    runs = ngrams(words, (3,))
+    return max(len(runs & own) / max(1, min(len(runs), len(own))) for f in families for own in TEMPLATE_RUNS[f])
+
+
 @dataclass
 class Classifier:
-    """Feature numbers by n-gram, rare words that any notice has, weights, and the certainty asked for."""
+    """Feature numbers by n-gram, words of which any notice has some, weights, and the certainty asked for."""
 
     features: dict[bytes, int]
     cues: frozenset[bytes]
@@ -106,9 +119,8 @@ class Classifier:
         best = int(p.argmax())
         if best == len(TEMPLATES):
             return None
-        family, runs = list(TEMPLATES)[best], ngrams(words, (3,))
-        overlap = max(len(runs & own) / max(1, min(len(runs), len(own))) for own in
-                      (ngrams(words_of(t.encode()), (3,)) for t in TEMPLATES[family]))
+        family = list(TEMPLATES)[best]
+        overlap = template_overlap(words, family)
         sure = p[best] >= self.certainty and overlap >= MIN_OVERLAP
         return family if sure else UNKNOWN, float(p[best]), overlap
 
@@ -116,12 +128,10 @@ class Classifier:
 def train(background: list[bytes], seed: int = 7) -> Classifier:
     """Fit the classifier to pieces of the templates and to ``background`` paragraphs."""
     rng, families = np.random.default_rng(seed), list(TEMPLATES)
-    corpus = [words_of(p) for p in background]
-    seen = Counter(w for words in corpus for w in set(words))
+    # Notices in the corpus are no examples of other text.
+    corpus = [words for words in map(words_of, background) if template_overlap(words, *families) < MIN_OVERLAP]
     notices = {f: [words_of(t.encode()) for t in texts] for f, texts in TEMPLATES.items()}
-    common = max(2, len(corpus) // 200)
-    cues = frozenset(w for texts in notices.values() for t in texts for w in t
-                     if seen[w] <= common and len(w) > 1)
+    cues = frozenset(w for texts in notices.values() for t in texts for w in t if len(w) > 1) - FUNCTION_WORDS
     grams = sorted({g for texts in notices.values() for t in texts for g in ngrams(t) if not cues.isdisjoint(g.split())})
     model = Classifier({g: i for i, g in enumerate(grams)}, cues, np.zeros((len(grams) + 1, len(families) + 1)))
 
@@ -186,6 +196,6 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents", "doc_id", "text")
     share = min(1.0, MAX_BACKGROUND / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).where("text is not null")
-    paragraphs = sample.select("doc_id", F.explode(F.slice(F.split("text", "\n"), 1, 20)).alias("p")) \
+    paragraphs = sample.select("doc_id", F.explode(F.split("text", "\n")).alias("p")) \
         .orderBy(F.xxhash64("doc_id", "p")).limit(10 * MAX_BACKGROUND).collect()
     return scan(docs, train([r["p"].encode() for r in paragraphs]))
