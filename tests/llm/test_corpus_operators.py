@@ -206,6 +206,19 @@ def test_near_copies_match_brute_force(docs, texts):
         sorted(str(sorted(set(v))) for v in want.values() if None not in v)
 
 
+def test_near_copies_with_null_and_repeated_ids(spark, tmp_path):
+    texts = [sentence(60) for _ in range(9)]
+    near = texts[6].rsplit(" ", 1)[0]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (1, texts[3]), (2, texts[4]), (None, texts[4]),
+            (1, texts[5]), (3, texts[5]), (5, texts[6]), (None, near), (None, None), (1, None), (7, texts[7]), (None, texts[8])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.one_of_each(spark, docs, "").where("text is not null").collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    classes = Counter(r["class_id"] for r in near_copies.near_copies(spark, str(tmp_path)).collect())
+    assert sorted(classes.values()) == [1] * 7 + [2] * 4 and {1, 2, 5, 7} <= set(classes)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(30) if i % 10 != 9] + [(100, i) for i in range(101, 140)] + [(7, 7), (3, 2)]
     got = {r["node"]: r["root"] for r in components.components(spark.createDataFrame(edges, "x long, y long")).collect()}

@@ -19,7 +19,8 @@ another group than others of its bucket is compared with further leaders, and
 in the end with every text of the other groups there.
 
 Null texts are alone in their class. Texts without words are copies of each
-other. Repeated rows share a class.
+other. Rows that repeat a text share a class. A doc_id may be null or repeat: it
+orders the texts of a class and names it, but never ties texts together.
 """
 
 from __future__ import annotations
@@ -142,19 +143,18 @@ def _overlap(ids_a: bytes, counts_a: bytes, ids_b: bytes, counts_b: bytes) -> fl
     return shared / total if total else 1.0
 
 
-def near_copy_classes(docs: DataFrame) -> DataFrame:
-    """row_no, doc_id and class_id of each row of ``docs`` (doc_id, text, and row_no if it has one).
+def _rooted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` (doc_id, text_key, node), and the ``root`` of each text's class (text_key, doc_id, root).
 
-    The class id is the smallest doc_id in a class. Null texts get the class
-    null, which stands for one document each.
+    Null texts have no text_key, and their node is their root.
     """
-    keyed = docs.where("text is not null").select(
+    keyed = docs.select(
         F.col("doc_id").cast("long"), F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_key"),
         F.col("text").cast("string"))
     rows = checkpointed(keyed.mapInArrow(_bands, "doc_id long, text_key binary, size long, bands array<long>")
                         .withColumn("node", F.monotonically_increasing_id()))
     # Exact copies are one node, which the first of them stands for.
-    nodes = checkpointed(rows.groupBy("text_key").agg(
+    nodes = checkpointed(rows.where("text_key is not null").groupBy("text_key").agg(
         F.min_by(F.struct("node", "size", "bands"), "node").alias("n"), F.min("doc_id").alias("doc_id"))
         .select("text_key", "doc_id", "n.*"))
     members = nodes.select("node", F.col("size").alias("trait"), F.explode("bands").alias("bucket"))
@@ -166,28 +166,48 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     # Sizes that differ more than this can't overlap enough.
     roots = linked_groups(members, lambda pairs: _overlaps(pairs, texts),
                           close=lambda m, n: F.least(m, n) >= SIMILAR * F.greatest(m, n))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    classes = rooted.join(least, "root").select("text_key", "class_id")
-    return rows.select("doc_id", "text_key").join(classes, "text_key")
+    return rows.select("doc_id", "text_key", "node"), nodes.join(roots, "node", "left").select(
+        "text_key", "doc_id", F.coalesce("root", "node").alias("root"))
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key and class_id of each row of ``docs`` (doc_id, text).
+
+    A class is named by its smallest doc_id. If that is null or names another
+    class already, the name is a number below all doc_ids.
+    """
+    rows, rooted = _rooted(docs)
+    alone = rows.where("text_key is null").withColumnRenamed("node", "root")
+    least = checkpointed(rooted.unionByName(alone).groupBy("root").agg(F.min("doc_id").alias("least")))
+    owners = least.where("least is not null").groupBy("least").agg(F.min("root").alias("owner"))
+    below = min(0, rows.agg(F.min("doc_id")).first()[0] or 0) - 1
+    names = least.join(owners, "least", "left").select("root", F.when(F.col("root") == F.col("owner"), F.col("least"))
+                                                       .otherwise(F.lit(below) - F.col("root")).alias("class_id"))
+    classes = rooted.join(names, "root").select("text_key", "class_id")
+    return rows.select("doc_id", "text_key").join(classes, "text_key").unionByName(
+        alone.join(names, "root").select("doc_id", "text_key", "class_id"))
+
+
+def near_copy_classes(docs: DataFrame) -> DataFrame:
+    """doc_id, text_key and class_id of each row of ``docs`` (doc_id, text) that has a text."""
+    return _classes(docs).where("text_key is not null")
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to, named by its smallest doc_id."""
-    docs = read(spark, root, "documents", "doc_id", "text")
-    alone = docs.where("text is null").select("doc_id", F.col("doc_id").alias("class_id"))
-    return near_copy_classes(docs).select("doc_id", "class_id").unionByName(alone)
+    return _classes(read(spark, root, "documents", "doc_id", "text")).select("doc_id", "class_id")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with one document of each class of near copies: its smallest doc_id.
 
-    Rows with a null text stay. Of rows that repeat the doc_id, one stays.
+    Rows with a null text stay. A null doc_id comes last. Of rows that repeat the
+    doc_id and text, one stays.
     """
-    classes = near_copy_classes(docs).where("doc_id = class_id or doc_id is null").groupBy("class_id").agg(
-        F.min("text_key").alias("text_key"))
+    _, rooted = _rooted(docs.where("text is not null"))
+    kept = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("k"))
     key, own = unused_name(docs, "text_key"), unused_name(docs, "own_id")
     keyed = docs.withColumn(key, F.unhex(F.md5(F.col("text").cast("binary"))))
-    kept = keyed.join(classes.select(F.col("class_id").alias(own), F.col("text_key").alias(f"{key}_")),
+    kept = keyed.join(kept.select(F.col("k.doc_id").alias(own), F.col("k.text_key").alias(f"{key}_")),
                       (F.col(key) == F.col(f"{key}_")) & F.col("doc_id").cast("long").eqNullSafe(F.col(own)))
     return kept.dropDuplicates([own, key]).select(*docs.columns).unionByName(docs.where("text is null"))
