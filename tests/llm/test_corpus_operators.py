@@ -178,6 +178,11 @@ def test_lines_with_changed_words_are_found(spark):
     assert sum(found) >= 0.98 * sum(similar) > 100, f"{sum(found)} of {sum(similar)}"
 
 
+def test_lines_with_other_numbers_stay(spark):
+    rows = ["Jan 3.1 Feb 5.4 Mar 9.9 Apr 12.0 May 17.2", "Jan 8.7 Feb 11.3 Mar 14.6 Apr 20.8 May 25.5"]
+    assert sorted(kept_lines(spark, list(enumerate(rows)))) == sorted(rows)
+
+
 def test_near_copies_match_brute_force(docs, texts):
     bags = {}
     for i, text, *_ in texts:
