@@ -183,6 +183,12 @@ def test_lines_with_other_numbers_stay(spark):
     assert sorted(kept_lines(spark, list(enumerate(rows)))) == sorted(rows)
 
 
+def test_equal_rows_keep_their_lines_once(spark):
+    line, other = sentence(12), sentence(15)
+    assert kept_lines(spark, [(1, line), (1, line), (None, other), (None, other)]) in (
+        [line, other], [other, line])
+
+
 def test_near_copies_match_brute_force(docs, texts):
     bags = {}
     for i, text, *_ in texts:
