@@ -143,7 +143,7 @@ def test_repeated_lines_go_but_one(spark):
             (4, a), (4, a), (5, None), (6, "")]
     got = sorted(((r["doc_id"], r["text"]) for r in lines.without_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
-    assert got == sorted([(1, f"{a}\n{b}"), (2, f"short line\n{c}"), (3, "short line"), (4, ""), (4, ""), (5, None), (6, "")], key=str)
+    assert got == sorted([(1, f"{a}\n{b}"), (2, f"short line\n{c}"), (3, ""), (4, ""), (4, ""), (5, None), (6, "")], key=str)
 
 
 def kept_lines(spark, rows: list[tuple]) -> list[str]:
@@ -179,14 +179,19 @@ def test_lines_with_changed_words_are_found(spark):
 
 
 def test_lines_with_other_numbers_stay(spark):
-    rows = ["Jan 3.1 Feb 5.4 Mar 9.9 Apr 12.0 May 17.2", "Jan 8.7 Feb 11.3 Mar 14.6 Apr 20.8 May 25.5"]
+    rows = ["Jan 3.1 Feb 5.4 Mar 9.9 Apr 12.0 May 17.2", "Jan 8.7 Feb 11.3 Mar 14.6 Apr 20.8 May 25.5", "gain -5", "gain 5"]
     assert sorted(kept_lines(spark, list(enumerate(rows)))) == sorted(rows)
 
 
 def test_equal_rows_keep_their_lines_once(spark):
-    line, other = sentence(12), sentence(15)
-    assert kept_lines(spark, [(1, line), (1, line), (None, other), (None, other)]) in (
-        [line, other], [other, line])
+    line = sentence(12)
+    assert kept_lines(spark, [(1, line), (1, line), (None, "one more"), (None, "one more")]) in (
+        [line, "one more"], ["one more", line])
+
+
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "All rights reserved.\n\n***"), (2, "all rights  reserved\n\n***"), (3, "All lefts reserved.")]
+    assert sorted(kept_lines(spark, rows)) == ["***", "All lefts reserved.", "All rights reserved."]
 
 
 def test_near_copies_match_brute_force(docs, texts):
