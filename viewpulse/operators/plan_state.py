@@ -1,6 +1,6 @@
 """Subscription plan at a moment, rebuilt from the change log.
 
-Within a user, changes are ordered by ``(change_time, plan_change_id)``. The plan
+Within a user, changes are ordered by ``CHANGE_ORDER``, as ids can repeat. The plan
 at time t is the ``to_plan`` of the last change at or before t; before the first
 change it is that change's ``from_plan``; a user with no changes has
 ``users.current_plan``.
@@ -22,9 +22,12 @@ from pyspark.sql.window import Window
 from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted, shuffled_on
 
 
+CHANGE_ORDER = ["change_time", "plan_change_id", "to_plan", "from_plan"]
+
+
 def plan_intervals(history: DataFrame) -> DataFrame:
     """One row per change: ``plan = to_plan`` valid from its time to the next change's."""
-    w = Window.partitionBy("user_id").orderBy("change_time", "plan_change_id")
+    w = Window.partitionBy("user_id").orderBy(*CHANGE_ORDER)
     return history.select(
         "user_id", "plan_change_id",
         F.col("to_plan").alias("plan"),
@@ -40,7 +43,7 @@ def full_plan_intervals(history: DataFrame, users: DataFrame) -> DataFrame:
     """
     changes = plan_intervals(history).select("user_id", "plan", "valid_from", "valid_to")
     before_first = history.groupBy("user_id").agg(
-        F.min_by("from_plan", F.struct("change_time", "plan_change_id")).alias("plan"),
+        F.min_by("from_plan", F.struct(*CHANGE_ORDER)).alias("plan"),
         F.min("change_time").alias("valid_to"),
     ).select("user_id", "plan", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "valid_to")
     no_history = users.join(history.select("user_id"), "user_id", "left_anti").select(

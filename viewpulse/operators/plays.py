@@ -53,6 +53,12 @@ def plays(events: DataFrame, keys=("session_id", "content_id"),
     return agg.where("_has_start").select(*out)
 
 
+def ads_by_play(events: DataFrame) -> DataFrame:
+    """Distinct ad_start events per (session_id, content_id), as ``ads``."""
+    return (events.where((F.col("event_type") == "ad_start") & F.col("content_id").isNotNull())
+            .groupBy("session_id", "content_id").agg(F.count_distinct("event_id").alias("ads")))
+
+
 def play_viewers(events: DataFrame) -> DataFrame:
     """Distinct ``(content_id, user_id)`` over play starts of non-null titles."""
     return (events.where((F.col("event_type") == PLAY_START) & F.col("content_id").isNotNull())

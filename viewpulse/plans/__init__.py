@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from viewpulse.plans import approx, catalog, checks, jobs, metrics, models, records
+from viewpulse.plans import approx, catalog, checks, jobs, journeys, loading, metrics, models, records
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -47,6 +47,14 @@ JOBS = {
     "ad_frequency": metrics.ad_frequency,
     "session_length_bands": metrics.session_length_bands,
     "search_to_play": metrics.search_to_play,
+    # journeys between actions, titles and plans
+    "journey_transitions": journeys.journey_transitions,
+    "upgrade_attribution": journeys.upgrade_attribution,
+    "title_retention": journeys.title_retention,
+    "also_watched": journeys.also_watched,
+    "time_to_upgrade": journeys.time_to_upgrade,
+    "plan_downgrades_share": journeys.plan_downgrades_share,
+    "ad_load_return": journeys.ad_load_return,
     # quality checks and profiles
     "check_not_null": checks.check_not_null,
     "check_types": checks.check_types,
@@ -91,7 +99,10 @@ JOBS = {
     "record_plan_changes": records.record_plan_changes,
     "backfill_plan_history": jobs.backfill_plan_history,
     "apply_upgrades": jobs.apply_upgrades,
-    # jobs that write to a table store
+    # jobs that write tables
+    "create_and_load_tables": loading.create_and_load_tables,
+    "build_play_facts": loading.build_play_facts,
+    "standardize_values": loading.standardize_values,
     "load_titles": jobs.load_titles,
     "load_users": jobs.load_users,
     "load_sessions": jobs.load_sessions,

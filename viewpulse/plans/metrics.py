@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from viewpulse.functions.columns import band, safe_ratio, week_start
 from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
-from viewpulse.operators.plays import PLAY_START, play_summary, play_viewers, plays
+from viewpulse.operators.plays import PLAY_START, ads_by_play, play_summary, play_viewers, plays
 from viewpulse.operators.relational import broadcast_if_small, one_row
 from viewpulse.operators.sampling import step_latency as latency_by_pair
 from viewpulse.sources.tables import distinct_events, load_table
@@ -73,18 +73,11 @@ def _free_plays(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return with_plan_at(p, "play_time", history, users, hot_from=starts), events
 
 
-def _ad_pairs(events: DataFrame) -> DataFrame:
-    """Per (session, title): number of distinct ad_start events."""
-    return (events.where((F.col("event_type") == "ad_start") & F.col("content_id").isNotNull())
-            .groupBy("session_id", "content_id")
-            .agg(F.count_distinct("event_id").alias("ads")))
-
-
 def ad_exposure_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of Free-plan plays (plan at play time) that showed at least one ad."""
     tagged, events = _free_plays(spark, root)
     free = tagged.where(F.col("plan") == "Free")
-    j = free.join(_ad_pairs(events), ["session_id", "content_id"], "left")
+    j = free.join(ads_by_play(events), ["session_id", "content_id"], "left")
     return j.agg(F.count(F.lit(1)).alias("free_plays"),
                  F.count_if(F.col("ads") > 0).alias("free_plays_with_ad")).select(
         "free_plays", "free_plays_with_ad",
@@ -226,7 +219,7 @@ def monetization(spark: SparkSession, root: str) -> DataFrame:
     first-time upgraders."""
     tagged, events = _free_plays(spark, root)
     free = tagged.where(F.col("plan") == "Free").join(
-        _ad_pairs(events), ["session_id", "content_id"], "left")
+        ads_by_play(events), ["session_id", "content_id"], "left")
     play_days = free.groupBy(F.to_date("play_time").alias("day")).agg(
         F.count(F.lit(1)).alias("free_plays"),
         F.coalesce(F.sum("ads"), F.lit(0)).alias("ad_starts"))
@@ -390,7 +383,7 @@ def ad_frequency(spark: SparkSession, root: str) -> DataFrame:
     tagged, events = _free_plays(spark, root)
     sessions = _t(spark, root, "sessions").select("session_id", "device_type")
     free = (tagged.where(F.col("plan") == "Free")
-            .join(_ad_pairs(events), ["session_id", "content_id"], "left")
+            .join(ads_by_play(events), ["session_id", "content_id"], "left")
             .join(sessions, "session_id", "left")
             .withColumn("ads", F.coalesce("ads", F.lit(0))))
     g = free.groupBy("device_type").agg(
