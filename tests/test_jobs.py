@@ -8,60 +8,31 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark, sf_dir
 from viewpulse.plans import checks, jobs, metrics
-from viewpulse.sources.eventlog import read_log
-from viewpulse.sources.store import TableStore
+from viewpulse.operators.numbering import high_water_mark
+from viewpulse.session import checkpointed
+from viewpulse.sources.eventlog import append_log, read_log
+from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import load_table
 
 ROOT = "sf0.001"
 
 
 @pytest.fixture()
-def store(spark):
-    return TableStore.fresh(spark, "tests")
+def warehouse(spark):
+    return Warehouse.fresh(spark, "tests")
 
 
-def test_store_replace_and_append(spark, store):
-    a = spark.createDataFrame([(1, "x")], "k long, v string")
-    b = spark.createDataFrame([(2, "y")], "k long, v string")
-    store.replace("t", a)
-    store.append("t", b)
-    assert sorted(r.k for r in store.read("t").collect()) == [1, 2]
-    store.replace("t", b)
-    assert [r.k for r in store.read("t").collect()] == [2]
-    assert len(store.segments("t")) == 3
-
-
-def test_store_compacts_segments(spark, store):
-    for k in range(5):
-        store.append("t", spark.createDataFrame([(k,)], "k long"))
-    assert len(store.current_paths("t")) == 5
-    assert store.compact("t", max_segments=8) is None
-    store.compact("t", max_segments=3)
-    assert len(store.current_paths("t")) == 1
-    assert sorted(r.k for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
-
-
-def test_log_segments_read_as_one_scan(spark, store):
-    from viewpulse.sources.eventlog import append_log
+def test_log_appends_read_as_one_scan(spark, warehouse):
     events = spark.read.parquet(f"{sf_dir(ROOT)}/user_events.parquet").dropDuplicates(["event_id"])
     a, b = events.randomSplit([0.5, 0.5], seed=7)
-    append_log(store, a)
-    append_log(store, b)
-    log = read_log(store)
+    append_log(warehouse, a)
+    append_log(warehouse, b)
+    log = read_log(warehouse)
     assert log.count() == events.count()
     plan = log._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
 
 
-def test_create_tables_and_conformed_append(spark, store):
-    from viewpulse.sources.store import append_rows, create_tables
-    create_tables(store, ["users"])
-    assert store.read("users").count() == 0
-    append_rows(store, "users", spark.createDataFrame([(7, "Free")], "user_id long, current_plan string"))
-    row = store.read("users").first()
-    assert (row.user_id, row.current_plan, row.is_active, row.region) == (7, "Free", True, None)
-
-
 def test_staged_copy_is_removed(spark):
     from viewpulse.session import staged
     df = spark.range(5)
@@ -73,76 +44,66 @@ def test_staged_copy_is_removed(spark):
     assert not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def test_store_ignores_uncommitted_segment(spark, store):
-    store.replace("t", spark.createDataFrame([(1,)], "k long"))
-    # A folder without a commit marker, as a job that died mid-write leaves it.
-    partial = store.new_segment_path("t", "append")
-    spark.createDataFrame([(9,)], "k long").write.parquet(partial)
-    fs, p = store._fs_path(f"{partial}/_SUCCESS")
-    fs.delete(p, False)
-    assert [r.k for r in store.read("t").collect()] == [1]
-
-
-def test_ingest_rerun_adds_nothing(spark, store):
+def test_ingest_rerun_adds_nothing(spark, warehouse):
     root = sf_dir(ROOT)
-    first = jobs.ingest_events(spark, root, store)
+    first = jobs.ingest_events(spark, root, warehouse)
     n = first.count()
-    again = jobs.ingest_events(spark, root, store)
+    again = jobs.ingest_events(spark, root, warehouse)
     assert again.count() == n
     assert again.select("event_id").distinct().count() == n
-    quarantined = read_log(store, "user_events_quarantine")
+    quarantined = read_log(warehouse, "user_events_quarantine")
     q_ids = quarantined.select("event_id").distinct().count()
     assert quarantined.count() == q_ids
     raw_ids = spark.read.parquet(f"{root}/user_events.parquet").select("event_id").distinct()
     assert n + q_ids == raw_ids.count()
 
 
-def test_ingest_quarantine_rules(spark, store):
+def test_ingest_quarantine_rules(spark, warehouse):
     root = sf_dir("odd")
-    jobs.ingest_events(spark, root, store)
-    q = spark.read.parquet(*store.current_paths("user_events_quarantine"))
+    jobs.ingest_events(spark, root, warehouse)
+    q = warehouse.read("user_events_quarantine")
     rules = {r.rule for r in q.select("rule").distinct().collect()}
     assert rules <= {"not_null", "too_long", "missing_user", "missing_session", "missing_title"}
     assert "missing_session" in rules and "missing_title" in rules
 
 
-def test_load_titles_quarantine_first_rule(spark, store):
+def test_load_titles_quarantine_first_rule(spark, warehouse):
     root = sf_dir("odd")
-    loaded = jobs.load_titles(spark, root, store)
-    q = store.read("titles_quarantine")
+    loaded = jobs.load_titles(spark, root, warehouse)
+    q = warehouse.read("titles_quarantine")
     raw = spark.read.parquet(f"{root}/titles.parquet")
     assert loaded.count() + q.count() == raw.count()
     too_long = q.where(F.col("rule") == "too_long")
     assert too_long.where(F.length("title") <= 200).where(F.length("genre") <= 50).count() == 0
-    assert store.read("titles_load_report").count() == 1
+    assert warehouse.read("titles_load_report").count() == 1
 
 
-def test_load_users_rerun_writes_same_table(spark, store):
+def test_load_users_rerun_writes_same_table(spark, warehouse):
     root = sf_dir("odd")
-    a = rows_of_spark(jobs.load_users(spark, root, store))
-    b = rows_of_spark(jobs.load_users(spark, root, store))
+    a = rows_of_spark(jobs.load_users(spark, root, warehouse))
+    b = rows_of_spark(jobs.load_users(spark, root, warehouse))
     assert a == b
 
 
-def test_derive_app_opens_second_run_adds_nothing(spark, store):
+def test_derive_app_opens_second_run_adds_nothing(spark, warehouse):
     root = sf_dir(ROOT)
-    new = jobs.derive_missing_app_opens(spark, root, store)
+    new = jobs.derive_missing_app_opens(spark, root, warehouse)
     ids = sorted(r.event_id for r in new.collect())
     raw_max = spark.read.parquet(f"{root}/user_events.parquet").agg(F.max("event_id")).first()[0]
     assert ids == list(range(raw_max + 1, raw_max + 1 + len(ids)))
-    assert jobs.derive_missing_app_opens(spark, root, store).count() == 0
+    assert jobs.derive_missing_app_opens(spark, root, warehouse).count() == 0
 
 
-def test_upgrade_run_restart_writes_nothing_twice(spark, store):
+def test_upgrade_run_restart_writes_nothing_twice(spark, warehouse):
     root = sf_dir("sf0.01")
-    first = rows_of_spark(jobs.subscription_upgrade_run(spark, root, store, run_id="r1"))
-    log_n = read_log(store).count()
-    hist_n = store.read("plan_history").count()
-    again = rows_of_spark(jobs.subscription_upgrade_run(spark, root, store, run_id="r1"))
+    first = rows_of_spark(jobs.subscription_upgrade_run(spark, root, warehouse, run_id="r1"))
+    log_n = read_log(warehouse).count()
+    hist_n = warehouse.read("plan_history").count()
+    again = rows_of_spark(jobs.subscription_upgrade_run(spark, root, warehouse, run_id="r1"))
     assert first == again
-    assert read_log(store).count() == log_n
-    assert store.read("plan_history").count() == hist_n
-    users = store.read("users")
+    assert read_log(warehouse).count() == log_n
+    assert warehouse.read("plan_history").count() == hist_n
+    users = warehouse.read("users")
     upgraded = {r[1] for r in first}
     plans = {r.user_id: r.current_plan for r in users.collect()}
     assert all(plans[u] == "Premium" for u in upgraded)
@@ -158,38 +119,37 @@ def test_upgrade_sample_nested(spark):
     assert five <= ten and len(five) < len(ten)
 
 
-def test_reconcile_second_run_changes_nothing(spark, store):
+def test_reconcile_second_run_changes_nothing(spark, warehouse):
     root = sf_dir("sf0.01")
-    a = rows_of_spark(jobs.reconcile_subscriptions(spark, root, store))
-    hist = store.read("plan_history").count()
-    b = rows_of_spark(jobs.reconcile_subscriptions(spark, root, store))
+    a = rows_of_spark(jobs.reconcile_subscriptions(spark, root, warehouse))
+    hist = warehouse.read("plan_history").count()
+    b = rows_of_spark(jobs.reconcile_subscriptions(spark, root, warehouse))
     assert a == b
-    assert store.read("plan_history").count() == hist
+    assert warehouse.read("plan_history").count() == hist
 
 
-def test_compact_on_own_output(spark, store):
+def test_compact_on_own_output(spark, warehouse):
     root = sf_dir(ROOT)
-    once = jobs.compact_event_log(spark, root, store)
-    other = TableStore.fresh(spark, "tests")
+    once = jobs.compact_event_log(spark, root, warehouse)
+    other = Warehouse.fresh(spark, "tests")
     twice = jobs.compact_event_log(spark, root, other, source=once)
     assert rows_of_spark(once) == rows_of_spark(twice)
-    days = [s for s in store._children(store.current_paths("user_events")[0])]
-    assert days and all(d.startswith("event_date=") for d in days)
+    assert all("/event_date=" in f for f in warehouse.read("user_events").inputFiles())
 
 
-def test_export_counts_match_reports(spark, store):
+def test_export_counts_match_reports(spark, warehouse):
     root = sf_dir(ROOT)
     out = {(r.report, r.format): r.row_count
-           for r in jobs.export_dashboard_reports(spark, root, store).collect()}
+           for r in jobs.export_dashboard_reports(spark, root, warehouse).collect()}
     for name, job in jobs.DASHBOARD_REPORTS.items():
         n = job(spark, root).count()
         assert out[(name, "parquet")] == n == out[(name, "csv")]
 
 
-def test_quality_audit_repeats_checks(spark, store):
+def test_quality_audit_repeats_checks(spark, warehouse):
     root = sf_dir("odd")
     report = {(r.check_name, r.table_name, r.rule): r.violations
-              for r in checks.data_quality_audit(spark, root, store).collect()}
+              for r in checks.data_quality_audit(spark, root, warehouse).collect()}
     for r in checks.check_not_null(spark, root).collect():
         assert report[("check_not_null", r.table_name, r.rule)] == r.violations
     for r in checks.audit_events(spark, root).collect():
@@ -197,7 +157,7 @@ def test_quality_audit_repeats_checks(spark, store):
     dup = checks.check_primary_key(spark, root).where("table_name = 'user_events'").count()
     assert report[("check_primary_key", "user_events", "event_id")] == dup
     with pytest.raises(checks.QualityViolation):
-        checks.data_quality_audit(spark, root, TableStore.fresh(spark, "tests"), strict=True)
+        checks.data_quality_audit(spark, root, Warehouse.fresh(spark, "tests"), strict=True)
 
 
 def test_metrics_ignore_redelivered_copies(spark):
@@ -208,17 +168,14 @@ def test_metrics_ignore_redelivered_copies(spark):
     assert funnel == sorted(funnel, reverse=True)
 
 
-def test_clustered_layout(spark, store):
-    import glob
-
+def test_clustered_layout(spark, warehouse):
     import pyarrow.parquet as pq
     root = sf_dir("sf0.01")
-    counts = jobs.write_clustered_tables(spark, root, store)
+    counts = jobs.write_clustered_tables(spark, root, warehouse)
     assert counts.where("table_name = 'sessions'").agg(F.sum("row_count")).first()[0] == \
         spark.read.parquet(f"{root}/sessions.parquet").count()
-    folder = store.current_paths("sessions")[0].replace("file:", "")
     ranges = []
-    for f in sorted(glob.glob(f"{folder}/*.parquet")):
+    for f in sorted(f.replace("file:", "").replace("///", "/") for f in warehouse.read("sessions").inputFiles()):
         t = pq.read_table(f, columns=["user_id", "session_start"]).to_pylist()
         keys = [(r["user_id"], r["session_start"]) for r in t]
         assert keys == sorted(keys), f
@@ -227,27 +184,11 @@ def test_clustered_layout(spark, store):
     ranges.sort()
     for a, b in zip(ranges, ranges[1:]):
         assert a[1] <= b[0]
-    log_dirs = store._children(store.current_paths("user_events")[0])
-    assert len(log_dirs) > 80 and all(d.startswith("event_date=") for d in log_dirs)
+    days = {f.split("/")[-2] for f in warehouse.read("user_events").inputFiles()}
+    assert len(days) > 80 and all(d.startswith("event_date=") for d in days)
 
 
-def test_log_compaction_keeps_rows_and_extra_columns(spark, store):
-    from viewpulse.sources.eventlog import append_log, compact_log
-    events = spark.read.parquet(f"{sf_dir(ROOT)}/user_events.parquet").dropDuplicates(["event_id"])
-    parts = events.randomSplit([1.0, 1.0, 1.0], seed=3)
-    for p in parts:
-        append_log(store, p.withColumn("rule", F.lit("missing_title")), "quarantine_like",
-                   extra=("rule",))
-    assert len(store.current_paths("quarantine_like")) == 3
-    compact_log(store, "quarantine_like", max_segments=2)
-    assert len(store.current_paths("quarantine_like")) == 1
-    after = store.read("quarantine_like")
-    assert after.count() == events.count()
-    assert after.where("rule = 'missing_title'").count() == events.count()
-    assert rows_of_spark(read_log(store, "quarantine_like")) == rows_of_spark(events)
-
-
-def test_events_without_id_or_time_are_quarantined_once(spark, store):
+def test_events_without_id_or_time_are_quarantined_once(spark, warehouse):
     """Made-up events: distinct ones without an id stay apart, and a rerun adds none."""
     root = sf_dir("sf0.001")
     users, sessions, titles = (load_table(spark, root, n) for n in ("users", "sessions", "titles"))
@@ -257,39 +198,54 @@ def test_events_without_id_or_time_are_quarantined_once(spark, store):
     no_time = some.withColumn("event_time", F.lit(None).cast("timestamp_ntz")).withColumn("event_id", F.col("event_id") + 10 ** 12)
     batch = no_id.unionByName(no_id).unionByName(no_time).select(some.columns)
     for _ in range(2):
-        jobs.ingest_batch(store, batch, users, sessions, titles)
-        assert store.read("user_events_quarantine").count() == no_id.distinct().count() + 30
+        jobs.ingest_batch(warehouse, batch, users, sessions, titles)
+        assert warehouse.read("user_events_quarantine").count() == no_id.distinct().count() + 30
 
 
 @pytest.mark.parametrize("stop_at", ["user_events", "plan_history", "users"])
-def test_stopped_upgrade_run_is_taken_up_again(spark, store, tmp_path, monkeypatch, stop_at):
-    root, clean = sf_dir("sf0.001"), TableStore(spark, str(tmp_path / "clean"))
-    jobs.subscription_upgrade_run(spark, root, clean, percent=50)
-    write = TableStore._write
-
-    def stop_after(self, df, path, partition_by=None):
-        done = write(self, df, path, partition_by)
-        if f"/{stop_at}/" in path and self.names_below("upgrade_runs"):
-            raise RuntimeError("stopped")
-        return done
-
-    monkeypatch.setattr(TableStore, "_write", stop_after)
-    with pytest.raises(RuntimeError, match="stopped"):
-        jobs.subscription_upgrade_run(spark, root, store, percent=50)
-    monkeypatch.undo()
-    jobs.subscription_upgrade_run(spark, root, store, percent=50)
-    for table in ("user_events", "plan_history", "users"):
-        columns = [c for c in clean.read(table).columns if c != "event_date"]
-        ours, theirs = (s.read(table).select(columns) for s in (store, clean))
+def test_stopped_upgrade_run_is_taken_up_again(spark, warehouse, monkeypatch, stop_at):
+    root, clean = sf_dir("sf0.001"), Warehouse.fresh(spark, "tests")
+    expected = jobs.subscription_upgrade_run(spark, root, clean, percent=50).count()
+
+    def stop_after(write):
+        def stopped(self, name, *args, **options):
+            write(self, name, *args, **options)
+            if name == stop_at and self.names("upgrade_run_"):
+                raise RuntimeError("stopped")
+        return stopped
+
+    with monkeypatch.context() as patch:
+        for method in ("append", "replace"):
+            patch.setattr(Warehouse, method, stop_after(getattr(Warehouse, method)))
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.subscription_upgrade_run(spark, root, warehouse, percent=50)
+    # Meanwhile another job adds an event with the next free id (made up for the test).
+    other = read_log(warehouse).limit(1).withColumn("event_id", F.lit(high_water_mark(read_log(warehouse), "event_id") + 1))
+    append_log(warehouse, checkpointed(other))
+    assert jobs.subscription_upgrade_run(spark, root, warehouse, percent=50).count() == expected
+    log = read_log(warehouse)
+    assert log.count() == read_log(clean).count() + 1
+    assert log.select("event_id").distinct().count() == read_log(clean).select("event_id").distinct().count() + 1
+    for table in ("plan_history", "users"):
+        ours, theirs = warehouse.read(table), clean.read(table)
         assert ours.exceptAll(theirs).isEmpty() and theirs.exceptAll(ours).isEmpty()
 
 
-def test_lifecycle_writes_are_stored_once(spark, store):
+def test_later_exports_replace_earlier_ones(spark, warehouse):
+    first = rows_of_spark(jobs.export_dashboard_reports(spark, sf_dir("odd"), warehouse))
+    again = rows_of_spark(jobs.export_dashboard_reports(spark, sf_dir(ROOT), warehouse))
+    assert len(warehouse.names()) == len(again) == len(first) == 8
+    for name, job in jobs.DASHBOARD_REPORTS.items():
+        for form in ("parquet", "csv"):
+            assert rows_of_spark(warehouse.read(f"{name}_{form}")) == rows_of_spark(job(spark, sf_dir(ROOT)))
+
+
+def test_lifecycle_writes_are_stored_once(spark, warehouse):
     root = sf_dir("sf0.01")
-    assert jobs.backfill_plan_history(spark, root, store).count() > 0
-    stored = store.read("plan_history").count()
-    assert jobs.backfill_plan_history(spark, root, store).count() == 0
-    assert store.read("plan_history").count() == stored
-    first = jobs.apply_upgrades(spark, root, store).collect()
-    assert sorted(first) == sorted(jobs.apply_upgrades(spark, root, store).collect())
-    assert store.read("users").where("current_plan = 'Premium'").count() == sum(r["current_plan"] == "Premium" for r in first)
+    assert jobs.backfill_plan_history(spark, root, warehouse).count() > 0
+    stored = warehouse.read("plan_history").count()
+    assert jobs.backfill_plan_history(spark, root, warehouse).count() == 0
+    assert warehouse.read("plan_history").count() == stored
+    first = jobs.apply_upgrades(spark, root, warehouse).collect()
+    assert sorted(first) == sorted(jobs.apply_upgrades(spark, root, warehouse).collect())
+    assert warehouse.read("users").where("current_plan = 'Premium'").count() == sum(r["current_plan"] == "Premium" for r in first)

@@ -14,7 +14,7 @@ from viewpulse.operators import quality
 from viewpulse.operators.relational import (by_frequency, content_profile, distribution,
                                             preview, row_count, union_all)
 from viewpulse.sources.schemas import CORE_TABLES, SCHEMAS
-from viewpulse.sources.store import TableStore
+from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import distinct_events, load_table
 
 
@@ -80,17 +80,17 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
-def data_quality_audit(spark: SparkSession, root: str, store: TableStore | None = None,
+def data_quality_audit(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                        strict: bool = False) -> DataFrame:
-    """Run every check over the five tables, write the report as a new snapshot
-    of ``quality_report`` and return it as read back.
+    """Run every check over the five tables, write the report as the new version
+    of table ``quality_report`` and return it as read back.
 
     In strict mode the job fails after writing when any count is above zero.
     """
-    store = store if store is not None else TableStore.fresh(spark, "data_quality_audit")
+    warehouse = warehouse if warehouse is not None else Warehouse.fresh(spark, "data_quality_audit")
     report = quality_report(_core(spark, root))
-    path = store.replace("quality_report", report.coalesce(1))
-    written = spark.read.parquet(path)
+    warehouse.replace("quality_report", report.coalesce(1))
+    written = warehouse.read("quality_report")
     if strict:
         bad = written.where(F.col("violations") > 0).limit(1).collect()
         if bad:

@@ -2,11 +2,11 @@
 subscription upgrade run, reconciliation, compaction, clustered layouts and
 dashboard exports.
 
-Every job writes into a ``TableStore`` (a fresh run folder under the shared
-folder unless one is given) and returns what it wrote, read back. Appends
-filter out rows the target already holds and replacements write a new
-snapshot, so a rerun, or a restart after a failure at any step, leaves the
-tables as a single clean run would.
+Every job writes Spark tables into a ``Warehouse`` (one of its own below the shared
+folder unless it is given) and returns what it wrote, read back. Appends filter
+out rows the table already holds and replacements switch to a complete new
+version, so a rerun, or a restart after a failure at any step, leaves the tables
+as a single clean run would.
 """
 
 from __future__ import annotations
@@ -26,43 +26,43 @@ from viewpulse.session import checkpointed
 from viewpulse.sources.eventlog import (LOG_TABLE, append_log, event_key, keys_on_dates,
                                         log_rows, read_log, replace_log)
 from viewpulse.sources.schemas import EVENT_LOG, SCHEMAS
-from viewpulse.sources.store import TableStore
+from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import load_table
 
 
-def _store(spark: SparkSession, store: TableStore | None, job: str) -> TableStore:
-    return store if store is not None else TableStore.fresh(spark, job)
+def _warehouse(spark: SparkSession, warehouse: Warehouse | None, job: str) -> Warehouse:
+    return warehouse if warehouse is not None else Warehouse.fresh(spark, job)
 
 
-def _import(store: TableStore, spark: SparkSession, root: str, *names: str) -> None:
-    """Bring raw tables into the store once, as their first snapshot."""
+def _import(warehouse: Warehouse, spark: SparkSession, root: str, *names: str) -> None:
+    """Bring raw tables into the warehouse once, as their first version."""
     for name in names:
         if name == LOG_TABLE:
-            if not store.exists(LOG_TABLE):
-                replace_log(store, load_table(spark, root, LOG_TABLE))
+            if not warehouse.exists(LOG_TABLE):
+                replace_log(warehouse, load_table(spark, root, LOG_TABLE))
         else:
-            store.ensure(name, lambda n=name: load_table(spark, root, n))
+            warehouse.ensure(name, lambda n=name: load_table(spark, root, n))
 
 
-def _table(store: TableStore, name: str) -> DataFrame:
+def _table(warehouse: Warehouse, name: str) -> DataFrame:
     if name == LOG_TABLE:
-        return read_log(store)
-    return store.read(name, SCHEMAS[name])
+        return read_log(warehouse)
+    return warehouse.read(name, SCHEMAS[name])
 
 
 # -- validated loads ---------------------------------------------------------
 
-def _load(store: TableStore, name: str, checked: DataFrame, columns: list[str]) -> DataFrame:
-    """Split rows by ``rule``: quarantine the bad ones, snapshot the good ones."""
+def _load(warehouse: Warehouse, name: str, checked: DataFrame, columns: list[str]) -> DataFrame:
+    """Split rows by ``rule``: quarantine the bad ones, store the good ones."""
     checked = checkpointed(checked)
-    store.append(f"{name}_quarantine", checked.where(F.col("rule").isNotNull()).select(
+    warehouse.append(f"{name}_quarantine", checked.where(F.col("rule").isNotNull()).select(
         *columns, "rule", F.current_timestamp().alias("loaded_at")))
-    store.replace(name, checked.where(F.col("rule").isNull()).select(*columns))
-    return store.read(name, SCHEMAS[name])
+    warehouse.replace(name, checked.where(F.col("rule").isNull()).select(*columns))
+    return warehouse.read(name, SCHEMAS[name])
 
 
-def _report(store: TableStore, name: str, df: DataFrame) -> None:
-    store.append(f"{name}_load_report", df.withColumn("loaded_at", F.current_timestamp()))
+def _report(warehouse: Warehouse, name: str, df: DataFrame) -> None:
+    warehouse.append(f"{name}_load_report", df.withColumn("loaded_at", F.current_timestamp()))
 
 
 def validate_titles(titles: DataFrame) -> DataFrame:
@@ -75,13 +75,13 @@ def validate_titles(titles: DataFrame) -> DataFrame:
     ])).drop("_dup")
 
 
-def load_titles(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def load_titles(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the catalog with validated titles, quarantining rows that break
     the declared constraints, and record a profile of the loaded catalog."""
-    store = _store(spark, store, "load_titles")
-    loaded = _load(store, "titles", validate_titles(load_table(spark, root, "titles")),
+    warehouse = _warehouse(spark, warehouse, "load_titles")
+    loaded = _load(warehouse, "titles", validate_titles(load_table(spark, root, "titles")),
                    SCHEMAS["titles"].fieldNames())
-    _report(store, "titles", content_profile(loaded))
+    _report(warehouse, "titles", content_profile(loaded))
     return loaded
 
 
@@ -101,13 +101,13 @@ def _counts_by(df: DataFrame, cols: list[str]) -> DataFrame:
         F.lit(c).alias("column_name"), F.col(c).alias("value"), "n") for c in cols])
 
 
-def load_users(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def load_users(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the users table with validated accounts (``is_active`` defaults
     to true), quarantining rows that break the declared constraints."""
-    store = _store(spark, store, "load_users")
-    loaded = _load(store, "users", validate_users(load_table(spark, root, "users")),
+    warehouse = _warehouse(spark, warehouse, "load_users")
+    loaded = _load(warehouse, "users", validate_users(load_table(spark, root, "users")),
                    SCHEMAS["users"].fieldNames())
-    _report(store, "users", _counts_by(loaded, ["age_group", "region", "current_plan"]))
+    _report(warehouse, "users", _counts_by(loaded, ["age_group", "region", "current_plan"]))
     return loaded
 
 
@@ -123,14 +123,14 @@ def validate_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
     ])).drop("_dup", "_no_user")
 
 
-def load_sessions(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def load_sessions(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replace the sessions table with validated sessions whose owner exists,
     quarantining the rest."""
-    store = _store(spark, store, "load_sessions")
+    warehouse = _warehouse(spark, warehouse, "load_sessions")
     checked = validate_sessions(load_table(spark, root, "sessions"),
                                 load_table(spark, root, "users"))
-    loaded = _load(store, "sessions", checked, SCHEMAS["sessions"].fieldNames())
-    _report(store, "sessions", _counts_by(loaded, ["device_type"]))
+    loaded = _load(warehouse, "sessions", checked, SCHEMAS["sessions"].fieldNames())
+    _report(warehouse, "sessions", _counts_by(loaded, ["device_type"]))
     return loaded
 
 
@@ -157,7 +157,7 @@ def validate_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
     ])).drop("_no_user", "_no_session", "_no_title")
 
 
-def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions: DataFrame,
+def ingest_batch(warehouse: Warehouse, batch: DataFrame, users: DataFrame, sessions: DataFrame,
                  titles: DataFrame) -> None:
     """Append the valid, not yet stored events of ``batch`` to the log once each;
     quarantine invalid ones once each.
@@ -169,161 +169,165 @@ def ingest_batch(store: TableStore, batch: DataFrame, users: DataFrame, sessions
     """
     fresh = batch.withColumn("event_key", event_key(batch)).dropDuplicates(["event_key"])
     for table in (LOG_TABLE, "user_events_quarantine"):
-        seen = keys_on_dates(store, batch, table)
+        seen = keys_on_dates(warehouse, batch, table)
         if seen is not None:
             fresh = fresh.join(seen, "event_key", "left_anti")
     checked = checkpointed(validate_events(fresh.drop("event_key"), users, sessions, titles, raw=batch))
-    append_log(store, checked.where(F.col("rule").isNotNull()), "user_events_quarantine",
+    append_log(warehouse, checked.where(F.col("rule").isNotNull()), "user_events_quarantine",
                extra=("rule",))
-    append_log(store, checked.where(F.col("rule").isNull()).drop("rule"))
+    append_log(warehouse, checked.where(F.col("rule").isNull()).drop("rule"))
 
 
-def ingest_events(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def ingest_events(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the raw event batch to the event log once per event, after schema
     and key validation; returns the log's nine columns."""
-    store = _store(spark, store, "ingest_events")
-    ingest_batch(store, load_table(spark, root, "user_events"),
+    warehouse = _warehouse(spark, warehouse, "ingest_events")
+    ingest_batch(warehouse, load_table(spark, root, "user_events"),
                  load_table(spark, root, "users"), load_table(spark, root, "sessions"),
                  load_table(spark, root, "titles"))
-    if not store.exists(LOG_TABLE):
+    if not warehouse.exists(LOG_TABLE):
         return spark.createDataFrame([], EVENT_LOG)
-    return log_rows(read_log(store))
+    return log_rows(read_log(warehouse))
 
 
 # -- derived events and the subscription lifecycle ----------------------------
 
 def derive_missing_app_opens(spark: SparkSession, root: str,
-                             store: TableStore | None = None) -> DataFrame:
+                             warehouse: Warehouse | None = None) -> DataFrame:
     """Create the app_open event each session lacks, numbered after the log's
     highest id, append them to the log and return the new rows."""
-    store = _store(spark, store, "derive_missing_app_opens")
-    _import(store, spark, root, "sessions", LOG_TABLE)
-    new = lifecycle.missing_app_opens(_table(store, "sessions"), read_log(store))
-    if new.limit(1).count() == 0:
-        return spark.createDataFrame([], EVENT_LOG)
-    path = append_log(store, new)
-    return log_rows(spark.read.schema(EVENT_LOG).parquet(path))
+    warehouse = _warehouse(spark, warehouse, "derive_missing_app_opens")
+    _import(warehouse, spark, root, "sessions", LOG_TABLE)
+    new = lifecycle.missing_app_opens(_table(warehouse, "sessions"), read_log(warehouse))
+    new = checkpointed(new)
+    if not new.isEmpty():
+        append_log(warehouse, new)
+    return log_rows(new)
 
 
 UPGRADE_SAMPLE_PERCENT = 5
 
 
-def subscription_upgrade_run(spark: SparkSession, root: str, store: TableStore | None = None,
+def subscription_upgrade_run(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                              run_id: str | None = None,
                              percent: int = UPGRADE_SAMPLE_PERCENT) -> DataFrame:
     """Turn sampled completions of Free users into upgrade events, plan changes
     and Premium plans.
 
-    Candidates, with their event and change ids, are frozen in a staged table
-    before any write. A run that was stopped is taken up again by the next call
-    on the same store, which re-uses them; each append skips rows already
-    written and the users snapshot is idempotent.
-    Returns the upgrade events of the run.
+    Candidates are frozen in a table before any write. A run that was stopped is taken
+    up again by the next call on the same warehouse, which re-uses them: events and
+    changes that are missing are numbered after the highest ids of that moment, so
+    another job may add rows in between. Returns the upgrade events of the run.
     """
-    store = _store(spark, store, "subscription_upgrade_run")
-    unfinished = [r for r in store.names_below("upgrade_runs")
-                  if store.exists(f"upgrade_runs/{r}") and not store.exists(f"upgrade_runs_done/{r}")]
-    run_id = run_id or min(unfinished, default=uuid.uuid4().hex[:12])
-    _import(store, spark, root, "users", "plan_history", LOG_TABLE)
-    stage_name = f"upgrade_runs/{run_id}"
-    if not store.exists(stage_name):
-        log, users, history = read_log(store), _table(store, "users"), _table(store, "plan_history")
-        cands = lifecycle.upgrade_candidates(log, users, percent, salt="upgrade")
-        order = ["user_id", "anchor_time", "session_id"]
-        max_event, max_change = high_water_mark(log, "event_id"), high_water_mark(history,
-                                                                                  "plan_change_id")
-        numbered = number_rows(cands, order, "rank")
-        store.replace(stage_name, numbered.select(
-            (F.lit(max_event) + F.col("rank")).alias("event_id"),
-            (F.lit(max_change) + F.col("rank")).alias("plan_change_id"),
-            "user_id", "session_id", "anchor_time"))
-    stage = store.read(stage_name)
-
-    events = stage.select(
-        "event_id", "user_id", "session_id", F.col("anchor_time").alias("event_time"),
-        F.lit(lifecycle.UPGRADE).alias("event_type"))
-    new_events = events.join(read_log(store).select("event_id"), "event_id", "left_anti")
-    if new_events.limit(1).count():
-        append_log(store, new_events)
-
-    changes = stage.select(
-        "plan_change_id", "user_id", F.col("anchor_time").alias("change_time"),
-        F.lit(lifecycle.FREE).alias("from_plan"), F.lit(lifecycle.PREMIUM).alias("to_plan"),
-        F.lit(lifecycle.ENGAGEMENT_UPGRADE).alias("change_reason"))
-    new_changes = changes.join(_table(store, "plan_history").select("plan_change_id"),
-                               "plan_change_id", "left_anti")
-    if new_changes.limit(1).count():
-        store.append("plan_history", new_changes)
-
-    store.replace("users", lifecycle.apply_upgrades(_table(store, "users"),
-                                                    stage.select("user_id")))
-    store.replace(f"upgrade_runs_done/{run_id}", stage.agg(F.count("*").alias("upgrades")))
-    return events
-
-
-def backfill_plan_history(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    warehouse = _warehouse(spark, warehouse, "subscription_upgrade_run")
+    finished = {n.removeprefix("finished_") for n in warehouse.names("finished_upgrade_run_")}
+    unfinished = [n for n in warehouse.names("upgrade_run_") if n not in finished]
+    run = f"upgrade_run_{run_id}" if run_id else min(unfinished, default=f"upgrade_run_{uuid.uuid4().hex[:12]}")
+    _import(warehouse, spark, root, "users", "plan_history", LOG_TABLE)
+    log, history = read_log(warehouse), _table(warehouse, "plan_history")
+    if not warehouse.exists(run):
+        candidates = lifecycle.upgrade_candidates(log, _table(warehouse, "users"), percent, salt="upgrade")
+        warehouse.replace(run, candidates.select(
+            "user_id", "session_id", "anchor_time",
+            F.lit(high_water_mark(log, "event_id")).alias("events_before"),
+            F.lit(high_water_mark(history, "plan_change_id")).alias("changes_before")))
+    frozen = warehouse.read(run)
+    order = ["user_id", "anchor_time", "session_id"]
+
+    def written(table: DataFrame, new_id: str, before: str, time: str, *on: str) -> DataFrame:
+        """The run's own rows in a table: newer than the run, for a candidate's user and time."""
+        rows = table.withColumnRenamed(time, "anchor_time")
+        own = frozen.select("anchor_time", before, *on).distinct()
+        return rows.join(own, ["anchor_time", *on]).where(F.col(new_id) > F.col(before))
+
+    def events() -> DataFrame:
+        rows = read_log(warehouse).where(F.col("event_type") == lifecycle.UPGRADE)
+        return written(rows, "event_id", "events_before", "event_time", "user_id", "session_id")
+
+    def changes() -> DataFrame:
+        rows = _table(warehouse, "plan_history").where(F.col("change_reason") == lifecycle.ENGAGEMENT_UPGRADE)
+        return written(rows, "plan_change_id", "changes_before", "change_time", "user_id")
+
+    missing = frozen.join(events(), order, "left_anti").select(*order)
+    if not missing.isEmpty():
+        append_log(warehouse, number_rows(missing, order, "event_id", high_water_mark(log, "event_id") + 1).select(
+            "event_id", "user_id", "session_id", F.col("anchor_time").alias("event_time"),
+            F.lit(lifecycle.UPGRADE).alias("event_type")))
+    missing = frozen.join(changes(), ["user_id", "anchor_time"], "left_anti").select(*order)
+    if not missing.isEmpty():
+        first = high_water_mark(history, "plan_change_id") + 1
+        warehouse.append("plan_history", number_rows(missing, order, "plan_change_id", first).select(
+            "plan_change_id", "user_id", F.col("anchor_time").alias("change_time"),
+            F.lit(lifecycle.FREE).alias("from_plan"), F.lit(lifecycle.PREMIUM).alias("to_plan"),
+            F.lit(lifecycle.ENGAGEMENT_UPGRADE).alias("change_reason")))
+    warehouse.replace("users", lifecycle.apply_upgrades(_table(warehouse, "users"), frozen.select("user_id")))
+    warehouse.replace(f"finished_{run}", frozen.agg(F.count("*").alias("upgrades")))
+    return events().select("event_id", "user_id", "session_id", F.col("anchor_time").alias("event_time"), "event_type")
+
+
+def backfill_plan_history(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append changes recovered from upgrade events of users with no history, and
-    return them; a second run on the same store finds nothing to add."""
-    store = _store(spark, store, "backfill_plan_history")
-    _import(store, spark, root, "plan_history")
+    return them; a second run on the same warehouse finds nothing to add."""
+    warehouse = _warehouse(spark, warehouse, "backfill_plan_history")
+    _import(warehouse, spark, root, "plan_history")
     new = checkpointed(lifecycle.backfill_plan_history(load_table(spark, root, LOG_TABLE),
-                                                       _table(store, "plan_history")))
+                                                       _table(warehouse, "plan_history")))
     if not new.isEmpty():
-        store.append("plan_history", new)
+        warehouse.append("plan_history", new)
     return new
 
 
-def apply_upgrades(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+def apply_upgrades(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write the users table with current plan Premium where an upgrade event
     exists, and return it; a second run changes nothing."""
-    store = _store(spark, store, "apply_upgrades")
-    _import(store, spark, root, "users")
+    warehouse = _warehouse(spark, warehouse, "apply_upgrades")
+    _import(warehouse, spark, root, "users")
     upgraders = lifecycle.upgraded_users(load_table(spark, root, LOG_TABLE))
-    store.replace("users", lifecycle.apply_upgrades(_table(store, "users"), upgraders))
-    return _table(store, "users")
+    warehouse.replace("users", lifecycle.apply_upgrades(_table(warehouse, "users"), upgraders))
+    return _table(warehouse, "users")
 
 
 def reconcile_subscriptions(spark: SparkSession, root: str,
-                            store: TableStore | None = None) -> DataFrame:
+                            warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild subscription state from the log: append backfilled plan changes
     for users with no history, then set every upgraded user to Premium.
     Returns the users table after the run; a second run changes nothing."""
-    store = _store(spark, store, "reconcile_subscriptions")
-    _import(store, spark, root, "users", "plan_history", LOG_TABLE)
-    log = read_log(store)
-    recovered = lifecycle.backfill_plan_history(log, _table(store, "plan_history"))
+    warehouse = _warehouse(spark, warehouse, "reconcile_subscriptions")
+    _import(warehouse, spark, root, "users", "plan_history", LOG_TABLE)
+    log = read_log(warehouse)
+    recovered = lifecycle.backfill_plan_history(log, _table(warehouse, "plan_history"))
     if recovered.limit(1).count():
-        store.append("plan_history", recovered)
-    store.replace("users", lifecycle.apply_upgrades(_table(store, "users"),
+        warehouse.append("plan_history", recovered)
+    warehouse.replace("users", lifecycle.apply_upgrades(_table(warehouse, "users"),
                                                     lifecycle.upgraded_users(log)))
-    return _table(store, "users")
+    return _table(warehouse, "users")
 
 
 # -- layouts and exports -------------------------------------------------------
 
-def compact_event_log(spark: SparkSession, root: str, store: TableStore | None = None,
+def compact_event_log(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                       source: DataFrame | None = None) -> DataFrame:
     """Rewrite the event log with one row per event, partitioned by event date
     and ordered by session and time within a date. The new log becomes current
     only once completely written. Returns the rows read back."""
-    store = _store(spark, store, "compact_event_log")
+    warehouse = _warehouse(spark, warehouse, "compact_event_log")
     events = source if source is not None else load_table(spark, root, LOG_TABLE)
-    replace_log(store, events.dropDuplicates(["event_id"]))
-    return read_log(store)
+    replace_log(warehouse, events.dropDuplicates(["event_id"]))
+    return read_log(warehouse)
 
 
 def write_clustered_tables(spark: SparkSession, root: str,
-                           store: TableStore | None = None) -> DataFrame:
+                           warehouse: Warehouse | None = None) -> DataFrame:
     """Lay out sessions by (user, start), plan changes by (user, time) and events
     by date then (session, time), rows unchanged; returns written rows per day."""
-    store = _store(spark, store, "write_clustered_tables")
+    warehouse = _warehouse(spark, warehouse, "write_clustered_tables")
     sessions = load_table(spark, root, "sessions")
     history = load_table(spark, root, "plan_history")
-    store.replace("sessions", sessions.repartitionByRange("user_id", "session_start")
+    warehouse.replace("sessions", sessions.repartitionByRange("user_id", "session_start")
                   .sortWithinPartitions("user_id", "session_start"))
-    store.replace("plan_history", history.repartitionByRange("user_id", "change_time")
+    warehouse.replace("plan_history", history.repartitionByRange("user_id", "change_time")
                   .sortWithinPartitions("user_id", "change_time"))
-    replace_log(store, load_table(spark, root, LOG_TABLE))
+    replace_log(warehouse, load_table(spark, root, LOG_TABLE))
 
     def per_day(name: str, df: DataFrame, col: str) -> DataFrame:
         return df.groupBy(F.to_date(col).alias("day")).agg(
@@ -331,9 +335,9 @@ def write_clustered_tables(spark: SparkSession, root: str,
             F.lit(name).alias("table_name"), "day", "row_count")
 
     return union_all([
-        per_day("sessions", _table(store, "sessions"), "session_start"),
-        per_day("plan_history", _table(store, "plan_history"), "change_time"),
-        per_day("user_events", read_log(store), "event_time"),
+        per_day("sessions", _table(warehouse, "sessions"), "session_start"),
+        per_day("plan_history", _table(warehouse, "plan_history"), "change_time"),
+        per_day("user_events", read_log(warehouse), "event_time"),
     ])
 
 
@@ -345,22 +349,23 @@ DASHBOARD_REPORTS = {
 }
 
 
+# Spark's CSV writer would trim values by default, and so merge "Web " with "Web".
+CSV = {"header": "true", "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_dashboard_reports(spark: SparkSession, root: str,
-                             store: TableStore | None = None) -> DataFrame:
-    """Write the four dashboard reports as Parquet and as CSV (header, comma,
-    UTF-8) and return each file set's row count as read back.
+                             warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the four dashboard reports as Parquet and as CSV (header, comma, UTF-8)
+    and return each table's row count as read back.
 
-    Each export is a new snapshot of ``{report}_{format}``; the previous one
-    stays on disk but is no longer current.
+    Each report and format is one table, ``{report}_{format}``. A new export takes the
+    earlier one's place once it is complete.
     """
-    store = _store(spark, store, "export_dashboard_reports")
+    warehouse = _warehouse(spark, warehouse, "export_dashboard_reports")
     rows = []
     for name, job in DASHBOARD_REPORTS.items():
-        pq_path = store.replace(f"{name}_parquet", job(spark, root).coalesce(1))
-        csv_path = store.new_segment_path(f"{name}_csv")
-        spark.read.parquet(pq_path).coalesce(1).write.mode("errorifexists").option("header", True).option("encoding", "UTF-8") \
-            .csv(csv_path)
-        n_pq = spark.read.parquet(pq_path).count()
-        n_csv = spark.read.option("header", True).csv(csv_path).count()
-        rows += [(name, "parquet", n_pq), (name, "csv", n_csv)]
+        parquet, csv = f"{name}_parquet", f"{name}_csv"
+        warehouse.replace(parquet, job(spark, root).coalesce(1))
+        warehouse.replace(csv, warehouse.read(parquet).coalesce(1), source="csv", **CSV)
+        rows += [(name, "parquet", warehouse.read(parquet).count()), (name, "csv", warehouse.read(csv).count())]
     return spark.createDataFrame(rows, "report string, format string, row_count bigint")

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewpulse.sources.schemas import LOG_COLUMNS, USER_EVENTS
-from viewpulse.sources.store import TableStore
+from viewpulse.sources.warehouse import Warehouse
 
 LOG_TABLE = "user_events"
 STORED_COLUMNS = [f.name for f in USER_EVENTS.fields]
-STORED_SCHEMA = T.StructType(USER_EVENTS.fields + [T.StructField("event_date", T.DateType())])
 
 
 def laid_out(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -31,25 +29,17 @@ def laid_out(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             .sortWithinPartitions("event_date", "session_id", "event_time"))
 
 
-def append_log(store: TableStore, df: DataFrame, table: str = LOG_TABLE,
-               extra: tuple[str, ...] = ()) -> str:
-    return store.append(table, laid_out(df, extra), partition_by=["event_date"])
+def append_log(warehouse: Warehouse, df: DataFrame, table: str = LOG_TABLE,
+               extra: tuple[str, ...] = ()) -> None:
+    warehouse.append(table, laid_out(df, extra), ["event_date"])
 
 
-def replace_log(store: TableStore, df: DataFrame, table: str = LOG_TABLE) -> str:
-    return store.replace(table, laid_out(df), partition_by=["event_date"])
+def replace_log(warehouse: Warehouse, df: DataFrame, table: str = LOG_TABLE) -> None:
+    warehouse.replace(table, laid_out(df), ["event_date"])
 
 
-def compact_log(store: TableStore, table: str = LOG_TABLE, max_segments: int = 32) -> None:
-    """Fold a log with more than ``max_segments`` segments into one snapshot."""
-    store.compact(table, ["event_date"], max_segments,
-                  layout=lambda rows: laid_out(rows, tuple(
-                      c for c in rows.columns if c not in STORED_COLUMNS + ["event_date"])))
-
-
-def read_log(store: TableStore, table: str = LOG_TABLE, with_date: bool = False) -> DataFrame:
-    df = store.read(table, STORED_SCHEMA)
-    return df if with_date else df.select(*STORED_COLUMNS)
+def read_log(warehouse: Warehouse, table: str = LOG_TABLE, with_date: bool = False) -> DataFrame:
+    return warehouse.read(table).select(*STORED_COLUMNS, *["event_date"] * with_date)
 
 
 def log_rows(df: DataFrame) -> DataFrame:
@@ -63,7 +53,7 @@ def event_key(df: DataFrame) -> Column:
     return F.coalesce(F.col("event_id").cast("string"), F.concat(F.lit("row "), row.cast("string")))
 
 
-def keys_on_dates(store: TableStore, batch: DataFrame, table: str = LOG_TABLE) -> DataFrame | None:
+def keys_on_dates(warehouse: Warehouse, batch: DataFrame, table: str = LOG_TABLE) -> DataFrame | None:
     """Keys of the events already stored on the event dates ``batch`` touches.
 
     Copies of an event share its event_time, so a repeat can only sit in the
@@ -71,11 +61,11 @@ def keys_on_dates(store: TableStore, batch: DataFrame, table: str = LOG_TABLE) -
     dates of a batch are few, and filtering on them prunes every other
     partition from the scan.
     """
-    if not store.exists(table):
+    if not warehouse.exists(table):
         return None
     dates = [r[0] for r in batch.select(F.to_date("event_time").alias("d")).distinct().collect()]
     day = F.col("event_date")
     on_dates = day.isin([d for d in dates if d is not None])
-    stored = read_log(store, table, with_date=True)
+    stored = read_log(warehouse, table, with_date=True)
     stored = stored.where(on_dates | day.isNull() if None in dates else on_dates)
     return stored.select(event_key(stored).alias("event_key"))

@@ -50,6 +50,7 @@ class Warehouse:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The rows of a table, with the columns of ``schema`` if it is given."""
+        self.spark.catalog.refreshTable(self.full_name(name))  # a stream's session may have added files
         table = self.spark.table(self.full_name(name))
         return table if schema is None else table.select(
             *[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -62,11 +63,15 @@ class Warehouse:
                 raise ValueError(f"{self.full_name(name)} is {kind}; dropping it would delete its files")
             self.spark.sql(f"DROP TABLE {self.full_name(name)}")
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write ``df`` as the new version of a table, and switch to it once it is complete."""
+    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), source: str = "parquet",
+                **options: str) -> None:
+        """Write ``df`` as the new version of a table, and switch to it once it is complete.
+
+        ``source`` and ``options`` are those of Spark's writer, for tables of another format.
+        """
         new = f"{name}__new"
         self.drop(new)
-        self._write(df, new, name, partition_by)
+        self._write(df, new, name, partition_by, source, **options)
         self.drop(name)
         self.spark.sql(f"ALTER TABLE {self.full_name(new)} RENAME TO {self.full_name(name)}")
 
@@ -77,8 +82,9 @@ class Warehouse:
         else:
             self._write(df, name, name, partition_by)
 
-    def _write(self, df: DataFrame, table: str, folder: str, partition_by: Sequence[str]) -> None:
-        (df.write.format("parquet").option("path", f"{self.root}/{folder}/{uuid.uuid4().hex}")
+    def _write(self, df: DataFrame, table: str, folder: str, partition_by: Sequence[str],
+               source: str = "parquet", **options: str) -> None:
+        (df.write.format(source).options(**options).option("path", f"{self.root}/{folder}/{uuid.uuid4().hex}")
          .partitionBy(*partition_by).saveAsTable(self.full_name(table)))
 
     def create(self, name: str, schema: StructType) -> None:

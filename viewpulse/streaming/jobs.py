@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the arriving event log.
 
 The source is a folder where event files land in arrival order; each
-micro-batch is handled with ``foreachBatch`` against a ``TableStore``, and
+micro-batch is handled with ``foreachBatch`` against a ``Warehouse``, and
 every sink write is idempotent for its epoch, so a restart from the streaming
 checkpoint neither loses nor repeats rows:
 
@@ -12,8 +12,8 @@ checkpoint neither loses nor repeats rows:
 * the session funnel keeps per-session step state in Spark's state store and
   applies count changes once per epoch.
 
-Tables that grow by one segment per micro-batch are compacted into a new
-snapshot once they hold more than 32 segments.
+Each micro-batch adds files to the log. ``compact_event_log`` merges them; run it
+from time to time, as suits the rate at which events arrive.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from viewpulse.functions.columns import micros_of
 from viewpulse.operators.funnel import VIEWING_STEPS
 from viewpulse.operators.numbering import high_water_mark, number_rows
 from viewpulse.plans.jobs import ingest_batch
-from viewpulse.sources.eventlog import append_log, compact_log, event_key, keys_on_dates, read_log
-from viewpulse.sources.schemas import PLAN_HISTORY, USER_EVENTS
-from viewpulse.sources.store import TableStore
+from viewpulse.sources.eventlog import append_log, event_key, keys_on_dates, read_log
+from viewpulse.sources.schemas import USER_EVENTS
+from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import load_table
 
 
@@ -43,12 +43,12 @@ def event_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
             .parquet(landing))
 
 
-def _run(stream: DataFrame, handler, store: TableStore, name: str, available_now: bool = True,
+def _run(stream: DataFrame, handler, warehouse: Warehouse, name: str, available_now: bool = True,
          output_mode: str = "append"):
     writer = (stream.writeStream.foreachBatch(handler)
-              .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+              .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
               .outputMode(output_mode)
-              .queryName(f"{name}_{store.root.rsplit('/', 1)[-1]}".replace("-", "_")))
+              .queryName(f"{name}_{warehouse.root.rsplit('/', 1)[-1]}".replace("-", "_")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -58,18 +58,16 @@ def _run(stream: DataFrame, handler, store: TableStore, name: str, available_now
 
 # -- ingestion -----------------------------------------------------------------
 
-def run_ingest_stream(spark: SparkSession, landing: str, root: str, store: TableStore,
+def run_ingest_stream(spark: SparkSession, landing: str, root: str, warehouse: Warehouse,
                       available_now: bool = True, files_per_batch: int = 1):
-    """Append arriving events to the store's log exactly once, validated against
+    """Append arriving events to the warehouse's log exactly once, validated against
     the static users, sessions and titles under ``root``."""
     users, sessions, titles = (load_table(spark, root, t) for t in ("users", "sessions", "titles"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ingest_batch(store, batch, users, sessions, titles)
-        compact_log(store)
-        compact_log(store, "user_events_quarantine")
+        ingest_batch(warehouse, batch, users, sessions, titles)
 
-    return _run(event_stream(spark, landing, files_per_batch), handle, store, "ingest",
+    return _run(event_stream(spark, landing, files_per_batch), handle, warehouse, "ingest",
                 available_now)
 
 
@@ -90,16 +88,16 @@ def daily_activity(events: DataFrame) -> DataFrame:
         F.count_if(et == "play_complete").alias("play_completes"))
 
 
-def dedup_append(store: TableStore, batch: DataFrame, table: str) -> None:
+def dedup_append(warehouse: Warehouse, batch: DataFrame, table: str) -> None:
     """Append the batch's events that the table does not hold yet."""
     fresh = batch.withColumn("event_key", event_key(batch)).dropDuplicates(["event_key"])
-    seen = keys_on_dates(store, batch, table)
+    seen = keys_on_dates(warehouse, batch, table)
     if seen is not None:
         fresh = fresh.join(seen, "event_key", "left_anti")
-    append_log(store, fresh.drop("event_key"), table)
+    append_log(warehouse, fresh.drop("event_key"), table)
 
 
-def run_activity_stream(spark: SparkSession, landing: str, store: TableStore,
+def run_activity_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
                         available_now: bool = True, files_per_batch: int = 1):
     """Keep per-day activity counts current as events arrive, however late."""
 
@@ -110,70 +108,66 @@ def run_activity_stream(spark: SparkSession, landing: str, store: TableStore,
         if not days:
             batch.unpersist()
             return
-        dedup_append(store, batch, KPI_LOG)
-        compact_log(store, KPI_LOG)
-        fresh = daily_activity(read_log(store, KPI_LOG, with_date=True)
+        dedup_append(warehouse, batch, KPI_LOG)
+        fresh = daily_activity(read_log(warehouse, KPI_LOG, with_date=True)
                                .where(F.col("event_date").isin(days)))
-        if store.exists(KPI_TABLE):
-            kept = store.read(KPI_TABLE).where(~F.col("day").isin(days))
+        if warehouse.exists(KPI_TABLE):
+            kept = warehouse.read(KPI_TABLE).where(~F.col("day").isin(days))
             fresh = kept.unionByName(fresh)
-        store.replace(KPI_TABLE, fresh.coalesce(1))
+        warehouse.replace(KPI_TABLE, fresh.coalesce(1))
         batch.unpersist()
 
-    return _run(event_stream(spark, landing, files_per_batch), handle, store, "activity",
+    return _run(event_stream(spark, landing, files_per_batch), handle, warehouse, "activity",
                 available_now)
 
 
-def activity_table(spark: SparkSession, store: TableStore) -> DataFrame:
-    if not store.exists(KPI_TABLE):
+def activity_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    if not warehouse.exists(KPI_TABLE):
         return spark.createDataFrame([], KPI_SCHEMA)
-    return store.read(KPI_TABLE).select(
+    return warehouse.read(KPI_TABLE).select(
         "day", *[F.col(c).cast("long") for c in
                  ("active_users", "active_sessions", "play_starts", "play_completes")])
 
 
 # -- plan changes ----------------------------------------------------------------
 
-PLAN_CHANGE_TABLE = "plan_history"
+# What the stream recorded, with the event behind each change.
+RECORDED_CHANGES = "streamed_plan_changes"
 
 
-def run_plan_change_stream(spark: SparkSession, landing: str, root: str, store: TableStore,
+def run_plan_change_stream(spark: SparkSession, landing: str, root: str, warehouse: Warehouse,
                            available_now: bool = True, files_per_batch: int = 1):
     """Record one Free-to-Premium plan change per arriving upgrade event, with
     change ids after every id present before; each event is recorded once."""
-    store.ensure(PLAN_CHANGE_TABLE, lambda: load_table(spark, root, "plan_history")
-                 .withColumn("event_id", F.lit(None).cast("long")))
+    warehouse.ensure("plan_history", lambda: load_table(spark, root, "plan_history"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        ups = (batch.where(F.col("event_type") == "subscription_upgrade")
+        new = (batch.where(F.col("event_type") == "subscription_upgrade")
                .select("event_id", "user_id", "event_time").dropDuplicates(["event_id"]))
-        history = store.read(PLAN_CHANGE_TABLE)
-        recorded = history.where(F.col("event_id").isNotNull()).select("event_id")
-        new = ups.join(recorded, "event_id", "left_anti")
-        if new.limit(1).count() == 0:
-            return
-        start = high_water_mark(history, "plan_change_id") + 1
-        numbered = number_rows(new, ["user_id", "event_time", "event_id"], "plan_change_id",
-                               start=start)
-        store.append(PLAN_CHANGE_TABLE, numbered.select(
-            "plan_change_id", "user_id", F.col("event_time").alias("change_time"),
-            F.lit("Free").alias("from_plan"), F.lit("Premium").alias("to_plan"),
-            F.lit("Engagement Upgrade").alias("change_reason"), "event_id"))
-        store.compact(PLAN_CHANGE_TABLE, max_segments=32)
-
-    return _run(event_stream(spark, landing, files_per_batch), handle, store, "plan_changes",
+        start = high_water_mark(warehouse.read("plan_history"), "plan_change_id")
+        if warehouse.exists(RECORDED_CHANGES):
+            recorded = warehouse.read(RECORDED_CHANGES)
+            new = new.join(recorded.select("event_id"), "event_id", "left_anti")
+            start = max(start, high_water_mark(recorded, "plan_change_id"))
+        numbered = number_rows(new, ["user_id", "event_time", "event_id"], "plan_change_id", start=start + 1)
+        if not numbered.isEmpty():
+            warehouse.append(RECORDED_CHANGES, numbered.select(
+                "event_id", "plan_change_id", "user_id", F.col("event_time").alias("change_time"),
+                F.lit("Free").alias("from_plan"), F.lit("Premium").alias("to_plan"),
+                F.lit("Engagement Upgrade").alias("change_reason")))
+        if warehouse.exists(RECORDED_CHANGES):
+            # Also those that a stop kept from reaching the change log.
+            changes = warehouse.read(RECORDED_CHANGES).drop("event_id")
+            missing = changes.join(warehouse.read("plan_history").select("plan_change_id", "user_id", "change_time"),
+                                   ["plan_change_id", "user_id", "change_time"], "left_anti")
+            warehouse.append("plan_history", missing)
+
+    return _run(event_stream(spark, landing, files_per_batch), handle, warehouse, "plan_changes",
                 available_now)
 
 
-def stream_plan_change_rows(store: TableStore) -> DataFrame:
-    h = store.read(PLAN_CHANGE_TABLE)
-    return h.where(F.col("event_id").isNotNull()).select(
-        "event_id", "plan_change_id", "user_id", "change_time", "from_plan", "to_plan",
-        "change_reason")
-
-
-def plan_history_after_stream(store: TableStore) -> DataFrame:
-    return store.read(PLAN_CHANGE_TABLE, PLAN_HISTORY)
+def stream_plan_change_rows(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(RECORDED_CHANGES)
 
 
 # -- session funnel --------------------------------------------------------------
@@ -222,7 +216,7 @@ def _step_of():
     return expr
 
 
-def run_funnel_stream(spark: SparkSession, landing: str, store: TableStore,
+def run_funnel_stream(spark: SparkSession, landing: str, warehouse: Warehouse,
                       available_now: bool = True, files_per_batch: int = 1):
     """Maintain the per-step session counts of the viewing funnel as events
     arrive; late and redelivered events end in the same counts as batch."""
@@ -235,9 +229,11 @@ def run_funnel_stream(spark: SparkSession, landing: str, store: TableStore,
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         current = None
-        if store.exists(FUNNEL_COUNTS):
-            current = store.read(FUNNEL_COUNTS)
+        if warehouse.exists(FUNNEL_COUNTS):
+            current = warehouse.read(FUNNEL_COUNTS)
             if current.agg(F.max("epoch")).first()[0] >= epoch_id:
+                # Counted before a restart. Reading the batch still saves the sessions' state.
+                batch.write.format("noop").mode("overwrite").save()
                 return
         delta = (batch.where(F.col("new_step") > F.col("old_step"))
                  .select(F.explode(F.sequence(F.col("old_step") + 1, F.col("new_step")))
@@ -251,17 +247,17 @@ def run_funnel_stream(spark: SparkSession, landing: str, store: TableStore,
                   if current is not None else
                   grid.join(delta, "step", "left").select(
                       "step", F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions")))
-        store.replace(FUNNEL_COUNTS, merged.withColumn("epoch", F.lit(epoch_id)).coalesce(1))
+        warehouse.replace(FUNNEL_COUNTS, merged.withColumn("epoch", F.lit(epoch_id)).coalesce(1))
 
-    return _run(updates, handle, store, "funnel", available_now, output_mode="update")
+    return _run(updates, handle, warehouse, "funnel", available_now, output_mode="update")
 
 
-def funnel_table(spark: SparkSession, store: TableStore) -> DataFrame:
+def funnel_table(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     names = spark.createDataFrame([(i + 1, n) for i, (n, _) in enumerate(VIEWING_STEPS)],
                                   "step int, step_name string")
-    if not store.exists(FUNNEL_COUNTS):
+    if not warehouse.exists(FUNNEL_COUNTS):
         return names.select("step", "step_name", F.lit(0).cast("long").alias("sessions"))
-    counts = store.read(FUNNEL_COUNTS).select("step", "sessions")
+    counts = warehouse.read(FUNNEL_COUNTS).select("step", "sessions")
     return names.join(counts, "step", "left").select(
         F.col("step").cast("int"), "step_name",
         F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"))
