@@ -3,18 +3,24 @@ columns at the scan, and give the same answers however the data is split."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark, sf_dir
 from viewpulse.functions.columns import hash_bucket
+from viewpulse.operators import funnel
+from viewpulse.operators.funnel import VIEWING_STEPS, steps_reached
 from viewpulse.operators.numbering import number_rows
-from viewpulse.plans import JOBS
+from viewpulse.plans import JOBS, metrics
+from viewpulse.sources.tables import load_table
 
 WRITE_OR_MODEL = {"load_titles", "load_users", "load_sessions", "ingest_events",
                   "derive_missing_app_opens", "subscription_upgrade_run",
                   "reconcile_subscriptions", "compact_event_log", "write_clustered_tables",
-                  "export_dashboard_reports", "data_quality_audit", "upgrade_propensity"}
+                  "export_dashboard_reports", "data_quality_audit", "upgrade_propensity",
+                  "create_and_load_tables", "build_play_facts", "standardize_values"}
 # Range lookups against small, size-checked, broadcast lookup tables.
 RANGE_LOOKUPS = {"year_band_lookup", "assign_weighted_variants"}
 READ_ONLY = sorted(set(JOBS) - WRITE_OR_MODEL)
@@ -129,3 +135,20 @@ def test_command_line_lists_every_job(capsys):
     main(["list"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
     assert listed == set(JOBS)
+
+
+def test_funnel_is_one_chain_of_joins(spark):
+    df = metrics.funnel(spark, sf_dir("sf0.01"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    joins = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin|BroadcastHashJoin)[^\n]*LeftOuter", plan)
+    assert len(joins) == len(VIEWING_STEPS) - 1
+
+
+def test_funnel_with_a_busy_session(spark, monkeypatch):
+    """Salting a session changes nothing."""
+    events = load_table(spark, sf_dir("sf0.001"), "user_events")
+    plain = sorted(map(tuple, steps_reached(events).collect()))
+    busy = [r[0] for r in events.groupBy("session_id").count().orderBy(F.desc("count"), "session_id").limit(20).collect()]
+    monkeypatch.setattr(funnel, "hot_keys", lambda *_: busy)
+    assert sorted(map(tuple, steps_reached(events).collect())) == plain

@@ -54,7 +54,7 @@ def test_funnel_operator_matches_rule(spark, rows):
             for i, (sid, etype, m) in enumerate(rows)]
     df = spark.createDataFrame(data, "event_id long, session_id long, event_type string, "
                                      "event_time timestamp_ntz")
-    reached = steps_reached(df).groupBy("session_id").agg(F.max("step").alias("k"))
+    reached = steps_reached(df).withColumnRenamed("reached", "k")
     got = {r.session_id: r.k for r in reached.collect()}
     want = brute_force_reach(rows)
     assert got == want

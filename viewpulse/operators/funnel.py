@@ -5,16 +5,11 @@ types; step k's time is the earliest event of step k's types at or after step
 k-1's time (equal times count). A key reaches step k when every step up to k
 has a time.
 
-The plan is a chain of joins and minimum aggregates keyed by the session:
-each step's events are shuffled once, joined to the previous step's one row
-per session, and reduced with a partial ``min``. Sessions holding a large
-share of the events (found with one frequent-items pass) are salted, so they
-are joined in many tasks instead of one, and no per-session array is ever
-built. The counts of all
-steps share the chain's shuffles: adaptive execution reuses identical
-exchanges, so each step's events are shuffled once per query. For long custom
-funnels, ``materialize=True`` stages each step's small per-session table in
-the shared folder instead.
+The plan is one chain of joins, one fewer than there are steps. It carries a row
+per session with the steps reached so far and the time of the last one. Each
+step's events are joined to it and reduced to their earliest time, so no
+per-session array is ever built. Sessions holding a large share of the events
+(found with one frequent-items pass) are salted, so they are joined in many tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.functions.columns import safe_ratio
-from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted_join
-from viewpulse.session import checkpointed
+from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted
+from viewpulse.sources.tables import lookup_table
 
 # The viewing funnel: (step name, event types that reach it).
 VIEWING_STEPS = [
@@ -47,44 +42,38 @@ def _check_steps(steps: Sequence[tuple[str, Sequence[str]]]) -> None:
         seen |= set(types)
 
 
-def step_reach(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id",
-               materialize: bool = False) -> list[DataFrame]:
-    """For each step, the keys reaching it with that step's time ``t``.
-
-    With ``materialize`` each step's table is checkpointed as it is built.
-    """
+def steps_reached(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id") -> DataFrame:
+    """The last step each key reaches, as ``reached``; keys without the first step are left out."""
     _check_steps(steps)
-    slim = events.select(key, "event_type", "event_time")
     all_types = [t for _, types in steps for t in types]
-    hot = hot_keys(slim.where(F.col("event_type").isin(*all_types)).select(key), key,
-                   HOT_SHARE / 4)
-    reach: list[DataFrame] = []
-    for i, (_, types) in enumerate(steps):
-        step_events = slim.where(F.col("event_type").isin(*types)).select(key, "event_time")
-        if i == 0:
-            cur = step_events.groupBy(key).agg(F.min("event_time").alias("t"))
-        else:
-            prev = reach[-1].withColumnRenamed("t", "t_prev")
-            cur = (salted_join(step_events, prev, key, hot=hot)
-                   .where(F.col("event_time") >= F.col("t_prev"))
-                   .groupBy(key).agg(F.min("event_time").alias("t")))
-        reach.append(checkpointed(cur) if materialize else cur)
-    return reach
+    hot = hot_keys(events.where(F.col("event_type").isin(*all_types)), key, HOT_SHARE / 4)
 
+    def times(types: Sequence[str]) -> DataFrame:
+        return events.where(F.col("event_type").isin(*types)).select(key, "event_time")
 
-def steps_reached(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id") -> DataFrame:
-    """One row per (key, step) the key reaches; a key reaching step k has rows 1..k."""
-    reach = step_reach(events, steps, key)
-    parts = [r.select(key, F.lit(i + 1).alias("step")) for i, r in enumerate(reach)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    reach = times(steps[0][1]).groupBy(key).agg(F.lit(1).alias("reached"), F.min("event_time").alias("t"))
+    for i, (_, types) in enumerate(steps[1:], start=2):
+        # Who stopped at an earlier step has no time here, and so matches no event.
+        step, before = salted(times(types), reach, key, hot=hot)
+        found = before.join(step.withColumnRenamed(key, "_key").withColumnRenamed("_salt", "_part"),
+                            (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_part"))
+                            & (F.col("event_time") >= F.col("t")), "left")
+        reach = found.groupBy(key).agg(
+            F.max(F.when(F.col("event_time").isNotNull(), i).otherwise(F.col("reached"))).alias("reached"),
+            F.min("event_time").alias("t"))
+    return reach.select(key, "reached")
+
+
+def sessions_by_step(reached: DataFrame, steps=VIEWING_STEPS, *group_cols: str) -> DataFrame:
+    """Per group and step, how many rows of ``reached`` got at least that far."""
+    return reached.groupBy(*group_cols).agg(
+        *[F.count_if(F.col("reached") >= i + 1).alias(f"_{i}") for i in range(len(steps))]).select(
+        *group_cols, F.posexplode(F.array(*[f"_{i}" for i in range(len(steps))])).alias("step", "sessions")).withColumn(
+        "step", F.col("step") + 1)
 
 
 def step_names(spark, steps=VIEWING_STEPS) -> DataFrame:
-    return spark.createDataFrame(
-        [(i + 1, name) for i, (name, _) in enumerate(steps)], "step int, step_name string")
+    return lookup_table(spark, [(i + 1, name) for i, (name, _) in enumerate(steps)], "step int, step_name string")
 
 
 def funnel_counts(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id") -> DataFrame:
@@ -92,14 +81,8 @@ def funnel_counts(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id
 
     Step 1 has null step rate and drop-off; rates are null on a zero denominator.
     """
-    reach = step_reach(events, steps, key)
-    counts = None
-    for i, r in enumerate(reach):
-        c = r.agg(F.count(F.lit(1)).alias("sessions")).select(
-            F.lit(i + 1).alias("step"), "sessions")
-        counts = c if counts is None else counts.unionByName(c)
-    counts = counts.join(F.broadcast(step_names(events.sparkSession, steps)), "step")
-    return with_rates(counts)
+    counts = sessions_by_step(steps_reached(events, steps, key), steps)
+    return with_rates(counts.join(F.broadcast(step_names(events.sparkSession, steps)), "step"))
 
 
 def with_rates(counts: DataFrame, *group_cols: str) -> DataFrame:

@@ -177,7 +177,8 @@ def audit_events(events: DataFrame, history: DataFrame, users: DataFrame) -> Dat
     percent, or showing an ad while the viewer was Premium at event time."""
     et = F.col("event_type")
     parent_sets = {tuple(v) for v in PREDECESSORS.values()}
-    firsts = events.groupBy("session_id").agg(*[
+    parents = sorted({t for ps in parent_sets for t in ps})
+    firsts = events.where(et.isin(*parents)).groupBy("session_id").agg(*[
         F.min(F.when(et.isin(*ps), F.col("event_time"))).alias("p_" + "_".join(ps))
         for ps in sorted(parent_sets)])
     children = events.where(et.isin(*PREDECESSORS)).select(

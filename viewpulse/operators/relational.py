@@ -120,23 +120,6 @@ def plays_with_context(starts: DataFrame, users: DataFrame, sessions: DataFrame,
             .join(users.select("user_id", "current_plan"), "user_id"))
 
 
-def filter_events(events: DataFrame, types, where=None) -> DataFrame:
-    """Events of the given types, optionally with a further condition; the
-    type test is pushed into the Parquet scan."""
-    out = events.where(F.col("event_type").isin(*types))
-    return out.where(where) if where is not None else out
-
-
-def without_match(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` with no match in ``other`` (NOT EXISTS)."""
-    return df.join(other.select(*([on] if isinstance(on, str) else on)), on, "left_anti")
-
-
-def with_match(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    """Rows of ``df`` with at least one match in ``other``, each once (EXISTS)."""
-    return df.join(other.select(*([on] if isinstance(on, str) else on)), on, "left_semi")
-
-
 def lookup_ceiling(df: DataFrame, col: str, bands: DataFrame, bound: str,
                    keep=("y_start", "y_end")) -> DataFrame:
     """Attach the first band (by ``bound`` ascending) whose ``bound`` is at least
@@ -192,10 +175,6 @@ def first_action(events: DataFrame, types=("browse", "search")) -> DataFrame:
             .agg(F.min("event_time").alias("first_action_time")))
 
 
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
 def row_count(df: DataFrame, table: str, key: str) -> DataFrame:
     """Stored rows and distinct non-null first-column values of one table."""
     return df.agg(F.count(F.lit(1)).alias("row_count"),

@@ -15,7 +15,7 @@ from viewpulse.operators.validation import any_null, first_failed, flag_missing_
 from viewpulse.session import staged
 from viewpulse.sources.schemas import (CORE_TABLES, DOMAINS, EVENT_LOG, FOREIGN_KEYS, NOT_NULL, SCHEMAS,
                                        WIDTHS)
-from viewpulse.sources.tables import load_table
+from viewpulse.sources.tables import load_table, lookup_table
 from viewpulse.sources.warehouse import Warehouse
 
 # What can become of a row: it is stored, or the first of these rules that it breaks.
@@ -77,7 +77,7 @@ def create_and_load_tables(spark: SparkSession, root: str, warehouse: Warehouse
         refused = warehouse.read(f"{name}_quarantine").select("rule")
         found = warehouse.read(name).select(F.lit(STORED).alias("status")).union(refused).groupBy("status").agg(
             F.count("*").alias("n"))
-        listed = spark.createDataFrame([(s,) for s in [STORED, *RULES]], "status string")
+        listed = lookup_table(spark, [(s,) for s in [STORED, *RULES]], "status string")
         table = listed.join(F.broadcast(found), "status", "left").select(
             F.lit(name).alias("table_name"), "status", F.coalesce("n", F.lit(0)).cast("long").alias("row_count"))
         counts = table if counts is None else counts.unionByName(table)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.functions.columns import band, safe_ratio, week_start
-from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, steps_reached
+from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, sessions_by_step, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
 from viewpulse.operators.plays import PLAY_START, ads_by_play, play_summary, play_viewers, plays
 from viewpulse.operators.relational import broadcast_if_small, one_row
@@ -37,18 +37,12 @@ def funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
     """The viewing funnel per session device (null devices form a group)."""
     events = _t(spark, root, "user_events")
     sessions = _t(spark, root, "sessions").select("session_id", "device_type")
-    reached = steps_reached(events, VIEWING_STEPS).join(sessions, "session_id")
-    counts = reached.groupBy("device_type", "step").agg(F.count(F.lit(1)).alias("sessions"))
-    devices = (sessions.join(events.select("session_id").distinct(), "session_id", "left_semi")
-               .select("device_type").distinct())
-    n = len(VIEWING_STEPS)
-    grid = devices.select("device_type", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("step"))
-    joined = grid.join(counts, grid["device_type"].eqNullSafe(counts["device_type"])
-                       & (grid["step"] == counts["step"]), "left").select(
-        grid["device_type"], grid["step"],
-        F.coalesce(counts["sessions"], F.lit(0)).cast("long").alias("sessions"))
+    # Sessions with events but without the first step count for their device, with nothing reached.
+    reached = (sessions.join(events.select("session_id").distinct(), "session_id", "left_semi")
+               .join(steps_reached(events, VIEWING_STEPS), "session_id", "left"))
+    counts = sessions_by_step(reached, VIEWING_STEPS, "device_type")
     first = F.first("sessions").over(Window.partitionBy("device_type").orderBy("step"))
-    return joined.select("device_type", F.col("step").cast("int").alias("step"), "sessions",
+    return counts.select("device_type", F.col("step").cast("int").alias("step"), F.col("sessions").cast("long"),
                          safe_ratio(F.col("sessions"), first).alias("overall_rate"))
 
 

@@ -41,10 +41,6 @@ def log_rows(events: DataFrame) -> DataFrame:
     return events.select(*LOG_COLUMNS)
 
 
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
-
-
 def lookup_table(spark: SparkSession, rows, schema) -> DataFrame:
     """An inline relation (weights, bands, rules) given as Python rows."""
     return spark.createDataFrame(rows, schema)
