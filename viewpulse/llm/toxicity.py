@@ -10,8 +10,9 @@ text, goes through a logistic curve to a score between 0 and 1.
 Everything is learned from labelled documents: words far more frequent in
 toxic documents than in others form the lexicon, with log odds as weights; a
 phrase around a lexicon word found only in clean documents is an exception; the
-curve is fitted on documents that had no part in choosing the words. At most
-``MAX_LABELLED`` labelled documents, chosen by a hash of their id, are used.
+curve is fitted on documents that had no part in choosing the words. About
+``MAX_LABELLED`` labelled documents, chosen by a hash of their id, are used at most,
+and the ``MAX_LEXICON`` clearest words and most frequent exceptions.
 
 Null and empty texts have no matches and get the score of such texts. Each row
 is scored by itself, so repeated rows get equal scores.
@@ -20,17 +21,20 @@ is scored by itself, so repeated rows get equal scores.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import fold, read, slices, texts_of
+from viewpulse.llm.common import fold, read, slices, texts_of, unused_name
+from viewpulse.session import checkpointed
 
 MAX_LABELLED = 30_000
 MAX_LEXICON = 5_000
@@ -63,7 +67,7 @@ FOLD = _fold_table()
 
 def folded(text: str) -> str:
     """The text in lower-case plain letters, its words set apart by spaces."""
-    return f" {text.lower().replace('$$', ' ').translate(FOLD)} "
+    return f" {text.lower().translate(FOLD)} "
 
 
 @dataclass
@@ -89,8 +93,10 @@ def matches(automaton: ahocorasick.Automaton, text: str) -> list[tuple[int, int,
     if not len(automaton):
         return []
     hits = [(end - n, end, weight, word) for end, (n, weight, word) in automaton.iter(text)]
-    if excused := [(a, b) for a, b, weight, _ in hits if weight is None]:
-        hits = [h for h in hits if not any(a <= h[0] and h[1] <= b for a, b in excused)]
+    if excused := sorted((a, b) for a, b, weight, _ in hits if weight is None):
+        # The furthest end of the exceptions that begin at or before a word tells if one holds it.
+        starts, reach = [a for a, _ in excused], list(accumulate((b for _, b in excused), max))
+        hits = [h for h in hits if not (i := bisect_right(starts, h[0])) or reach[i - 1] < h[1]]
     return hits
 
 
@@ -172,18 +178,14 @@ def learn(examples: DataFrame, min_support: int = 4, min_odds: float = 2.5) -> L
     """Learn a lexicon from ``examples`` (doc_id, text, toxic 0 or 1; other labels are left out).
 
     Three quarters of the documents choose the words, the rest fits the curve.
-    Without examples every text scores 0.
+    Without examples every text scores 0. For large tables, see :func:`labelled`.
     """
     examples = examples.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("long"))
-    n = examples.count()
-    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    if n > MAX_LABELLED:
-        examples = examples.where(order < int(MAX_LABELLED / n * (1 << 30)))
-    choosing = examples.where(order % 4 != 0)
+    choosing = examples.where(_order() % 4 != 0)
     lexicon = Lexicon(_lexicon_words(choosing, min_support, min_odds))
     if lexicon.weights:
         lexicon.exceptions = _exceptions(choosing, lexicon, min_support)
-    rows = measured(examples.where(order % 4 == 0), lexicon, "toxic").collect()
+    rows = measured(examples.where(_order() % 4 == 0), lexicon, "toxic").collect()
     if not rows:
         lexicon.curve = (-30.0, 0.0, 0.0)
         return lexicon
@@ -192,34 +194,57 @@ def learn(examples: DataFrame, min_support: int = 4, min_odds: float = 2.5) -> L
     return lexicon
 
 
+def _order() -> Column:
+    """A repeatable random number for each doc_id."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+
+
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """About MAX_LABELLED texts, or all there are, with their toxicity label.
+
+    Without the fifth of the documents held out for tests. The ids are chosen from the
+    labels alone, so only the chosen texts are ever moved.
+    """
+    known = labels.where((fold(F.col("doc_id"), 5) != 0) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"))
+    share = MAX_LABELLED / max(known.count(), MAX_LABELLED)
+    chosen = known.where(_order() < int(share * (1 << 30)))
+    return checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+
+
 def measured(docs: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
-    """``keep`` columns of each document with its matched weight and density (null text: 0)."""
-    schema = docs.select(*keep).schema.add("matched", "double").add("density", "double")
+    """``keep`` columns of each document with its matched weight and density (null text: 0).
+
+    These are the last two columns. If ``keep`` has columns of the same name, the new ones
+    get an underscore before it; so do score and predicted below.
+    """
+    kept = docs.select(*[F.col(f"`{c}`") for c in keep])
+    text, *names = (unused_name(kept, n) for n in ("text", "matched", "density"))
+    schema = kept.schema
+    for name in names:
+        schema = schema.add(name, "double")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
-        for batch in batches:
-            found = [features(automaton, t.decode("utf-8", "replace")) for t in texts_of(batch["_text"])]
+        for batch in slices(batches, column=text):
+            found = [features(automaton, t.decode("utf-8", "replace")) for t in texts_of(batch[text])]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[i] for i in range(len(keep))),
-                 pa.array([f[0] for f in found], pa.float64()),
-                 pa.array([f[1] for f in found], pa.float64())], schema.names)
+                [*(batch[i] for i in range(len(keep))), *(pa.array([f[i] for f in found], pa.float64()) for i in (0, 1))],
+                schema.names)
 
-    return docs.select(*keep, F.col("text").cast("string").alias("_text")).mapInArrow(measure, schema)
+    return docs.select(*[F.col(f"`{c}`") for c in keep], F.col("text").cast("string").alias(text)).mapInArrow(measure, schema)
 
 
 def scored(docs: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
     """``keep`` columns with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on)."""
     a, b, c = lexicon.curve
-    score = 1 / (1 + F.exp(-(F.lit(a) + b * F.col("matched") + c * F.col("density"))))
-    return measured(docs, lexicon, *keep).select(*keep, score.alias("score")) \
-        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
-
-
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label, without the fifth of the documents held out for tests."""
-    known = labels.where(fold(F.col("doc_id"), 5) != 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+    found = measured(docs, lexicon, *keep)
+    matched, density = (F.col(f"`{n}`") for n in found.columns[-2:])
+    kept = found.drop(*found.columns[-2:])
+    score, predicted = unused_name(kept, "score"), unused_name(kept, "predicted")
+    value = 1 / (1 + F.exp(-(F.lit(a) + b * matched + c * density)))
+    return found.select(*[F.col(f"`{n}`") for n in kept.columns], value.alias(score)).withColumn(
+        predicted, (F.col(score) >= 0.5).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -234,4 +259,5 @@ def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
     """``docs`` without toxic ones; columns and other rows stay as they are."""
     known = labelled(read(spark, root, "documents", "doc_id", "text"),
                      read(spark, root, "labels", "doc_id", "toxic"))
-    return scored(docs, learn(known), *docs.columns).where("predicted = 0").select(*docs.columns)
+    found = scored(docs, learn(known), *docs.columns)
+    return found.where(F.col(found.columns[-1]) == 0).drop(*found.columns[-2:])
