@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # A word is a run of characters other than ASCII white space. Python's
 # bytes.split() cuts at exactly the same characters.
 WORD = r"[^\x20\x09-\x0D]+"
-# Words that a worker keeps results for; beyond that it starts anew.
-MAX_WORDS = 1_500_000
+# Memory that a worker's table of words may take; beyond that it starts anew.
+MAX_WORD_BYTES = 32 << 20
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -62,12 +62,18 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20,
 
 
 class _WordHashes(dict):
-    """64-bit hashes of words, each computed once; a full table is cleared."""
+    """64-bit hashes of frequent words; a full table is cleared."""
+
+    taken = 0
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= 64:  # longer ones hardly come again
+            self.taken += len(word) + 150  # with the entry, its key and its value
+            if self.taken > MAX_WORD_BYTES:
+                self.clear()
+                self.taken = len(word) + 150
+            self[word] = value
         return value
 
 
