@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from viewpulse.plans import approx, catalog, checks, jobs, journeys, loading, metrics, models, records
+from viewpulse.plans import approx, audiences, catalog, checks, jobs, journeys, loading, metrics, models, records
 
 SQL_DIR = Path(__file__).parent / "sql"
 
@@ -55,6 +55,10 @@ JOBS = {
     "time_to_upgrade": journeys.time_to_upgrade,
     "plan_downgrades_share": journeys.plan_downgrades_share,
     "ad_load_return": journeys.ad_load_return,
+    # audiences
+    "audience_cube": audiences.audience_cube,
+    "shared_accounts": audiences.shared_accounts,
+    "evaluate_recommendations": audiences.evaluate_recommendations,
     # quality checks and profiles
     "check_not_null": checks.check_not_null,
     "check_types": checks.check_types,
