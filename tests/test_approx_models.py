@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck, sf_dir
 from viewpulse.operators import propensity
+from viewpulse.operators.recommend import TASTE_WEIGHT
 from viewpulse.plans import approx, models
 
 
@@ -105,6 +106,11 @@ def _brute_force_recommendations(root, n=10, top_genres=3):
     for u, c in con.execute("""SELECT DISTINCT user_id, content_id FROM user_events
                                WHERE event_type = 'play_start' AND content_id IS NOT NULL""").fetchall():
         watched[u].add(c)
+    started = defaultdict(int)
+    for seen in watched.values():
+        for c in seen:
+            if genre_of.get(c) is not None:
+                started[genre_of[c]] += 1
     out = {}
     for (u,) in con.execute("SELECT user_id FROM users").fetchall():
         seen = watched.get(u, set())
@@ -117,8 +123,8 @@ def _brute_force_recommendations(root, n=10, top_genres=3):
         for g in genres:
             picks += [c for c in order if genre_of[c] == g and c not in seen][:n]
         picks += [c for c in order if c not in seen][:n]
-        uniq = list(dict.fromkeys(picks))[:n]
-        out[u] = uniq
+        taste = {g: counts[g] / (started[g] / sum(started.values())) for g in counts}
+        out[u] = sorted(set(picks), key=lambda c: (-plays.get(c, 0) * (taste.get(genre_of[c], 0.0) + TASTE_WEIGHT), c))[:n]
     return out
 
 

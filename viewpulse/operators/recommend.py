@@ -1,8 +1,10 @@
 """Unwatched-title recommendations from everyone's viewing.
 
 Titles are ranked by how many plays they drew, overall and within each genre.
-Each user gets, in order, the best-ranked titles they have never started from
-their most-watched genres, then from the overall ranking.
+The best-ranked titles that a user has never started, overall and from their
+most-watched genres, are the candidates. They are ordered by plays times how much
+more than others the user watches the title's genre. That factor is held near 1 until
+a user has started many titles, so a few starts don't outweigh what everyone watches.
 
 Skipping watched titles is exact without pairing users with titles: in a
 ranked list, the k-th title a user has not watched sits at rank
@@ -24,6 +26,9 @@ from viewpulse.operators.plays import PLAY_START
 
 POPULAR = "popular"
 
+# Titles a user must have started for their own taste to count as much as everyone's.
+TASTE_WEIGHT = 20
+
 # Largest catalog whose ranked lists are broadcast to every executor.
 CATALOG_BROADCAST_MAX = 1_000_000
 
@@ -43,12 +48,12 @@ def ranked_titles(events: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def ranked_lists(ranked: DataFrame) -> DataFrame:
-    """Every ranked list as rows (list_key, rank, content_id, title, genre)."""
+    """Every ranked list as rows (list_key, rank, content_id, title, genre, plays)."""
     by_genre = ranked.where(F.col("genre").isNotNull()).select(
         F.concat(F.lit("genre:"), "genre").alias("list_key"), F.col("genre_rank").alias("rank"),
-        "content_id", "title", "genre")
+        "content_id", "title", "genre", "plays")
     overall = ranked.select(F.lit(POPULAR).alias("list_key"), F.col("overall_rank").alias("rank"),
-                            "content_id", "title", "genre")
+                            "content_id", "title", "genre", "plays")
     return by_genre.unionByName(overall)
 
 
@@ -98,9 +103,16 @@ def recommend(events: DataFrame, titles: DataFrame, users: DataFrame, n: int = 1
                           (F.col("k") + F.col("skipped")).alias("rank"))
              .join(lists, ["list_key", "rank"]))
     best = (picks.groupBy("user_id", "content_id")
-            .agg(F.min(F.struct("priority", "k", "title", "genre", "list_key")).alias("b")))
-    order = F.row_number().over(Window.partitionBy("user_id").orderBy("b.priority", "b.k"))
-    out = best.select("user_id", "content_id", "b.*", order.alias("rec_rank"))
+            .agg(F.min(F.struct("priority", "title", "genre", "plays", "list_key")).alias("b"))
+            .select("user_id", "content_id", "b.*"))
+    # A genre's share of all titles started says how much of it to expect from anyone.
+    shares = affinity.groupBy("genre").agg(F.sum("n_titles").alias("n")).select(
+        "genre", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
+    taste = affinity.join(F.broadcast(shares) if small else shares, "genre").select(
+        "user_id", "genre", (F.col("n_titles") / F.col("share")).alias("taste"))
+    score = F.col("plays") * (F.coalesce("taste", F.lit(0.0)) + TASTE_WEIGHT)
+    order = F.row_number().over(Window.partitionBy("user_id").orderBy(score.desc(), "content_id"))
+    out = best.join(taste, ["user_id", "genre"], "left").withColumn("rec_rank", order)
     return out.where(F.col("rec_rank") <= n).select(
         "user_id", F.col("rec_rank").cast("int").alias("rank"), "content_id", "title", "genre",
         F.when(F.col("list_key") == POPULAR, F.lit("popular")).otherwise(F.lit("genre"))

@@ -32,7 +32,7 @@ def upgrade_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def title_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Up to ``n`` titles per user that the user has never started: the most
-    played titles of their favourite genres, then the most played overall."""
+    """Up to ``n`` titles per user that the user has never started: those that
+    everyone plays most, with the user's favourite genres moved up."""
     return recommend(load_table(spark, root, "user_events"), load_table(spark, root, "titles"),
                      load_table(spark, root, "users"), n)
