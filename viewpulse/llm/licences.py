@@ -6,10 +6,12 @@ trained on pieces of the templates below and on paragraphs of the corpus that
 match no template. Only n-grams from the templates with more than function words
 have weights, so paragraphs without such words are other text at once. How often
 a notice occurs in the corpus has no influence on that. A prediction stands
-if it is surer than nearly all corpus paragraphs kept for calibration, and if
-the paragraph shares enough three-word runs with a template of the family;
-else the paragraph is ``unknown``. At most ``MAX_BACKGROUND`` corpus documents,
-chosen by a hash, are used for training and calibration.
+if it is surer than nearly all corpus paragraphs kept for calibration, if the
+paragraph shares enough three-word runs with a template of the family, and if it has
+the same words that tell licences apart, such as NC or Lesser; else the paragraph
+is ``unknown``. So is a notice of a licence without templates. At most ``MAX_BACKGROUND`` corpus documents,
+chosen by a hash, are used for training and calibration, and of their paragraphs the
+first ``MAX_PARAGRAPH`` characters.
 
 Null and empty texts have no notices. Each row is scanned by itself.
 """
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from viewpulse.llm.common import read, slices, texts_of
 
 MAX_BACKGROUND = 2_000
+MAX_PARAGRAPH = 2_000
 MIN_OVERLAP = 0.5
 OTHER, UNKNOWN = "other", "unknown"
 
@@ -35,40 +38,60 @@ TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+        "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License", "SPDX-License-Identifier: Apache-2.0"],
+    "Apache-1.1": [
+        "Licensed under the Apache License, Version 1.1.", "The Apache Software License, Version 1.1",
+        "SPDX-License-Identifier: Apache-1.1"],
     "MIT": [
         "Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction"],
+        "documentation files (the \"Software\"), to deal in the Software without restriction",
+        "MIT License", "SPDX-License-Identifier: MIT"],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"],
+        "Public License as published by the Free Software Foundation",
+        "GNU General Public License", "SPDX-License-Identifier: GPL"],
+    "AGPL": [
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: AGPL"],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation"],
+        "General Public License as published by the Free Software Foundation",
+        "SPDX-License-Identifier: LGPL"],
     "BSD": [
         "Released under the BSD 3-Clause License.", "Distributed under the BSD license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"],
+        "the following conditions are met",
+        "BSD 3-Clause License", "SPDX-License-Identifier: BSD"],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0."],
-    "CC-BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+        "Licensed under the Mozilla Public License 2.0.", "SPDX-License-Identifier: MPL-2.0"],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License 2.0.", "SPDX-License-Identifier: EPL"],
     "CC0": [
         "Dedicated to the public domain under CC0 1.0.",
-        "To the extent possible under law, the author has waived all copyright and related rights to this work."],
+        "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+        "SPDX-License-Identifier: CC0-1.0"],
+} | {
+    f"CC-BY{code}": [
+        f"Licensed under CC BY{code} 4.0.", f"SPDX-License-Identifier: CC-BY{code}-4.0",
+        f"This work is licensed under a Creative Commons Attribution{name} 4.0 International License."]
+    for code, name in {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial",
+                       "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}.items()
 }
 
+#: Words that tell licences with much the same notices apart. The short codes count after "by" only.
+TELLING = {b"mozilla": "mpl", b"mpl": "mpl", b"eclipse": "epl", b"epl": "epl", b"lesser": "lgpl", b"lgpl": "lgpl",
+           b"affero": "agpl", b"agpl": "agpl", b"sharealike": "sa", b"noncommercial": "nc", b"noderivatives": "nd",
+           b"noderivs": "nd"}
+CODES = {b"sa": "sa", b"nc": "nc", b"nd": "nd"}
+
 #: Words of the templates that say nothing about licences.
 FUNCTION_WORDS = frozenset(
     b"all and any are as at by can do for from has in is it may not of or that the this to under who with without you".split())
@@ -86,12 +109,32 @@ def ngrams(words: list[bytes], lengths: tuple[int, ...] = (1, 2, 3)) -> set[byte
     return {b" ".join(words[i:i + n]) for n in lengths for i in range(len(words) - n + 1)}
 
 
-TEMPLATE_RUNS = {f: [ngrams(words_of(t.encode()), (3,)) for t in texts] for f, texts in TEMPLATES.items()}
+def runs_of(words: list[bytes]) -> set[bytes]:
+    """Three-word runs; fewer words are one run."""
+    return ngrams(words, (3,)) or {b" ".join(words)}
+
+
+def telling(words: list[bytes]) -> set[str]:
+    """What sets the licence of a notice apart from similar ones."""
+    found, after_by = {TELLING[w] for w in words if w in TELLING}, False
+    for word, following in zip(words, [*words[1:], b""]):
+        after_by = word == b"by" or after_by and word in CODES
+        found |= {CODES[following]} if after_by and following in CODES else set()
+        if word == b"identifier":  # of an SPDX line; a licence without templates is none of the others
+            found |= set() if following in SPDX_NAMES else {"another"}
+    if b"apache" in words and b"1" in words[words.index(b"apache"):][:6]:
+        found.add("apache 1")
+    return found
+
+
+SPDX_NAMES = {words_of(t.encode())[3] for texts in TEMPLATES.values() for t in texts if t.startswith("SPDX")}
+TEMPLATE_RUNS = {f: [runs_of(words_of(t.encode())) for t in texts] for f, texts in TEMPLATES.items()}
+TEMPLATE_TELLING = {f: telling(words_of(texts[0].encode())) for f, texts in TEMPLATES.items()}
 
 
 def template_overlap(words: list[bytes], *families: str) -> float:
     """The largest share of three-word runs in common with a template of the families."""
-    runs = ngrams(words, (3,))
+    runs = runs_of(words)
     return max(len(runs & own) / max(1, min(len(runs), len(own))) for f in families for own in TEMPLATE_RUNS[f])
 
 
@@ -121,7 +164,7 @@ class Classifier:
             return None
         family = list(TEMPLATES)[best]
         overlap = template_overlap(words, family)
-        sure = p[best] >= self.certainty and overlap >= MIN_OVERLAP
+        sure = p[best] >= self.certainty and overlap >= MIN_OVERLAP and telling(words) == TEMPLATE_TELLING[family]
         return family if sure else UNKNOWN, float(p[best]), overlap
 
 
@@ -197,5 +240,6 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     share = min(1.0, MAX_BACKGROUND / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).where("text is not null")
     paragraphs = sample.select("doc_id", F.explode(F.split("text", "\n")).alias("p")) \
+        .select("doc_id", F.left("p", F.lit(MAX_PARAGRAPH)).alias("p")) \
         .orderBy(F.xxhash64("doc_id", "p")).limit(10 * MAX_BACKGROUND).collect()
     return scan(docs, train([r["p"].encode() for r in paragraphs]))
