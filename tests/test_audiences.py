@@ -25,7 +25,7 @@ def test_overlaps(spark, hot):
     rng = random.Random(9)
     rows = [(rng.choice([1, 1, 2, 3, 4]), a := rng.randint(0, 400), a + rng.choice([-1, 0, 1, 2, 3, 60])) for _ in range(260)]
     rows += [(5, 0, 10), (5, 10, 20), (6, 3, 4), (6, 3, 4)]
-    at = lambda minute: START + dt.timedelta(minutes=minute)
+    at = lambda minute: START + dt.timedelta(minutes=minute)
     spans = spark.createDataFrame([(u, at(a), at(z)) for u, a, z in rows] + [(7, at(0), None)],
                                   "user_id long, event_time timestamp_ntz, end_time timestamp_ntz")
     by_user, want = defaultdict(list), {}

@@ -84,6 +84,35 @@ def checkpointed(df):
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Staged tables of a computation in steps, each kept only as long as it is needed.
+
+    A table put under a name replaces the earlier one of that name, whose files
+    are deleted once the new one is written. So an iteration holds one copy of
+    its state, however many rounds it takes. Whatever is left goes at the end of
+    the program.
+    """
+
+    def __init__(self) -> None:
+        self._paths: dict[str, str] = {}
+
+    def put(self, name: str, df):
+        """Write ``df``, read it back, and delete what had this name before."""
+        spark = df.sparkSession
+        path = f"{shared_dir(spark)}/viewpulse-stage/{uuid.uuid4().hex}"
+        atexit.register(_remove_staged, spark, path)
+        df.write.parquet(path)
+        self.drop(spark, name)
+        self._paths[name] = path
+        return spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, spark: SparkSession, *names: str) -> None:
+        """Delete the tables of these names, which nothing may read any more."""
+        for name in names:
+            if name in self._paths:
+                _remove_staged(spark, self._paths.pop(name))
+
+
 @contextmanager
 def staged(df):
     """Freeze ``df`` for several consumers, then remove the staged copy.
