@@ -64,7 +64,7 @@ def test_quality_counts(spark, docs, texts):
         again = {k + j for k, g in enumerate(grams) if n[g] > 1 for j in range(5)}
         want.append((i, len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")),
                      len(full) - len(set(full)), len(again), len(full)))
-    order = lambda r: tuple((x is None, x or 0) for x in r)
+    order = lambda r: tuple((x is None, x or 0) for x in r)
     assert sorted(map(tuple, got), key=order) == sorted(want, key=order)
 
 
@@ -100,7 +100,7 @@ def test_toxicity_learns_words_and_folds_disguises(spark):
 
 def test_toxicity_exception_phrases():
     lexicon = toxicity.Lexicon({"trash": 2.0}, {"trash can"})
-    find = lambda text: len(toxicity.matches(lexicon.automaton(), toxicity.folded(text)))
+    find = lambda text: len(toxicity.matches(lexicon.automaton(), toxicity.folded(text)))
     assert (find("what trash"), find("the trash can"), find("trash, trash can")) == (1, 0, 1)
 
 
@@ -295,12 +295,12 @@ def test_packing_round_trip(docs, texts):
 
 
 def test_language_model(docs, texts):
-    held = lambda i: zlib.crc32(str("" if i is None else i).encode()) % 10 == 0
+    held = lambda i: zlib.crc32(str("" if i is None else i).encode()) % 10 == 0
     rows = language_model.model_scores(docs, language_model.fold(F.col("doc_id"), 10) != 0).collect()
     tokens = [(i, [*(t or "").encode().lower().split(), b" "]) for i, t, *_ in texts]
     counts = Counter(w for i, ws in tokens if not held(i) for w in ws)
     total = sum(counts.values())
-    base = lambda w: math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1)))
+    base = lambda w: math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1)))
     want = sorted(((i or -1, not held(i), len(ws), sum(w in counts for w in ws), total, sum(map(base, ws))) for i, ws in tokens))
     for r, w in zip(sorted((r["doc_id"] or -1, *r[1:6]) for r in rows), want, strict=True):
         assert r[:5] == w[:5] and math.isclose(r[5], w[5], rel_tol=1e-9)

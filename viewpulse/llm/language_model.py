@@ -188,7 +188,7 @@ def learn_weights(statistics: np.ndarray, n_distinct: int, steps: int = 100) ->
     """Weights of the pair, word and uniform estimates by context bucket, by expectation-maximisation."""
     weights = np.tile(PRIOR, (CONTEXTS, 1))
     context = statistics[:, 0].astype(int)
-    value = lambda b: np.where(b == -99, 0.0, 10 ** (b / BINS))
+    value = lambda b: np.where(b == -99, 0.0, 10 ** (b / BINS))
     estimates = np.column_stack([value(statistics[:, 1]), value(statistics[:, 2]),
                                  np.full(len(statistics), 1 / (n_distinct + 1))])
     for _ in range(steps):
@@ -224,7 +224,7 @@ def model_scores(docs: DataFrame, training: Column) -> DataFrame:
         mixed = np.einsum("ij,ji->i", weights[_context(before)], np.stack([
             pair / np.maximum(before, 1), count / max(1, n_tokens), np.full(len(count), 1 / (n_distinct + 1))]))
         starts = np.cumsum(lengths) - lengths
-        per_text = lambda x: np.add.reduceat(x, starts)
+        per_text = lambda x: np.add.reduceat(x, starts)
         return pa.table({
             "doc_id": texts["doc_id"], "training": texts["training"], "n_tokens": pa.array(lengths),
             "n_known": pa.array(per_text((count > 0).astype(np.int64))),

@@ -42,7 +42,7 @@ def source_targets(sized: DataFrame) -> DataFrame:
     everywhere = Window.partitionBy(F.lit(0))
     by_name = everywhere.orderBy(F.col("source").asc_nulls_last())
     turn = F.pmod(F.row_number().over(by_name) - 1, F.lit(len(WEIGHTS)))
-    pick = lambda values: F.get(F.array(*map(F.lit, values)), F.col("turn"))
+    pick = lambda values: F.get(F.array(*map(F.lit, values)), F.col("turn"))
     # Sources fill up in order of how much a weight of 1 may cost them at most.
     in_order = everywhere.orderBy("fills_at", F.col("source").asc_nulls_last())
     before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(0, Window.unboundedFollowing)
@@ -85,7 +85,7 @@ def mixed(docs: DataFrame) -> DataFrame:
                          .withColumn("part", F.shiftrightunsigned("key", 54).cast("int")))
     words = F.col("size") * F.col("n")
     targets = source_targets(items.select("source", words.alias("size")))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
 
     # Words before each part of a source, then before each document of the part.
     parts = items.groupBy("source", "part").agg(F.sum(words).alias("words"))

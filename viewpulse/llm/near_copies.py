@@ -15,8 +15,11 @@ next point is later than the latest register is done.
 **Search.** Exact copies count once. Texts that agree in a whole band of
 registers meet in a bucket. There, each is compared with one leader, so a group
 of a million near copies costs a million comparisons. Whatever is still in
-another group than others of its bucket is compared with further leaders, and
-in the end with every text of the other groups there.
+another group than others of its bucket is compared with further leaders while
+that helps, and in the end with all texts of the other groups there that can be
+near copies: those about as far from the first leader or, where many are left,
+those that share a rare shingle. Pairs whose registers differ too often aren't
+compared at all.
 
 Null texts are alone in their class. Texts without words are copies of each
 other. Rows that repeat a text share a class. A doc_id may be null or repeat: it
@@ -29,16 +32,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm.common import mix, read, slices, texts_of, unused_name, word_hashes
 from viewpulse.llm.components import linked_groups
-from viewpulse.session import checkpointed
+from viewpulse.session import Steps, checkpointed
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 SIMILAR = 0.8
+SKETCH = BANDS * ROWS // 16
+SKETCHES = [f"sketch_{i}" for i in range(SKETCH)]
+# Of 64 registers, texts that overlap by SIMILAR differ in 13 on average; one such pair in 20,000 differs in more than this.
+MOST_UNLIKE = 26
 # Odd multipliers that spread the words of a shingle over 64 bits.
 _SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                     0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -101,35 +108,97 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(ROWS):
             keys = mix(keys * _SPREAD[0] + bits[:, :, row] + np.arange(BANDS, dtype=np.uint64))
         size = np.bincount(owner, counts, batch.num_rows).astype(np.int64)
+        # Four bits of each register, 16 registers to a number.
+        digits = (mix(bits.reshape(-1, SKETCH, 16)) >> np.uint64(60)) << (np.arange(16, dtype=np.uint64) * np.uint64(4))
+        sketch = np.bitwise_or.reduce(digits, axis=2).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array(size),
              pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()),
-                                      pa.array(keys.astype(np.int64).ravel()))],
-            ["doc_id", "text_key", "size", "bands"])
+                                      pa.array(keys.astype(np.int64).ravel())),
+             *(pa.array(part) for part in np.ascontiguousarray(sketch.T))],
+            ["doc_id", "text_key", "size", "bands", *SKETCHES])
 
 
-def _overlaps(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes whose texts' multiset overlap is at least SIMILAR."""
-    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            owner, ids, counts = shingles(list(texts_of(batch["text"])))
-            cuts = np.searchsorted(owner, np.arange(1, batch.num_rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array([x.tobytes() for x in np.split(ids, cuts)], pa.binary()),
-                 pa.array([x.astype(np.int32).tobytes() for x in np.split(counts, cuts)], pa.binary())],
-                ["node", "ids", "counts"])
+def _close(m: Column, n: Column) -> Column:
+    """Whether two texts' sizes and registers allow an overlap of SIMILAR."""
+    unlike = F.lit(0)
+    for part in SKETCHES:
+        bits = m[part].bitwiseXOR(n[part])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        unlike += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return (F.least(m["size"], n["size"]) >= SIMILAR * F.greatest(m["size"], n["size"])) & (unlike <= MOST_UNLIKE)
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        owner, ids, counts = shingles(list(texts_of(batch["text"])))
+        cuts = np.searchsorted(owner, np.arange(1, batch.num_rows))
+        yield pa.RecordBatch.from_arrays(
+            [batch["node"], pa.array([x.tobytes() for x in np.split(ids, cuts)], pa.binary()),
+             pa.array([x.astype(np.int32).tobytes() for x in np.split(counts, cuts)], pa.binary())],
+            ["node", "ids", "counts"])
+
+
+def _measured(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """``pairs`` with the distance of their bags, 1 less the overlap, and whether they are near copies."""
+    names = pairs.columns
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("ids_a", "counts_a", "ids_b", "counts_b")]
-            similar = [_overlap(*bags_of) >= SIMILAR for bags_of in zip(*columns)]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            columns = zip(*(batch[c] for c in ("ids_a", "counts_a", "ids_b", "counts_b")))
+            overlap = np.array([_overlap(*(x.as_buffer() for x in bags_of)) for bags_of in columns], np.float64)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in names), pa.array(1 - overlap), pa.array(overlap >= SIMILAR)],
+                [*names, "distance", "linked"])
+
+    def side(x: str) -> DataFrame:
+        return bags.select(F.col("node").alias(x), F.col("ids").alias(f"ids_{x}"), F.col("counts").alias(f"counts_{x}"))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = checkpointed(texts.join(nodes, "node").mapInArrow(bags, "node long, ids binary, counts binary"))
-    side = lambda x: found.select(F.col("node").alias(x), F.col("ids").alias(f"ids_{x}"),
-                                  F.col("counts").alias(f"counts_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verify, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        *names, "ids_a", "counts_a", "ids_b", "counts_b").mapInArrow(
+        measure, f"{', '.join(f'{c} long' for c in names)}, distance double, linked boolean")
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each bag."""
+    for batch in batches:
+        for node, ids, counts in zip(*(batch[c] for c in ("node", "ids", "counts"))):
+            ids = np.frombuffer(ids.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ids), node.as_py())), pa.array(ids),
+                 pa.array(np.frombuffer(counts.as_buffer(), np.int32))], ["node", "id", "count"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, as many as a near copy may lack and one more; ``rest`` counts from there on."""
+    for batch in batches:
+        for node, shingles_of in zip(batch["node"], batch["ranked"]):
+            n, ids, counts = (np.asarray(shingles_of.values.field(c)) for c in ("n", "id", "count"))
+            before = np.cumsum(counts) - counts
+            size = int(counts.sum())
+            rare = (before <= (1 - SIMILAR) * size + 1e-6) & (n > 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(int(rare.sum()), node.as_py())), pa.array(ids[rare]),
+                 pa.array((size - before[rare]).astype(np.int64))], ["node", "id", "rest"])
+
+
+def _partners(nodes: DataFrame, bags: DataFrame) -> DataFrame:
+    """Pairs of ``nodes`` (node, trait, root) in different groups that share one of their rarest shingles.
+
+    Near copies always do: a text without any rare shingle of the other lacks too
+    much of it. So texts that only have a frequent passage in common don't meet.
+    """
+    elements = checkpointed(bags.join(nodes.select("node"), "node").mapInArrow(_elements, "node long, id long, count int"))
+    spread = elements.groupBy("id").agg(F.count("*").alias("n"))
+    ranked = elements.join(spread, "id").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "id", "count"))).alias("ranked"))
+    rare = checkpointed(ranked.mapInArrow(_rarest, "node long, id long, rest long").join(nodes, "node"))
+    others = rare.select("id", *(F.col(c).alias(f"{c}_b") for c in ("node", "trait", "root", "rest")))
+    # Before the first shingle they share nothing is common, so the rest must hold the whole overlap.
+    enough = F.least("rest", "rest_b") >= SIMILAR / (1 + SIMILAR) * (F.col("trait.size") + F.col("trait_b.size")) - 1e-6
+    return rare.join(others, "id").where(
+        (F.col("node") < F.col("node_b")) & (F.col("root") != F.col("root_b")) & enough & _close(F.col("trait"), F.col("trait_b"))) \
+        .select("node", "root", "node_b", "root_b")
 
 
 def _overlap(ids_a: bytes, counts_a: bytes, ids_b: bytes, counts_b: bytes) -> float:
@@ -151,21 +220,26 @@ def _rooted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     keyed = docs.select(
         F.col("doc_id").cast("long"), F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_key"),
         F.col("text").cast("string"))
-    rows = checkpointed(keyed.mapInArrow(_bands, "doc_id long, text_key binary, size long, bands array<long>")
+    rows = checkpointed(keyed.mapInArrow(_bands, "doc_id long, text_key binary, size long, bands array<long>, "
+                                          + ", ".join(f"{part} long" for part in SKETCHES))
                         .withColumn("node", F.monotonically_increasing_id()))
     # Exact copies are one node, which the first of them stands for.
     nodes = checkpointed(rows.where("text_key is not null").groupBy("text_key").agg(
-        F.min_by(F.struct("node", "size", "bands"), "node").alias("n"), F.min("doc_id").alias("doc_id"))
+        F.min_by(F.struct("node", "size", "bands", *SKETCHES), "node").alias("n"), F.min("doc_id").alias("doc_id"))
         .select("text_key", "doc_id", "n.*"))
-    members = nodes.select("node", F.col("size").alias("trait"), F.explode("bands").alias("bucket"))
+    steps = Steps()
+    members = nodes.select("node", F.struct("size", *SKETCHES).alias("trait"), F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = checkpointed(members.join(shared, "bucket"))
-    texts = keyed.select("text_key", "text").join(nodes.select("text_key", "node").join(
-        members.select("node").distinct(), "node"), "text_key").groupBy("node").agg(F.first("text").alias("text"))
-
-    # Sizes that differ more than this can't overlap enough.
-    roots = linked_groups(members, lambda pairs: _overlaps(pairs, texts),
-                          close=lambda m, n: F.least(m, n) >= SIMILAR * F.greatest(m, n))
+    members = steps.put("members", members.join(shared, "bucket"))
+    # Only texts with a possible partner are read again; their bags are made once.
+    sought = steps.put("sought", nodes.select("text_key", "node").join(members.select("node").distinct(), "node"))
+    texts = keyed.join(sought, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    bags = steps.put("bags", texts.mapInArrow(_bags, "node long, ids binary, counts binary"))
+
+    roots = linked_groups(members, lambda pairs: _measured(pairs, bags),
+                          close=_close, reach=lambda m, n: F.lit(1 - SIMILAR),
+                          partners=lambda open_: _partners(open_, bags))
+    steps.drop(docs.sparkSession, "sought", "bags")
     return rows.select("doc_id", "text_key", "node"), nodes.join(roots, "node", "left").select(
         "text_key", "doc_id", F.coalesce("root", "node").alias("root"))
 

@@ -70,7 +70,7 @@ def text_counts(text: Column) -> Column:
     trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)), lambda x: F.xxhash64(x))
-    long = lambda c, name: F.coalesce(c, F.lit(0)).cast("long").alias(name)
+    long = lambda c, name: F.coalesce(c, F.lit(0)).cast("long").alias(name)
     return let(words, lambda w: F.struct(
         long(F.size(w), "n_words"), long(F.char_length(F.array_join(w, "")), "word_chars"),
         long(F.regexp_count(text, F.lit("[#*$%&|<>]")), "n_symbols"),

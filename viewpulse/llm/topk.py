@@ -160,7 +160,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, query_rows: int = 10
         return rows.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("q_row_no").head(k)
 
     best = Window.partitionBy("q_row_no").orderBy(F.col("score").desc(), "vec_id")
-    unless_missing = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
+    unless_missing = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
     return (_scored(paired(state), "q_row_no long, query_id long, vec_id long, score long", keep)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(unless_missing("query_id"), "rank", unless_missing("vec_id"), "score"))
