@@ -222,6 +222,19 @@ def test_near_copies_match_brute_force(docs, texts):
         sorted(str(sorted(set(v))) for v in want.values() if None not in v)
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark, monkeypatch):
+    """All pairs go through the leaders and the search by rare shingles."""
+    monkeypatch.setattr(components, "PAIRS_PER_NODE", 0)
+    passage = [f"common{i}" for i in range(100)]
+    rows = []
+    for group in range(40):
+        own = [f"own{group}x{i}" for i in range(30)]
+        for copy in range(group % 4 + 1):  # each copy has one more word than the original
+            rows.append((100 * group + copy, " ".join(passage + own + [f"copy{copy}"] * (copy > 0))))
+    got = near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 100 for i, _ in rows}
+
+
 def test_near_copies_with_null_and_repeated_ids(spark, tmp_path):
     texts = [sentence(60) for _ in range(9)]
     near = texts[6].rsplit(" ", 1)[0]
