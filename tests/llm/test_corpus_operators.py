@@ -178,6 +178,21 @@ def test_lines_with_changed_words_are_found(spark):
     assert sum(found) >= 0.98 * sum(similar) > 100, f"{sum(found)} of {sum(similar)}"
 
 
+def test_edit_distance_of_long_lines():
+    draw = random.Random(5)
+    for _ in range(200):
+        a, b = ("".join(draw.choices("abcé ", k=draw.randint(0, 80))) for _ in range(2))
+        assert lines.edit_distance(a, b) == distance(a, b), (a, b)
+
+
+def test_long_lines_with_changed_words_are_found(spark):
+    words = random.Random(5).choices(VOCABULARY, k=3000)
+    changed = " ".join(w if i % 50 else "other" for i, w in enumerate(words))
+    different = " ".join(w if i % 2 else "quite different" for i, w in enumerate(words))
+    rows = [(1, " ".join(words)), (2, changed), (3, different)]
+    assert sorted(kept_lines(spark, rows)) == sorted([rows[0][1], different])
+
+
 def test_lines_with_other_numbers_stay(spark):
     rows = ["Jan 3.1 Feb 5.4 Mar 9.9 Apr 12.0 May 17.2", "Jan 8.7 Feb 11.3 Mar 14.6 Apr 20.8 May 25.5", "gain -5", "gain 5"]
     assert sorted(kept_lines(spark, list(enumerate(rows)))) == sorted(rows)
