@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from viewpulse.llm import (
     components, language_model, licences, lines, mixing, near_copies, packing, quality, token_counts,
     topk, toxicity)
+from viewpulse.session import checkpointed
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -193,6 +194,16 @@ def test_long_lines_with_changed_words_are_found(spark):
     assert sorted(kept_lines(spark, rows)) == sorted([rows[0][1], different])
 
 
+def test_staged_steps_leave_no_shuffle_files(spark):
+    def shuffles() -> int:
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return sum(blocks.apply(i).isShuffle() for i in range(blocks.size()))
+
+    before = shuffles()
+    checkpointed(spark.range(1000).repartition(5, "id"))
+    assert shuffles() <= before
+
+
 def test_lines_with_other_numbers_stay(spark):
     rows = ["Jan 3.1 Feb 5.4 Mar 9.9 Apr 12.0 May 17.2", "Jan 8.7 Feb 11.3 Mar 14.6 Apr 20.8 May 25.5", "gain -5", "gain 5"]
     assert sorted(kept_lines(spark, list(enumerate(rows)))) == sorted(rows)
