@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from viewpulse.operators.funnel import VIEWING_STEPS, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
-from viewpulse.streaming.jobs import reached_step
+from viewpulse.streaming.jobs import reached_step, step_in
 
 TYPES = [t for _, types in VIEWING_STEPS for t in types] + ["ad_start", "heartbeat"]
 BASE = dt.datetime(2026, 6, 1)
@@ -67,6 +67,16 @@ def test_funnel_operator_matches_rule(spark, rows):
     assert counts == sorted(counts, reverse=True)
 
 
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sessions=st.lists(st.lists(st.tuples(st.integers(0, 8), st.integers(1, 5)), max_size=12), min_size=1, max_size=12))
+def test_step_column_matches_rule(spark, sessions):
+    """Ties, repeats and events in any order, as late ones arrive."""
+    df = spark.createDataFrame(list(enumerate(sessions)), "n int, events array<struct<t: long, step: int>>")
+    got = dict(df.select("n", step_in(F.col("events"))).collect())
+    assert got == {n: reached_step([[t for t, k in events if k == step] for step in range(1, 6)])
+                   for n, events in enumerate(sessions)}
+
+
 history_strategy = st.lists(
     st.tuples(st.integers(1, 3), st.integers(0, 20), st.sampled_from(["Free", "Premium"]),
               st.sampled_from(["Free", "Premium"])),
