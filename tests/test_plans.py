@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import rows_of_spark, sf_dir
 from viewpulse.functions.columns import hash_bucket
-from viewpulse.operators import funnel
+from viewpulse.operators import funnel, relational
 from viewpulse.operators.funnel import VIEWING_STEPS, steps_reached
 from viewpulse.operators.numbering import number_rows
 from viewpulse.plans import JOBS, metrics
@@ -152,3 +152,10 @@ def test_funnel_with_a_busy_session(spark, monkeypatch):
     busy = [r[0] for r in events.groupBy("session_id").count().orderBy(F.desc("count"), "session_id").limit(20).collect()]
     monkeypatch.setattr(funnel, "hot_keys", lambda *_: busy)
     assert sorted(map(tuple, steps_reached(events).collect())) == plain
+
+
+def test_funnel_tasks_grow_with_the_log(spark, monkeypatch):
+    """However small the compressed steps are, no task gets more than its share."""
+    events = load_table(spark, sf_dir("sf0.001"), "user_events")
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 200)
+    assert steps_reached(events).rdd.getNumPartitions() == -(-events.count() // 200)

@@ -10,6 +10,8 @@ per session with the steps reached so far and the time of the last one. Each
 step's events are joined to it and reduced to their earliest time, so no
 per-session array is ever built. Sessions holding a large share of the events
 (found with one frequent-items pass) are salted, so they are joined in many tasks.
+The chain runs in as many tasks as the log's length asks for, since each of them
+sorts its share of every step.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.functions.columns import safe_ratio
-from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted
+from viewpulse.operators.relational import HOT_SHARE, hot_keys, salted, tasks_for
 from viewpulse.sources.tables import lookup_table
 
 # The viewing funnel: (step name, event types that reach it).
@@ -48,13 +50,20 @@ def steps_reached(events: DataFrame, steps=VIEWING_STEPS, key: str = "session_id
     all_types = [t for _, types in steps for t in types]
     hot = hot_keys(events.where(F.col("event_type").isin(*all_types)), key, HOT_SHARE / 4)
 
+    tasks = tasks_for(events)
+
     def times(types: Sequence[str]) -> DataFrame:
         return events.where(F.col("event_type").isin(*types)).select(key, "event_time")
 
-    reach = times(steps[0][1]).groupBy(key).agg(F.lit(1).alias("reached"), F.min("event_time").alias("t"))
+    first = times(steps[0][1]) if hot else times(steps[0][1]).repartition(tasks, key)
+    reach = first.groupBy(key).agg(F.lit(1).alias("reached"), F.min("event_time").alias("t"))
     for i, (_, types) in enumerate(steps[1:], start=2):
         # Who stopped at an earlier step has no time here, and so matches no event.
         step, before = salted(times(types), reach, key, hot=hot)
+        if hot:
+            step, before = step.repartition(tasks, key, "_salt"), before.repartition(tasks, key, "_salt")
+        else:
+            step = step.repartition(tasks, key)
         found = before.join(step.withColumnRenamed(key, "_key").withColumnRenamed("_salt", "_part"),
                             (F.col(key) == F.col("_key")) & (F.col("_salt") == F.col("_part"))
                             & (F.col("event_time") >= F.col("t")), "left")
