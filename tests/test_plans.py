@@ -156,6 +156,7 @@ def test_funnel_with_a_busy_session(spark, monkeypatch):
 
 def test_funnel_tasks_grow_with_the_log(spark, monkeypatch):
     """However small the compressed steps are, no task gets more than its share."""
-    events = load_table(spark, sf_dir("sf0.001"), "user_events")
-    monkeypatch.setattr(relational, "ROWS_PER_TASK", 200)
-    assert steps_reached(events).rdd.getNumPartitions() == -(-events.count() // 200)
+    events = spark.range(1000).selectExpr("id % 500 as session_id", "if(id < 500, 'app_open', 'search') as event_type",
+                                          "timestamp_ntz'2026-06-01' as event_time")
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
+    assert steps_reached(events).rdd.getNumPartitions() == 20

@@ -16,7 +16,7 @@ from viewpulse.functions.columns import band, safe_ratio, week_start
 from viewpulse.operators.funnel import VIEWING_STEPS, funnel_counts, sessions_by_step, steps_reached
 from viewpulse.operators.plan_state import with_plan_at
 from viewpulse.operators.plays import PLAY_START, ads_by_play, play_summary, play_viewers, plays
-from viewpulse.operators.relational import broadcast_if_small, one_row
+from viewpulse.operators.relational import broadcast_if_small, one_row, tasks_for
 from viewpulse.operators.sampling import step_latency as latency_by_pair
 from viewpulse.sources.tables import distinct_events, load_table
 
@@ -38,7 +38,9 @@ def funnel_by_device(spark: SparkSession, root: str) -> DataFrame:
     events = _t(spark, root, "user_events")
     sessions = _t(spark, root, "sessions").select("session_id", "device_type")
     # Sessions with events but without the first step count for their device, with nothing reached.
-    reached = (sessions.join(events.select("session_id").distinct(), "session_id", "left_semi")
+    tasks = tasks_for(events)
+    seen = events.select("session_id").repartition(tasks, "session_id").distinct()
+    reached = (sessions.repartition(tasks, "session_id").join(seen, "session_id", "left_semi")
                .join(steps_reached(events, VIEWING_STEPS), "session_id", "left"))
     counts = sessions_by_step(reached, VIEWING_STEPS, "device_type")
     first = F.first("sessions").over(Window.partitionBy("device_type").orderBy("step"))
