@@ -13,6 +13,7 @@ from viewpulse.functions.columns import hash_bucket
 from viewpulse.operators import funnel, relational
 from viewpulse.operators.funnel import VIEWING_STEPS, steps_reached
 from viewpulse.operators.numbering import number_rows
+from viewpulse.operators.recommend import recommend
 from viewpulse.plans import JOBS, metrics
 from viewpulse.sources.tables import load_table
 
@@ -160,3 +161,11 @@ def test_funnel_tasks_grow_with_the_log(spark, monkeypatch):
                                           "timestamp_ntz'2026-06-01' as event_time")
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
     assert steps_reached(events).rdd.getNumPartitions() == 20
+
+
+def test_recommendation_tasks_grow_with_the_log(spark, monkeypatch):
+    titles = spark.range(30).selectExpr("id as content_id", "concat('title ', id) as title", "'Drama' as genre")
+    events = spark.range(1000).selectExpr("id % 100 as user_id", "id as session_id", "'play_start' as event_type",
+                                          "id % 7 as content_id")
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
+    assert recommend(events, titles, events.select("user_id").distinct()).rdd.getNumPartitions() == 20

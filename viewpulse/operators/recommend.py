@@ -10,9 +10,8 @@ Skipping watched titles is exact without pairing users with titles: in a
 ranked list, the k-th title a user has not watched sits at rank
 ``k + #{watched title i : rank_i - i < k}``, where watched titles are numbered
 i = 1, 2, ... in rank order (``rank_i - i`` counts the unwatched titles ranked
-above title i). Only watched titles with ``rank_i - i < n`` matter, so per
-user and list at most ``n`` small histogram rows are kept, and the output is
-``n`` rows per list. Windows run over one user's genres or watched titles,
+above title i). So per user and list one row with ``n`` such counts is kept, and the
+output is ``n`` rows per list. Titles' names are added to the result only. Windows run over one user's genres or watched titles,
 which the catalog bounds, never over the whole log.
 """
 
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewpulse.operators.plays import PLAY_START
+from viewpulse.operators.relational import tasks_for
 
 POPULAR = "popular"
 
@@ -64,6 +64,7 @@ def recommend(events: DataFrame, titles: DataFrame, users: DataFrame, n: int = 1
     # The ranked lists have one or two rows per catalog title, so one count of
     # the catalog bounds both broadcasts.
     small = titles.limit(CATALOG_BROADCAST_MAX + 1).count() <= CATALOG_BROADCAST_MAX
+    tasks = tasks_for(events)
     ranked = ranked_titles(events, titles)
     lists = ranked_lists(ranked)
     if small:
@@ -84,36 +85,35 @@ def recommend(events: DataFrame, titles: DataFrame, users: DataFrame, n: int = 1
                            "priority"))
     user_lists = genre_lists.unionByName(accounts.select(
         "user_id", F.lit(POPULAR).alias("list_key"), F.lit(top_genres + 1).alias("priority")))
+    user_lists = user_lists.repartition(tasks, "user_id", "list_key")
 
     # Watched titles' ranks in each of the user's lists, numbered in rank order.
     seen = (watched.join(lists.select("list_key", "content_id", "rank"), "content_id")
+            .repartition(tasks, "user_id", "list_key")
             .join(user_lists.select("user_id", "list_key"), ["user_id", "list_key"], "left_semi"))
     i = F.row_number().over(Window.partitionBy("user_id", "list_key").orderBy("rank"))
-    gaps = (seen.select("user_id", "list_key", (F.col("rank") - i).alias("d"))
-            .where(F.col("d") < n)
-            .groupBy("user_id", "list_key", "d").agg(F.count(F.lit(1)).alias("c")))
-
-    slots = user_lists.select("user_id", "list_key", "priority",
-                              F.explode(F.sequence(F.lit(1), F.lit(n))).alias("k"))
-    below = (slots.join(gaps, ["user_id", "list_key"], "left")
-             .groupBy("user_id", "list_key", "priority", "k")
-             .agg(F.coalesce(F.sum(F.when(F.col("d") < F.col("k"), F.col("c"))), F.lit(0))
-                  .alias("skipped")))
-    picks = (below.select("user_id", "list_key", "priority", "k",
-                          (F.col("k") + F.col("skipped")).alias("rank"))
-             .join(lists, ["list_key", "rank"]))
-    best = (picks.groupBy("user_id", "content_id")
-            .agg(F.min(F.struct("priority", "title", "genre", "plays", "list_key")).alias("b"))
-            .select("user_id", "content_id", "b.*"))
+    skipped = (seen.select("user_id", "list_key", (F.col("rank") - i).alias("d"))
+               .groupBy("user_id", "list_key")
+               .agg(F.array(*[F.count_if(F.col("d") < k) for k in range(1, n + 1)]).alias("skipped")))
+    none = F.array(*[F.lit(0).cast("long")] * n)
+    picks = (user_lists.join(skipped, ["user_id", "list_key"], "left")
+             .select("user_id", "list_key", "priority", F.posexplode(F.coalesce("skipped", none)).alias("k", "above"))
+             .withColumn("rank", F.col("k") + 1 + F.col("above"))
+             .join(lists.select("list_key", "rank", "content_id"), ["list_key", "rank"]))
+    best = (picks.select("user_id", "content_id", "priority").repartition(tasks, "user_id")
+            .groupBy("user_id", "content_id").agg(F.min("priority").alias("priority"))
+            .join(ranked.select("content_id", "title", "genre", "plays"), "content_id"))
     # A genre's share of all titles started says how much of it to expect from anyone.
     shares = affinity.groupBy("genre").agg(F.sum("n_titles").alias("n")).select(
         "genre", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
-    taste = affinity.join(F.broadcast(shares) if small else shares, "genre").select(
-        "user_id", "genre", (F.col("n_titles") / F.col("share")).alias("taste"))
-    score = F.col("plays") * (F.coalesce("taste", F.lit(0.0)) + TASTE_WEIGHT)
+    taste = (affinity.join(F.broadcast(shares) if small else shares, "genre")
+             .select("user_id", F.struct("genre", F.col("n_titles") / F.col("share")).alias("taste"))
+             .repartition(tasks, "user_id").groupBy("user_id")
+             .agg(F.map_from_entries(F.collect_list("taste")).alias("taste")))
+    score = F.col("plays") * (F.coalesce(F.try_element_at("taste", "genre"), F.lit(0.0)) + TASTE_WEIGHT)
     order = F.row_number().over(Window.partitionBy("user_id").orderBy(score.desc(), "content_id"))
-    out = best.join(taste, ["user_id", "genre"], "left").withColumn("rec_rank", order)
+    out = best.join(taste, "user_id", "left").withColumn("rec_rank", order)
     return out.where(F.col("rec_rank") <= n).select(
         "user_id", F.col("rec_rank").cast("int").alias("rank"), "content_id", "title", "genre",
-        F.when(F.col("list_key") == POPULAR, F.lit("popular")).otherwise(F.lit("genre"))
+        F.when(F.col("priority") > top_genres, F.lit("popular")).otherwise(F.lit("genre"))
         .alias("source"))
