@@ -14,6 +14,7 @@ from viewpulse.operators import funnel, relational
 from viewpulse.operators.funnel import VIEWING_STEPS, steps_reached
 from viewpulse.operators.numbering import number_rows
 from viewpulse.operators.recommend import recommend
+from viewpulse.operators.validation import flag_missing_parent
 from viewpulse.plans import JOBS, metrics
 from viewpulse.sources.tables import load_table
 
@@ -169,3 +170,15 @@ def test_recommendation_tasks_grow_with_the_log(spark, monkeypatch):
                                           "id % 7 as content_id")
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)
     assert recommend(events, titles, events.select("user_id").distinct()).rdd.getNumPartitions() == 20
+
+
+def test_parent_check_leaves_rows_in_place(spark):
+    """Only keys are shuffled, not the rows that refer to them."""
+    rows = spark.range(1000).select(F.col("id"), (F.col("id") % 7).alias("user_id"))
+    with_null = rows.unionByName(spark.range(1).select("id", F.lit(None).cast("long").alias("user_id")))
+    # Keys without statistics, so that Spark can't tell that they are few.
+    users = spark.range(5).repartition(3).rdd.toDF("user_id long")
+    flagged = flag_missing_parent(with_null, "user_id", users, "user_id", "missing")
+    assert flagged.where("missing").count() == rows.where("user_id in (5, 6)").count()
+    assert flagged.count() == 1001
+    assert "hashpartitioning" not in executed_plan(flagged)

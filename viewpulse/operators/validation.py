@@ -2,9 +2,9 @@
 
 Rules are column conditions that are true for a bad row; the first one that
 holds names the rejection. Key uniqueness and parent lookups are computed
-with aggregates and joins (never a window over the key), and parent lookups
-salt hot keys, so a key repeated in a third of the rows cannot pull them all
-into one task.
+with aggregates and joins (never a window over the key). Parent lookups first
+find the keys without a parent, from the key columns alone. Those are few, so
+the rows themselves are rarely moved; if they are many, hot keys are salted.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.functions.columns import classify
-from viewpulse.operators.relational import (HOT_SHARE, broadcast_if_small, hot_keys, salted,
-                                            shuffled_on)
+from viewpulse.operators.relational import BROADCAST_MAX_ROWS, broadcast_if_small, salted_join
+from viewpulse.session import checkpointed
 
 
 def any_null(cols: Sequence[str]) -> Column:
@@ -46,25 +46,20 @@ def flag_repeated_key(df: DataFrame, key: str, flag: str = "_dup") -> DataFrame:
 
 
 def flag_missing_parent(df: DataFrame, col: str, parent: DataFrame, parent_key: str,
-                        flag: str, small: bool = False,
-                        hot_from: DataFrame | None = None) -> DataFrame:
+                        flag: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``flag``: true when non-null ``col`` matches no parent key.
 
-    ``hot_from``, the raw rows ``df`` was derived from, is where hot keys are
-    looked for (one scan), so ``df`` is not computed an extra time.
+    ``keys_from``, the raw rows ``df`` was derived from, is where the keys are
+    read (only that column), so ``df`` is not computed an extra time.
     """
-    keys = (parent.select(F.col(parent_key).alias(col)).where(F.col(col).isNotNull())
-            .distinct().withColumn("_found", F.lit(True)))
-    if small:
-        joined = df.join(broadcast_if_small(keys), col, "left")
+    used = (df if keys_from is None else keys_from).select(col).where(F.col(col).isNotNull()).distinct()
+    orphans = checkpointed(used.join(parent.select(F.col(parent_key).alias(col)), col, "left_anti")
+                           .withColumn(flag, F.lit(True)))
+    if orphans.count() <= BROADCAST_MAX_ROWS:
+        joined = df.join(F.broadcast(orphans), col, "left")
     else:
-        # A key owning a large share of ``df`` is salted, so it is checked in many tasks.
-        hot = (hot_keys(hot_from.select(col), col, HOT_SHARE / 4)
-               if hot_from is not None else None)
-        facts, keys = salted(df, keys, col, hot=hot)
-        joined = facts.join(shuffled_on(keys, col, "_salt"), [col, "_salt"], "left").drop("_salt")
-    return (joined.withColumn(flag, F.col(col).isNotNull() & F.col("_found").isNull())
-            .drop("_found"))
+        joined = salted_join(df, orphans, col, "left")
+    return joined.withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def first_failed(rules: Sequence[tuple[str, Column]]) -> Column:

@@ -140,14 +140,11 @@ def validate_events(events: DataFrame, users: DataFrame, sessions: DataFrame,
                     titles: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Add ``rule``: not_null, too_long, missing_user, missing_session or missing_title.
 
-    ``raw`` is the batch ``events`` was derived from, scanned for hot keys.
+    ``raw`` is the batch ``events`` was derived from, scanned for the keys it refers to.
     """
-    flagged = flag_missing_parent(events, "user_id", users, "user_id", "_no_user",
-                                  hot_from=raw)
-    flagged = flag_missing_parent(flagged, "session_id", sessions, "session_id", "_no_session",
-                                  hot_from=raw)
-    flagged = flag_missing_parent(flagged, "content_id", titles, "content_id", "_no_title",
-                                  small=True)
+    flagged = flag_missing_parent(events, "user_id", users, "user_id", "_no_user", raw)
+    flagged = flag_missing_parent(flagged, "session_id", sessions, "session_id", "_no_session", raw)
+    flagged = flag_missing_parent(flagged, "content_id", titles, "content_id", "_no_title", raw)
     return flagged.withColumn("rule", first_failed([
         ("not_null", any_null(["event_id", "user_id", "session_id", "event_time", "event_type"])),
         ("too_long", too_long({"event_type": 30, "search_query": 200})),

@@ -24,19 +24,19 @@ STORED = "stored"
 DECLARED = {**SCHEMAS, "user_events": EVENT_LOG}
 
 
-def with_first_failed_rule(rows: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+def with_first_failed_rule(rows: DataFrame, name: str, parents: dict[str, DataFrame],
+                           raw: DataFrame | None = None) -> DataFrame:
     """Add ``rule``, the first declared rule of table ``name`` that a row breaks, else null.
 
     ``parents`` has the stored rows of the tables that ``name`` refers to, so
-    whatever was refused there is missing here too. Accounts and sessions with a
-    large share of the rows are checked in many tasks.
+    whatever was refused there is missing here too. ``raw`` are the rows that ``rows``
+    was derived from, if any; the keys in use are read there.
     """
-    missing, flags, raw = F.lit(False), [], rows
+    missing, flags, raw = F.lit(False), [], rows if raw is None else raw
     for child, column, parent, key in FOREIGN_KEYS:
         if child == name:
             flags.append(f"_no_{column}")
-            rows = flag_missing_parent(rows, column, parents[parent], key, flags[-1],
-                                       small=parent == "titles", hot_from=raw)
+            rows = flag_missing_parent(rows, column, parents[parent], key, flags[-1], raw)
             missing = missing | F.col(flags[-1])
     widths = {column: width for table, column, width in WIDTHS if table == name}
     failed = [any_null(NOT_NULL[name]), too_long(widths), missing]
@@ -63,10 +63,10 @@ def create_and_load_tables(spark: SparkSession, root: str, warehouse: Warehouse
     counts = None
     for name in CORE_TABLES:
         columns = DECLARED[name].fieldNames()
-        rows = load_table(spark, root, name).select(*columns)
+        rows = raw = load_table(spark, root, name).select(*columns)
         if name == "user_events":
             rows = rows.distinct()  # copies are equal in all columns
-        with staged(with_first_failed_rule(rows, name, {p: warehouse.read(p) for p in CORE_TABLES})) as checked:
+        with staged(with_first_failed_rule(rows, name, {p: warehouse.read(p) for p in CORE_TABLES}, raw)) as checked:
             good = checked.where("rule is null").drop("rule")
             if name == "plan_history":
                 order = ["change_time", "user_id", *[c for c in columns if c not in ("change_time", "user_id")]]
