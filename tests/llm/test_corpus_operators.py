@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewpulse.llm import (
-    components, language_model, licences, lines, mixing, near_copies, packing, quality, token_counts,
+    common, components, language_model, licences, lines, mixing, near_copies, packing, quality, token_counts,
     topk, toxicity)
 from viewpulse.session import checkpointed
 
@@ -248,6 +248,15 @@ def test_near_copies_match_brute_force(docs, texts):
         sorted(str(sorted(set(v))) for v in want.values() if None not in v)
 
 
+def test_rows_without_a_match_are_left_out_before_the_join(spark):
+    rows = spark.range(20000).selectExpr("cast(id as string) as key", "id", "0 as key_part")
+    keys = spark.createDataFrame([(str(k),) for k in (*range(0, 20000, 100), "elsewhere")] + [(None,)], "key string")
+    left = common.possible_matches(rows, keys)
+    ids = {r["id"] for r in left.collect()}
+    assert left.columns == rows.columns and ids >= set(range(0, 20000, 100)) and len(ids) < 220
+    assert common.possible_matches(rows, keys.limit(0)).isEmpty()
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark, monkeypatch):
     """All pairs go through the leaders and the search by rare shingles."""
     monkeypatch.setattr(components, "PAIRS_PER_NODE", 0)

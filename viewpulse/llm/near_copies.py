@@ -35,13 +35,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm.common import mix, read, slices, texts_of, unused_name, word_hashes
+from viewpulse.llm.common import mix, possible_matches, read, slices, texts_of, unused_name, word_hashes
 from viewpulse.llm.components import linked_groups
 from viewpulse.session import Steps, checkpointed
 
 SHINGLE = 5
 BANDS, ROWS = 16, 4
 SIMILAR = 0.8
+# Bytes of text that are hashed at a time; the arrays made on the way take about 30 times that.
+SLICE = 2 << 20
 SKETCH = BANDS * ROWS // 16
 SKETCHES = [f"sketch_{i}" for i in range(SKETCH)]
 # Of 64 registers, texts that overlap by SIMILAR differ in 13 on average; one such pair in 20,000 differs in more than this.
@@ -101,7 +103,7 @@ def signatures(owner: np.ndarray, ids: np.ndarray, weights: np.ndarray, n_texts:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SLICE):
         owner, ids, counts = shingles(list(texts_of(batch["text"])))
         bits = signatures(owner, ids, counts, batch.num_rows).view(np.uint64).reshape(-1, BANDS, ROWS)
         keys = np.zeros(bits.shape[:2], np.uint64)
@@ -131,7 +133,7 @@ def _close(m: Column, n: Column) -> Column:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SLICE):
         owner, ids, counts = shingles(list(texts_of(batch["text"])))
         cuts = np.searchsorted(owner, np.arange(1, batch.num_rows))
         yield pa.RecordBatch.from_arrays(
@@ -152,8 +154,11 @@ def _measured(pairs: DataFrame, bags: DataFrame) -> DataFrame:
                 [*(batch[c] for c in names), pa.array(1 - overlap), pa.array(overlap >= SIMILAR)],
                 [*names, "distance", "linked"])
 
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    needed = possible_matches(bags, ends)
+
     def side(x: str) -> DataFrame:
-        return bags.select(F.col("node").alias(x), F.col("ids").alias(f"ids_{x}"), F.col("counts").alias(f"counts_{x}"))
+        return needed.select(F.col("node").alias(x), F.col("ids").alias(f"ids_{x}"), F.col("counts").alias(f"counts_{x}"))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").select(
         *names, "ids_a", "counts_a", "ids_b", "counts_b").mapInArrow(
@@ -228,12 +233,15 @@ def _rooted(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min_by(F.struct("node", "size", "bands", *SKETCHES), "node").alias("n"), F.min("doc_id").alias("doc_id"))
         .select("text_key", "doc_id", "n.*"))
     steps = Steps()
-    members = nodes.select("node", F.struct("size", *SKETCHES).alias("trait"), F.explode("bands").alias("bucket"))
+    # Most buckets hold one text, so sizes and sketches only join those that are shared.
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = steps.put("members", members.join(shared, "bucket"))
+    traits = nodes.select("node", F.struct("size", *SKETCHES).alias("trait"))
+    members = steps.put("members", members.join(shared, "bucket").join(traits, "node").select("node", "trait", "bucket"))
     # Only texts with a possible partner are read again; their bags are made once.
     sought = steps.put("sought", nodes.select("text_key", "node").join(members.select("node").distinct(), "node"))
-    texts = keyed.join(sought, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    texts = possible_matches(keyed, sought.select("text_key")).join(sought, "text_key") \
+        .groupBy("text_key", "node").agg(F.first("text").alias("text")).select("node", "text")
     bags = steps.put("bags", texts.mapInArrow(_bags, "node long, ids binary, counts binary"))
 
     roots = linked_groups(members, lambda pairs: _measured(pairs, bags),
