@@ -10,7 +10,9 @@ from tests.conftest import rows_of_spark, sf_dir
 from viewpulse.plans import checks, jobs, metrics
 from viewpulse.operators.numbering import high_water_mark
 from viewpulse.session import checkpointed
-from viewpulse.sources.eventlog import append_log, read_log
+from viewpulse.sources import eventlog
+from viewpulse.sources.eventlog import LOG_TABLE, STORED_COLUMNS, append_log, read_log
+from viewpulse.sources.schemas import USER_EVENTS
 from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import load_table
 
@@ -249,3 +251,23 @@ def test_lifecycle_writes_are_stored_once(spark, warehouse):
     first = jobs.apply_upgrades(spark, root, warehouse).collect()
     assert sorted(first) == sorted(jobs.apply_upgrades(spark, root, warehouse).collect())
     assert warehouse.read("users").where("current_plan = 'Premium'").count() == sum(r["current_plan"] == "Premium" for r in first)
+
+
+def _made_up_events(spark, rows):
+    """Events made up for the test, from (event_id, event_type)."""
+    return spark.createDataFrame(rows, "event_id long, event_type string").select(
+        "event_id", F.lit(1).cast("long").alias("user_id"), F.lit(2).cast("long").alias("session_id"),
+        F.lit("2025-03-01 10:00:00").cast("timestamp_ntz").alias("event_time"), "event_type",
+        *[F.lit(None).cast(USER_EVENTS[c].dataType).alias(c) for c in STORED_COLUMNS[5:]]).select(*STORED_COLUMNS)
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_only_events_that_come_again_are_moved(spark, warehouse, monkeypatch, few):
+    monkeypatch.setattr(eventlog, "BROADCAST_MAX_ROWS", few)
+    append_log(warehouse, _made_up_events(spark, [(1, "browse"), (2, "browse"), (None, "search")]))
+    batch = checkpointed(_made_up_events(
+        spark, [(2, "browse"), (3, "browse"), (3, "browse"), (4, "browse"), (None, "search"), (None, "browse"), (None, "browse")]))
+    new = eventlog.new_events(warehouse, batch, LOG_TABLE)
+    assert sorted((r["event_id"] or 0, r["event_type"]) for r in new.collect()) == [(0, "browse"), (3, "browse"), (4, "browse")]
+    if few:
+        assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()

@@ -23,8 +23,8 @@ from viewpulse.operators.validation import (any_null, first_failed, flag_missing
                                             flag_repeated_key, too_long)
 from viewpulse.plans import metrics
 from viewpulse.session import checkpointed
-from viewpulse.sources.eventlog import (LOG_TABLE, append_log, event_key, keys_on_dates,
-                                        log_rows, read_log, replace_log)
+from viewpulse.sources.eventlog import (LOG_TABLE, append_log, log_rows, new_events, read_log,
+                                        replace_log)
 from viewpulse.sources.schemas import EVENT_LOG, SCHEMAS
 from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import load_table
@@ -164,13 +164,9 @@ def ingest_batch(warehouse: Warehouse, batch: DataFrame, users: DataFrame, sessi
     batch after a stop adds nothing. Events without an id are told apart by
     what they hold.
     """
-    fresh = batch.withColumn("event_key", event_key(batch)).dropDuplicates(["event_key"])
-    for table in (LOG_TABLE, "user_events_quarantine"):
-        seen = keys_on_dates(warehouse, batch, table)
-        if seen is not None:
-            fresh = fresh.join(seen, "event_key", "left_anti")
-    checked = checkpointed(validate_events(fresh.drop("event_key"), users, sessions, titles, raw=batch))
-    append_log(warehouse, checked.where(F.col("rule").isNotNull()), "user_events_quarantine",
+    fresh = new_events(warehouse, batch, LOG_TABLE, "user_events_quarantine")
+    checked = validate_events(fresh, users, sessions, titles, raw=batch)
+    append_log(warehouse, checkpointed(checked.where(F.col("rule").isNotNull())), "user_events_quarantine",
                extra=("rule",))
     append_log(warehouse, checked.where(F.col("rule").isNull()).drop("rule"))
 

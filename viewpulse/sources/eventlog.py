@@ -9,9 +9,14 @@ one contiguous, sorted slice and no single day has to fit in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewpulse.operators.relational import BROADCAST_MAX_ROWS, flag_possible_match
+from viewpulse.session import checkpointed
 from viewpulse.sources.schemas import LOG_COLUMNS, USER_EVENTS
 from viewpulse.sources.warehouse import Warehouse
 
@@ -53,17 +58,41 @@ def event_key(df: DataFrame) -> Column:
     return F.coalesce(F.col("event_id").cast("string"), F.concat(F.lit("row "), row.cast("string")))
 
 
-def keys_on_dates(warehouse: Warehouse, batch: DataFrame, table: str = LOG_TABLE) -> DataFrame | None:
-    """Keys of the events already stored on the event dates ``batch`` touches.
+def new_events(warehouse: Warehouse, batch: DataFrame, *tables: str) -> DataFrame:
+    """One row for each event of ``batch`` that none of ``tables`` holds yet.
+
+    Events that come several times or are stored already are found from the keys alone.
+    Only their rows are moved to choose one of each, and that choice is written down. All
+    others stay where they are, so the result may be read several times and is the same.
+    """
+    keyed = batch.withColumn("event_key", event_key(batch))
+    keys = keyed.select("event_key", F.lit(False).alias("stored"))
+    tables = [t for t in tables if warehouse.exists(t)]
+    if tables:
+        dates = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
+        for table in tables:
+            keys = keys.union(keys_on_dates(warehouse, dates, table).select("event_key", F.lit(True)))
+    again = checkpointed(keys.groupBy("event_key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("stored").alias("stored"))
+                         .where("n > 1").drop("n"))
+    found = again.select("event_key")
+    if again.count() <= BROADCAST_MAX_ROWS:
+        flagged = keyed.join(F.broadcast(found.withColumn("again", F.lit(True))), "event_key", "left") \
+            .withColumn("again", F.coalesce("again", F.lit(False)))
+    else:
+        flagged = flag_possible_match(keyed, found, "again")
+    chosen = checkpointed(flagged.where("again").join(again, "event_key", "left").where("stored is null or not stored")
+                          .dropDuplicates(["event_key"]).select(*batch.columns))
+    return flagged.where("not again").select(*batch.columns).union(chosen)
+
+
+def keys_on_dates(warehouse: Warehouse, dates: Sequence[date | None], table: str = LOG_TABLE) -> DataFrame:
+    """Keys of the events already stored on the event dates of a batch.
 
     Copies of an event share its event_time, so a repeat can only sit in the
     same date partition (the null one for events without a time); the distinct
     dates of a batch are few, and filtering on them prunes every other
     partition from the scan.
     """
-    if not warehouse.exists(table):
-        return None
-    dates = [r[0] for r in batch.select(F.to_date("event_time").alias("d")).distinct().collect()]
     day = F.col("event_date")
     on_dates = day.isin([d for d in dates if d is not None])
     stored = read_log(warehouse, table, with_date=True)
