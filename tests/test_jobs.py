@@ -15,6 +15,7 @@ from viewpulse.sources.eventlog import LOG_TABLE, STORED_COLUMNS, append_log, re
 from viewpulse.sources.schemas import USER_EVENTS
 from viewpulse.sources.warehouse import Warehouse
 from viewpulse.sources.tables import load_table
+from viewpulse.streaming import jobs as streams
 
 ROOT = "sf0.001"
 
@@ -271,3 +272,18 @@ def test_only_events_that_come_again_are_moved(spark, warehouse, monkeypatch, fe
     assert sorted((r["event_id"] or 0, r["event_type"]) for r in new.collect()) == [(0, "browse"), (3, "browse"), (4, "browse")]
     if few:
         assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("run, step", [("run_ingest_stream", "ingest_batch")])
+def test_stream_batches_are_read_by_column(spark, warehouse, monkeypatch, run, step):
+    landing, plans, work = f"{warehouse.root}/_landing", [], getattr(streams, step)
+    _made_up_events(spark, [(1, "browse"), (2, "play_start")]).write.parquet(landing)
+
+    def watched(*args):
+        rows = next(a for a in args if hasattr(a, "columns"))
+        plans.append(rows.select("event_id")._jdf.queryExecution().executedPlan().toString())
+        work(*args)
+
+    monkeypatch.setattr(streams, step, watched)
+    getattr(streams, run)(spark, landing, *[sf_dir("sf0.001")] * (run == "run_ingest_stream"), warehouse, files_per_batch=100)
+    assert plans and all("ReadSchema: struct<event_id:bigint>" in p for p in plans)
