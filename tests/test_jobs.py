@@ -274,7 +274,7 @@ def test_only_events_that_come_again_are_moved(spark, warehouse, monkeypatch, fe
         assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("run, step", [("run_ingest_stream", "ingest_batch")])
+@pytest.mark.parametrize("run, step", [("run_ingest_stream", "ingest_batch"), ("run_activity_stream", "dedup_append")])
 def test_stream_batches_are_read_by_column(spark, warehouse, monkeypatch, run, step):
     landing, plans, work = f"{warehouse.root}/_landing", [], getattr(streams, step)
     _made_up_events(spark, [(1, "browse"), (2, "play_start")]).write.parquet(landing)
